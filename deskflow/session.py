@@ -77,3 +77,37 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors, once per session.
+
+    Only jobs that run Python on executors (the stateful alert step) need it.
+    When the package was already shipped with ``--py-files`` nothing is
+    added; otherwise it is zipped into the shared folder and added with
+    ``addPyFile``.
+    """
+    if spark.conf.get("spark.deskflow.shipped", "false") == "true":
+        return
+    import os
+    import zipfile
+
+    import deskflow
+
+    root = os.path.dirname(os.path.abspath(deskflow.__file__))
+    shared = job_dir(spark, "package", fresh=True)
+    if "://" in shared and not shared.startswith("file:"):
+        # Python cannot write to a remote file system; the archive is only read
+        # by the driver, which serves it to the executors.
+        shared = tempfile.mkdtemp(prefix="deskflow-package-")
+    folder = shared[len("file:"):] if shared.startswith("file:") else shared
+    os.makedirs(folder, exist_ok=True)
+    archive = f"{folder}/deskflow.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for current, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(current, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.deskflow.shipped", "true")
