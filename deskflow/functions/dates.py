@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskflow.functions.text import _col
+from deskflow.functions.text import expr, sql_string
 
 # English month abbreviations, January first; the ledger writes dates as
 # '01-Aug-2025' with the month in any case.
@@ -36,103 +36,108 @@ def as_date(value: Column | str | dt.date) -> Column:
     return F.to_date(F.lit(value))
 
 
-def parse_booking_date(c: Column | str) -> Column:
+def parse_booking_date_sql(c: str) -> str:
+    pat = sql_string(_BOOKING_DATE)
+    months = "array(" + ", ".join(sql_string(m) for m in MONTH_ABBREVIATIONS) + ")"
+    mon = f"array_position({months}, upper(regexp_extract({c}, {pat}, 2)))"
+    text = (f"concat_ws('-', regexp_extract({c}, {pat}, 3), CAST({mon} AS STRING), "
+            f"regexp_extract({c}, {pat}, 1))")
+    return f"CASE WHEN {c} RLIKE {pat} AND {mon} > 0 THEN try_to_date({text}, 'yyyy-M-d') END"
+
+
+def parse_booking_date(c: str) -> Column:
     """Ledger date text such as '1-Aug-2025' or '01-AUG-2025' to a date.
 
     Other shapes and impossible dates ('31-Sep-2025') give null.
     """
-    c = _col(c)
-    day = F.regexp_extract(c, _BOOKING_DATE, 1)
-    mon = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                           F.upper(F.regexp_extract(c, _BOOKING_DATE, 2)))
-    year = F.regexp_extract(c, _BOOKING_DATE, 3)
-    text = F.concat_ws("-", year, mon.cast("string"), day)
-    return F.when(c.rlike(_BOOKING_DATE) & (mon > 0), F.try_to_date(text, "yyyy-M-d"))
+    return expr(parse_booking_date_sql(c))
+
 
+def parse_iso_datetime_sql(c: str) -> str:
+    pat = sql_string(_ISO_DATETIME)
+    return (f"CAST(CASE WHEN {c} RLIKE {pat} "
+            f"THEN try_cast(regexp_extract({c}, {pat}, 1) AS TIMESTAMP_NTZ) END AS TIMESTAMP)")
 
-def parse_iso_datetime(c: Column | str) -> Column:
+
+def parse_iso_datetime(c: str) -> Column:
     """ISO-8601 text to a UTC timestamp; a zone suffix is ignored, not applied.
 
     '2025-08-01T23:30:00-05:00' is therefore 2025-08-01 23:30 UTC. Unreadable
     text gives null.
     """
-    c = _col(c)
-    local = F.regexp_extract(c, _ISO_DATETIME, 1)
-    ntz = F.when(c.rlike(_ISO_DATETIME), local.try_cast("timestamp_ntz"))
-    return ntz.cast("timestamp")
+    return expr(parse_iso_datetime_sql(c))
 
 
-def report_cutoff(requested_at: Column | str) -> Column:
+def report_cutoff(requested_at: str) -> Column:
     """Most recent Friday, where a Friday counts only from 18:00 UTC."""
-    shifted = _col(requested_at) - F.expr("INTERVAL 18 HOURS")
-    return F.date_sub(F.next_day(F.to_date(shifted), "FRI"), 7)
+    return expr(f"date_sub(next_day(to_date({requested_at} - INTERVAL 18 HOURS), 'FRI'), 7)")
 
 
-def trading_date(ts: Column | str, cutoff_hour: int | Column = 24) -> Column:
+def trading_date(ts: str, cutoff_hour: int | str = 24) -> Column:
     """Trading date of a fill: the UTC date of ts minus (24 - h) hours.
 
     For h = 0 or 24 there is no shift, so the day rolls over at midnight.
+    ``cutoff_hour`` is a number or a SQL expression.
     """
-    ts = _col(ts)
-    h = cutoff_hour if isinstance(cutoff_hour, Column) else F.lit(cutoff_hour)
-    shift = F.when(h.isin(0, 24), F.lit(0)).otherwise(F.lit(24) - h)
-    return F.to_date(ts - F.make_dt_interval(F.lit(0), shift.cast("int")))
+    h = str(cutoff_hour)
+    shift = f"CASE WHEN {h} IN (0, 24) THEN 0 ELSE 24 - {h} END"
+    return expr(f"to_date({ts} - make_dt_interval(0, CAST({shift} AS INT)))")
 
 
-def weekday_position(d: Column | str) -> Column:
+def weekday_position(d: str) -> Column:
     """Position of a date's weekday in a Saturday-first week, 1 to 7."""
-    return (F.pmod(F.dayofweek(_col(d)), F.lit(7)) + 1).cast("int")
+    return expr(f"CAST(pmod(dayofweek({d}), 7) + 1 AS INT)")
+
+
+def _day_month_year_sql(d: str) -> str:
+    return f"date_format({d}, 'd/M/yyyy')"
 
 
-def day_month_year(d: Column | str) -> Column:
-    """'26/7/2025': day/month/year without zero padding."""
-    return F.date_format(_col(d), "d/M/yyyy")
+def _range_label_sql(c: str) -> str:
+    return f"concat_ws(' - ', {_day_month_year_sql(f'date_sub({c}, 6)')}, {_day_month_year_sql(c)})"
 
 
-def period_range_label(cutoff: Column | str) -> Column:
+def period_range_label(cutoff: str) -> Column:
     """'26/7/2025 - 1/8/2025' for the week ending on cutoff."""
-    c = _col(cutoff)
-    return F.concat_ws(" - ", day_month_year(F.date_sub(c, 6)), day_month_year(c))
+    return expr(_range_label_sql(cutoff))
 
 
-def period_file_label(cutoff: Column | str) -> Column:
+def period_file_label(cutoff: str) -> Column:
     """The range label with '/' replaced by '-', safe in file names."""
-    return F.regexp_replace(period_range_label(cutoff), "/", "-")
+    return expr(f"replace({_range_label_sql(cutoff)}, '/', '-')")
 
 
-def period_short_label(cutoff: Column | str) -> Column:
+def period_short_label(cutoff: str) -> Column:
     """'26/7 - 1/8': the report week as day/month, for any year."""
-    c = _col(cutoff)
-    return F.concat_ws(" - ", F.date_format(F.date_sub(c, 6), "d/M"), F.date_format(c, "d/M"))
+    return expr(f"concat_ws(' - ', date_format(date_sub({cutoff}, 6), 'd/M'), date_format({cutoff}, 'd/M'))")
 
 
-def period_day_label(cutoff: Column | str) -> Column:
+def period_day_label(cutoff: str) -> Column:
     """'01/08/2025': the cutoff as dd/MM/yyyy."""
-    return F.date_format(_col(cutoff), "dd/MM/yyyy")
+    return expr(f"date_format({cutoff}, 'dd/MM/yyyy')")
 
 
 # Scheduled checks run every 12 hours at 10:30 and 22:30 UTC.
 TICK_OFFSET_SECONDS = 10 * 3600 + 30 * 60
 TICK_PERIOD_SECONDS = 12 * 3600
+_OFFSET_US = TICK_OFFSET_SECONDS * 1_000_000
+_PERIOD_US = TICK_PERIOD_SECONDS * 1_000_000
 
 
-def tick_index_after(ts: Column | str) -> Column:
+def tick_index_after(ts: str) -> Column:
     """Index of the first scheduled tick strictly after ts.
 
     Tick k is at epoch + 10:30 + 12h * k; a time equal to a tick belongs to the
     next one, so 'received before T' holds for every tick from this index on.
     """
-    secs = F.unix_micros(_col(ts)) - F.lit(TICK_OFFSET_SECONDS * 1_000_000)
-    return (F.floor(secs / F.lit(TICK_PERIOD_SECONDS * 1_000_000)) + 1).cast("bigint")
+    return expr(f"CAST(floor((unix_micros({ts}) - {_OFFSET_US}) / {_PERIOD_US}) + 1 AS BIGINT)")
 
 
-def tick_index_at_or_before(ts: Column | str) -> Column:
+def tick_index_at_or_before(ts: str) -> Column:
     """Index of the latest scheduled tick at or before ts."""
-    secs = F.unix_micros(_col(ts)) - F.lit(TICK_OFFSET_SECONDS * 1_000_000)
-    return F.floor(secs / F.lit(TICK_PERIOD_SECONDS * 1_000_000)).cast("bigint")
+    return expr(f"CAST(floor((unix_micros({ts}) - {_OFFSET_US}) / {_PERIOD_US}) AS BIGINT)")
 
 
-def tick_time(k: Column | str) -> Column:
+def tick_time(k: str) -> Column:
     """Timestamp of tick index k."""
-    micros = _col(k) * F.lit(TICK_PERIOD_SECONDS * 1_000_000) + F.lit(TICK_OFFSET_SECONDS * 1_000_000)
-    return F.timestamp_micros(micros)
+    return expr(f"timestamp_micros({k} * {_PERIOD_US} + {_OFFSET_US})")

@@ -1,95 +1,124 @@
 """Number formats of the desk's messages and reports.
 
-Each formatter is a ``when`` chain over ``format_number``, which rounds the
+Each formatter is one SQL ``CASE`` over ``format_number``, which rounds the
 exact value to nearest with ties to even (doubles by their exact binary value,
 decimals exactly). Tiers are always chosen on the unrounded value, so 999,999
-prints as '1000K'.
+prints as '1000K'. Arguments are SQL expressions, usually column names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from deskflow.functions.text import _col
+from deskflow.functions.text import expr
 
 
-def fixed(x: Column | str, decimals: int, commas: bool = True) -> Column:
+def fixed_sql(x: str, decimals: int, commas: bool = True) -> str:
+    text = f"format_number({x}, {decimals})"
+    return text if commas else f"replace({text}, ',', '')"
+
+
+def fixed(x: str, decimals: int, commas: bool = True) -> Column:
     """Fixed-point text with the given decimals, with or without thousands commas."""
-    text = F.format_number(_col(x), decimals)
-    return text if commas else F.regexp_replace(text, ",", "")
+    return expr(fixed_sql(x, decimals, commas))
 
 
-def _tiered(x: Column, tiers: list[tuple[float, int]], last: int, commas: bool = False) -> Column:
+def _tiered_sql(x: str, tiers: list[tuple[float, int]], last: int, commas: bool = False) -> str:
     """Pick the decimals by the first threshold that x reaches, else ``last``."""
-    expr = None
-    for threshold, decimals in tiers:
-        branch = fixed(x, decimals, commas)
-        expr = F.when(x >= threshold, branch) if expr is None else expr.when(x >= threshold, branch)
-    return expr.otherwise(fixed(x, last, commas))
+    branches = " ".join(f"WHEN {x} >= {threshold} THEN {fixed_sql(x, decimals, commas)}"
+                        for threshold, decimals in tiers)
+    return f"CASE {branches} ELSE {fixed_sql(x, last, commas)} END"
 
 
-def _scaled(v: Column) -> Column:
+def _scaled_sql(v: str) -> str:
     """0, 1 or 2 decimals for a value already scaled to M or K, no commas."""
-    return _tiered(v, [(100, 0), (10, 1)], 2)
+    return _tiered_sql(v, [(100, 0), (10, 1)], 2)
+
 
+def format_quantity_sql(q: str) -> str:
+    q = f"CAST({q} AS DOUBLE)"
+    return (f"CASE WHEN {q} >= 1000000 THEN concat({_scaled_sql(f'({q} / 1000000)')}, 'M') "
+            f"WHEN {q} >= 1000 THEN concat({_scaled_sql(f'({q} / 1000)')}, 'K') "
+            f"ELSE {_scaled_sql(q)} END")
 
-def format_quantity(q: Column | str) -> Column:
+
+def format_quantity(q: str) -> Column:
     """Short quantity for status reports: '7.10M', '12.3K', '1000', '0.02'."""
-    q = _col(q).cast("double")
-    return (F.when(q >= 1_000_000, F.concat(_scaled(q / 1_000_000), F.lit("M")))
-            .when(q >= 1_000, F.concat(_scaled(q / 1_000), F.lit("K")))
-            .otherwise(_scaled(q)))
+    return expr(format_quantity_sql(q))
+
 
+def format_alert_quantity_sql(q: str) -> str:
+    q = f"CAST({q} AS DOUBLE)"
+    return (f"CASE WHEN {q} >= 1000000 THEN concat({fixed_sql(f'({q} / 1000000)', 1, False)}, 'M') "
+            f"WHEN {q} >= 1000 THEN concat({fixed_sql(f'({q} / 1000)', 0, False)}, 'K') "
+            f"WHEN {q} >= 1 THEN {fixed_sql(q, 0, True)} "
+            f"WHEN {q} >= 0.01 THEN {fixed_sql(q, 2, False)} "
+            f"WHEN {q} >= 0.0001 THEN {fixed_sql(q, 4, False)} "
+            f"ELSE {fixed_sql(q, 8, False)} END")
 
-def format_alert_quantity(q: Column | str) -> Column:
+
+def format_alert_quantity(q: str) -> Column:
     """Quantity for live alerts: '7.1M', '12K', '1,000', '0.02', '0.0012'."""
-    q = _col(q).cast("double")
-    return (F.when(q >= 1_000_000, F.concat(fixed(q / 1_000_000, 1, False), F.lit("M")))
-            .when(q >= 1_000, F.concat(fixed(q / 1_000, 0, False), F.lit("K")))
-            .when(q >= 1, fixed(q, 0, True))
-            .when(q >= 0.01, fixed(q, 2, False))
-            .when(q >= 0.0001, fixed(q, 4, False))
-            .otherwise(fixed(q, 8, False)))
+    return expr(format_alert_quantity_sql(q))
+
 
+def format_price_sql(p: str) -> str:
+    return _tiered_sql(f"CAST({p} AS DOUBLE)", [(1000, 2), (100, 3), (10, 4), (1, 5)], 6)
 
-def format_price(p: Column | str) -> Column:
+
+def format_price(p: str) -> Column:
     """Price for status reports, more decimals for smaller prices, no commas."""
-    p = _col(p).cast("double")
-    return _tiered(p, [(1000, 2), (100, 3), (10, 4), (1, 5)], 6)
+    return expr(format_price_sql(p))
+
 
+def format_currency_short_sql(x: str) -> str:
+    x = f"CAST({x} AS DOUBLE)"
+    return (f"CASE WHEN {x} >= 1000000 THEN concat('$', {fixed_sql(f'({x} / 1000000)', 1, False)}, 'M') "
+            f"WHEN {x} >= 1000 THEN concat('$', {fixed_sql(f'({x} / 1000)', 0, False)}, 'K') "
+            f"ELSE concat('$', {fixed_sql(x, 0, True)}) END")
 
-def format_currency_short(x: Column | str) -> Column:
+
+def format_currency_short(x: str) -> Column:
     """Chart axis dollars: '$7.1M', '$12K', '$1,000', '$-2,500'."""
-    x = _col(x).cast("double")
-    return (F.when(x >= 1_000_000, F.concat(F.lit("$"), fixed(x / 1_000_000, 1, False), F.lit("M")))
-            .when(x >= 1_000, F.concat(F.lit("$"), fixed(x / 1_000, 0, False), F.lit("K")))
-            .otherwise(F.concat(F.lit("$"), fixed(x, 0, True))))
+    return expr(format_currency_short_sql(x))
+
+
+def format_money_sql(x: str) -> str:
+    return f"coalesce(concat('$', {fixed_sql(x, 2, True)}), 'N/A')"
 
 
-def format_money(x: Column | str) -> Column:
+def format_money(x: str) -> Column:
     """'$1,234.50'; negatives print as '$-400.00'; null prints 'N/A'."""
-    return F.coalesce(F.concat(F.lit("$"), fixed(x, 2, True)), F.lit("N/A"))
+    return expr(format_money_sql(x))
+
+
+def format_percent_sql(x: str, decimals: int = 2) -> str:
+    text = (f"CASE WHEN {x} = CAST('Infinity' AS DOUBLE) THEN 'inf' WHEN {x} = CAST('-Infinity' AS DOUBLE) THEN '-inf' "
+            f"ELSE {fixed_sql(x, decimals, True)} END")
+    return f"coalesce(concat({text}, '%'), 'N/A')"
 
 
-def format_percent(x: Column | str, decimals: int = 2) -> Column:
+def format_percent(x: str, decimals: int = 2) -> Column:
     """'12.34%' for a value already in percent; infinity prints 'inf%'; null 'N/A'."""
-    x = _col(x)
-    text = (F.when(x == float("inf"), F.lit("inf"))
-            .when(x == float("-inf"), F.lit("-inf"))
-            .otherwise(fixed(x, decimals, True)))
-    return F.coalesce(F.concat(text, F.lit("%")), F.lit("N/A"))
+    return expr(format_percent_sql(x, decimals))
 
 
-def short_decimal(x: Column | str) -> Column:
+def short_decimal_sql(x: str) -> str:
+    return f"regexp_replace({fixed_sql(x, 2, False)}, '(\\\\.[0-9])0$', '$1')"
+
+
+def short_decimal(x: str) -> Column:
     """A value rounded to 2 decimals in its shortest form with at least one decimal.
 
     '70.0', '45.2', '45.23' and '0.0', as a float prints after rounding.
     """
-    text = fixed(x, 2, False)
-    return F.regexp_replace(text, r"(\.[0-9])0$", "$1")
+    return expr(short_decimal_sql(x))
+
+
+def round_half_even_sql(x: str, decimals: int) -> str:
+    return f"CAST({fixed_sql(x, decimals, False)} AS DOUBLE)"
 
 
-def round_half_even(x: Column | str, decimals: int) -> Column:
+def round_half_even(x: str, decimals: int) -> Column:
     """Round a double to nearest, ties to even, on its exact binary value."""
-    return fixed(x, decimals, False).cast("double")
+    return expr(round_half_even_sql(x, decimals))

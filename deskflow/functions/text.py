@@ -1,18 +1,19 @@
-"""Text cleaning and number parsing as native Column expressions.
+"""Text cleaning and number parsing as native Spark SQL expressions.
 
-Venue and spreadsheet numbers arrive as text. Every helper here is a JVM-side
-expression, so it runs inside whole-stage code generation and never ships rows
-to Python.
+Venue and spreadsheet numbers arrive as text. Each helper takes a SQL
+expression (usually a column name) and returns a ``Column`` built from one
+SQL expression, so it runs inside whole-stage code generation and costs the
+driver a single call to build, however many functions it combines. The
+``*_sql`` variants return the SQL text itself, for composing helpers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
 
 # Unicode-aware white space at either end (no-break space included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone) and an optional decimal exponent. ASCII digits only.
@@ -22,74 +23,114 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_ID = r"^[0-9]+(\.0+)?$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def expr(sql: str) -> Column:
+    """A Column from one SQL expression."""
+    return F.expr(sql)
 
 
-def trim_space(c: Column | str) -> Column:
+def trim_space_sql(c: str) -> str:
+    return f"regexp_replace({c}, {sql_string(EDGE_SPACE)}, '')"
+
+
+def trim_space(c: str) -> Column:
     """Remove white space, Unicode included, from both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return expr(trim_space_sql(c))
+
 
+def blank_to_null_sql(c: str) -> str:
+    t = trim_space_sql(c)
+    return f"nullif({t}, '')"
 
-def blank_to_null(c: Column | str) -> Column:
+
+def blank_to_null(c: str) -> Column:
     """Trimmed text, or null when nothing but white space is left."""
-    t = trim_space(c)
-    return F.when(t != "", t)
+    return expr(blank_to_null_sql(c))
+
+
+def has_text_sql(c: str) -> str:
+    return f"coalesce({c} RLIKE {sql_string(r'(?U)\S')}, false)"
 
 
-def has_text(c: Column | str) -> Column:
+def has_text(c: str) -> Column:
     """True when the text holds a non-white-space character; false for null."""
-    return F.coalesce(_col(c).rlike(r"(?U)\S"), F.lit(False))
+    return expr(has_text_sql(c))
 
 
-def first_word(c: Column | str) -> Column:
+def first_word_sql(c: str) -> str:
+    return f"nullif(regexp_extract({c}, {sql_string(r'(?U)(\S+)')}, 1), '')"
+
+
+def first_word(c: str) -> Column:
     """The first run of non-white-space characters, or null."""
-    w = F.regexp_extract(_col(c), r"(?U)(\S+)", 1)
-    return F.when(w != "", w)
+    return expr(first_word_sql(c))
+
 
+def parse_amount_sql(c: str, precision: int = 28, scale: int = 8) -> str:
+    t = trim_space_sql(f"replace({c}, ',', '')")
+    return (f"CASE WHEN {t} RLIKE {sql_string(PLAIN_NUMBER)} "
+            f"THEN try_cast({t} AS DECIMAL({precision},{scale})) END")
 
-def parse_amount(c: Column | str, precision: int = 28, scale: int = 8) -> Column:
+
+def parse_amount(c: str, precision: int = 28, scale: int = 8) -> Column:
     """Money text to an exact decimal.
 
     Commas are removed and the rest is trimmed; what is left must be a plain
     number, else the result is null ('$5', '(5.00)', '#REF!' and blanks).
     """
-    t = trim_space(F.regexp_replace(_col(c), ",", ""))
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast(DecimalType(precision, scale)))
+    return expr(parse_amount_sql(c, precision, scale))
+
 
+def is_plain_number_sql(c: str) -> str:
+    return f"({trim_space_sql(c)} RLIKE {sql_string(PLAIN_NUMBER)})"
 
-def is_plain_number(c: Column | str) -> Column:
-    """True when the trimmed text is a plain decimal number."""
-    return trim_space(c).rlike(PLAIN_NUMBER)
 
+def parse_number_sql(c: str) -> str:
+    t = trim_space_sql(c)
+    return f"CASE WHEN {t} RLIKE {sql_string(PLAIN_NUMBER)} THEN try_cast({t} AS DOUBLE) END"
 
-def parse_number(c: Column | str) -> Column:
+
+def parse_number(c: str) -> Column:
     """Venue number text to a double; null for null or for anything not plain."""
-    t = trim_space(c)
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast(DoubleType()))
+    return expr(parse_number_sql(c))
+
 
+def number_or_zero_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN 0.0D ELSE {parse_number_sql(c)} END"
 
-def number_or_zero(c: Column | str) -> Column:
+
+def number_or_zero(c: str) -> Column:
     """Number text to a double where a missing value means 0.
 
     Text that is present but not a number stays null, so callers can drop the
     row; see ``numbers_readable``.
     """
-    c = _col(c)
-    return F.when(c.isNull(), F.lit(0.0)).otherwise(parse_number(c))
+    return expr(number_or_zero_sql(c))
+
+
+def numbers_readable_sql(*cols: str) -> str:
+    return " AND ".join(f"({c} IS NULL OR {is_plain_number_sql(c)})" for c in cols)
 
 
-def numbers_readable(*cols: Column | str) -> Column:
+def numbers_readable(*cols: str) -> Column:
     """True when each column is null or a plain decimal number."""
-    cond = F.lit(True)
-    for c in cols:
-        c = _col(c)
-        cond = cond & (c.isNull() | is_plain_number(c))
-    return cond
+    return expr(numbers_readable_sql(*cols))
 
 
-def parse_integer_id(c: Column | str) -> Column:
+def parse_integer_id_sql(c: str) -> str:
+    t = trim_space_sql(c)
+    return (f"CASE WHEN {t} RLIKE {sql_string(INTEGER_ID)} "
+            f"THEN try_cast(regexp_extract({t}, '^([0-9]+)', 1) AS BIGINT) END")
+
+
+def parse_integer_id(c: str) -> Column:
     """Trimmed integer text ('104233', ' 104233 ', '104233.0') to a bigint."""
-    t = trim_space(c)
-    digits = F.regexp_extract(t, r"^([0-9]+)", 1)
-    return F.when(t.rlike(INTEGER_ID), digits.try_cast("bigint"))
+    return expr(parse_integer_id_sql(c))
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from deskflow.functions.formats import fixed, format_alert_quantity
-from deskflow.functions.orders import base_asset, fill_pct, status_glyph
-from deskflow.functions.text import number_or_zero, numbers_readable
+from deskflow.functions.formats import fixed_sql, format_alert_quantity, format_alert_quantity_sql
+from deskflow.functions.orders import base_asset_sql, fill_pct, status_glyph
+from deskflow.functions.orders import status_glyph_sql
+from deskflow.functions.text import expr, number_or_zero_sql, numbers_readable, sql_string
 
 ORDER_ENTRY_FIELDS = ["OrderID", "Symbol", "Side", "OrdStatus", "OrderQty", "CumQty", "LeavesQty", "AvgPx",
                       "Comments"]
@@ -68,10 +69,7 @@ def normalize_updates(watched: DataFrame) -> DataFrame:
         "seq", "pos", "received_at", "order_id",
         F.coalesce("status", F.lit("Unknown")).alias("status"),
         F.coalesce("symbol", F.lit("Unknown")).alias("symbol"),
-        number_or_zero("cum_qty").alias("cum_qty"),
-        number_or_zero("order_qty").alias("order_qty"),
-        number_or_zero("leaves_qty").alias("leaves_qty"),
-        number_or_zero("avg_px").alias("avg_px"),
+        *[expr(number_or_zero_sql(c)).alias(c) for c in ("cum_qty", "order_qty", "leaves_qty", "avg_px")],
         F.coalesce("comments", F.lit("")).alias("comments"),
     )
     return typed.select(*NORMALIZED_COLUMNS[:-1], fill_pct("cum_qty", "order_qty").alias("fill_pct"))
@@ -101,22 +99,26 @@ def with_previous(updates: DataFrame, cols: list[str], key: str = "order_id") ->
     return joined.select(*updates.columns, has_prev, *prev)
 
 
-def status_change_text(old: Column, new: Column) -> Column:
+def status_change_sql(old: str, new: str) -> str:
     """'🔄 Status: New → **PartiallyFilled**'."""
-    return F.concat(status_glyph(new), F.lit(" Status: "), old, F.lit(" → **"), new, F.lit("**"))
+    return f"concat({status_glyph_sql(new)}, ' Status: ', {old}, ' → **', {new}, '**')"
 
 
-def fill_jump_text(old: Column, new: Column) -> Column:
+def fill_jump_sql(old: str, new: str) -> str:
     """'📈 Fill increased by 15.2% (45.2% → 60.4%)'."""
-    return F.concat(F.lit("📈 Fill increased by "), fixed(new - old, 1, False), F.lit("% ("),
-                    fixed(old, 1, False), F.lit("% → "), fixed(new, 1, False), F.lit("%)"))
+    return (f"concat('📈 Fill increased by ', {fixed_sql(f'({new} - {old})', 1, False)}, '% (', "
+            f"{fixed_sql(old, 1, False)}, '% → ', {fixed_sql(new, 1, False)}, '%)')")
 
 
-def price_move_text(old: Column, new: Column) -> Column:
+def price_move_sql(old: str, new: str) -> str:
     """'💰 Avg price improved: $10.0000 → $10.0200'."""
-    direction = F.when(new > old, F.lit("improved")).otherwise(F.lit("worsened"))
-    return F.concat(F.lit("💰 Avg price "), direction, F.lit(": $"), fixed(old, 4, False), F.lit(" → $"),
-                    fixed(new, 4, False))
+    direction = f"CASE WHEN {new} > {old} THEN 'improved' ELSE 'worsened' END"
+    return (f"concat('💰 Avg price ', {direction}, ': $', {fixed_sql(old, 4, False)}, ' → $', "
+            f"{fixed_sql(new, 4, False)})")
+
+
+def _price_moved_sql(pct: float) -> str:
+    return f"(avg_px > 0 AND prev_avg_px > 0 AND abs(avg_px - prev_avg_px) / prev_avg_px * 100 > {pct})"
 
 
 def _compared(updates: DataFrame) -> DataFrame:
@@ -124,20 +126,20 @@ def _compared(updates: DataFrame) -> DataFrame:
 
 
 def change_columns(jump: bool = False, price: bool = False, points: float = 5.0, pct: float = 0.1) -> Column:
-    """The ordered list of change texts of a compared update (see ``with_previous``)."""
-    has_prev = F.col("has_prev")
-    status, old_status = F.col("status"), F.col("prev_status")
-    fill, old_fill = F.col("fill_pct"), F.col("prev_fill_pct")
-    px, old_px = F.col("avg_px"), F.col("prev_avg_px")
-    items = [F.when(status != old_status, status_change_text(old_status, status))]
+    """The ordered list of change texts of a compared update (see ``with_previous``).
+
+    A first update only starts monitoring; later ones list, in order, a status
+    change, a fill jump (optional), completion and a price move (optional).
+    """
+    items = [f"CASE WHEN status <> prev_status THEN {status_change_sql('prev_status', 'status')} END"]
     if jump:
-        items.append(F.when(fill - old_fill >= points, fill_jump_text(old_fill, fill)))
-    items.append(F.when((fill >= 100) & (old_fill < 100), F.lit(COMPLETED)))
+        items.append(f"CASE WHEN fill_pct - prev_fill_pct >= {points} "
+                     f"THEN {fill_jump_sql('prev_fill_pct', 'fill_pct')} END")
+    items.append(f"CASE WHEN fill_pct >= 100 AND prev_fill_pct < 100 THEN {sql_string(COMPLETED)} END")
     if price:
-        moved = (px > 0) & (old_px > 0) & (F.abs(px - old_px) / old_px * 100 > pct)
-        items.append(F.when(moved, price_move_text(old_px, px)))
-    later = F.array_compact(F.array(*items))
-    return F.when(has_prev, later).otherwise(F.array(F.lit(STARTED)))
+        items.append(f"CASE WHEN {_price_moved_sql(pct)} THEN {price_move_sql('prev_avg_px', 'avg_px')} END")
+    return expr(f"CASE WHEN has_prev THEN array_compact(array({', '.join(items)})) "
+                f"ELSE array({sql_string(STARTED)}) END")
 
 
 def order_changes(updates: DataFrame, jump: bool = False, price: bool = False,
@@ -168,7 +170,7 @@ def status_change_alerts(updates: DataFrame) -> DataFrame:
     c = _compared(updates).where(F.col("has_prev") & (F.col("status") != F.col("prev_status")))
     return c.select("seq", "pos", "order_id", F.col("prev_status").alias("old_status"),
                     F.col("status").alias("new_status"),
-                    status_change_text(F.col("prev_status"), F.col("status")).alias("change"))
+                    expr(status_change_sql("prev_status", "status")).alias("change"))
 
 
 def completion_alerts(updates: DataFrame) -> DataFrame:
@@ -183,16 +185,16 @@ def fill_jump_alerts(updates: DataFrame, points: float = 5.0) -> DataFrame:
     c = _compared(updates).where(F.col("has_prev") & (F.col("fill_pct") - F.col("prev_fill_pct") >= points))
     return c.select("seq", "pos", "order_id", F.col("prev_fill_pct").alias("old_fill_pct"),
                     F.col("fill_pct").alias("new_fill_pct"),
-                    fill_jump_text(F.col("prev_fill_pct"), F.col("fill_pct")).alias("change"))
+                    expr(fill_jump_sql("prev_fill_pct", "fill_pct")).alias("change"))
 
 
 def price_move_alerts(updates: DataFrame, pct: float = 0.1) -> DataFrame:
     """Updates whose average price moved by more than ``pct`` percent."""
-    px, old = F.col("avg_px"), F.col("prev_avg_px")
-    c = _compared(updates).where(F.col("has_prev") & (px > 0) & (old > 0) & (F.abs(px - old) / old * 100 > pct))
-    return c.select("seq", "pos", "order_id", old.alias("old_avg_px"), px.alias("new_avg_px"),
-                    F.when(px > old, F.lit("improved")).otherwise(F.lit("worsened")).alias("direction"),
-                    price_move_text(old, px).alias("change"))
+    c = _compared(updates).where(F.col("has_prev") & expr(_price_moved_sql(pct)))
+    return c.select("seq", "pos", "order_id", F.col("prev_avg_px").alias("old_avg_px"),
+                    F.col("avg_px").alias("new_avg_px"),
+                    expr("CASE WHEN avg_px > prev_avg_px THEN 'improved' ELSE 'worsened' END").alias("direction"),
+                    expr(price_move_sql("prev_avg_px", "avg_px")).alias("change"))
 
 
 def route_alerts(changes: DataFrame, watch: DataFrame) -> DataFrame:
@@ -207,18 +209,16 @@ def route_alerts(changes: DataFrame, watch: DataFrame) -> DataFrame:
 
 def alert_text_column() -> Column:
     """The chat message of a routed alert joined with its update's typed state."""
-    comment = F.when(F.col("comments") != "", F.concat(F.lit(" - "), F.col("comments"))).otherwise(F.lit(""))
-    title = F.concat(F.lit("**"), F.col("symbol"), F.lit("** `"), F.substring("order_id", 1, 8), F.lit("...`"),
-                     comment)
-    filled = F.concat(F.lit("~"), format_alert_quantity("cum_qty"), F.lit(" "), base_asset("symbol"),
-                      F.lit(" filled ("), fixed("fill_pct", 2, False),
-                      F.lit("% of total order size) at average gross price of $"), fixed("avg_px", 6, True))
-    status = F.concat(F.lit("Status: **"), F.col("status"), F.lit("** ("), fixed("fill_pct", 1, False),
-                      F.lit("% filled)"))
-    body = F.when((F.col("cum_qty") > 0) & (F.col("avg_px") > 0), filled).otherwise(status)
-    lines = F.concat(F.array(F.lit("🔔 **Real-time Order Update**"), title, body, F.lit(""), F.lit("**Changes:**")),
-                     F.transform("changes", lambda c: F.concat(F.lit("• "), c)))
-    return F.array_join(lines, "\n")
+    title = ("concat('**', symbol, '** `', substring(order_id, 1, 8), '...`', "
+             "CASE WHEN comments <> '' THEN concat(' - ', comments) ELSE '' END)")
+    filled = (f"concat('~', {format_alert_quantity_sql('cum_qty')}, ' ', {base_asset_sql('symbol')}, "
+              f"' filled (', {fixed_sql('fill_pct', 2, False)}, "
+              f"'% of total order size) at average gross price of $', {fixed_sql('avg_px', 6, True)})")
+    status = f"concat('Status: **', status, '** (', {fixed_sql('fill_pct', 1, False)}, '% filled)')"
+    body = f"CASE WHEN cum_qty > 0 AND avg_px > 0 THEN {filled} ELSE {status} END"
+    lines = (f"concat(array('🔔 **Real-time Order Update**', {title}, {body}, '', '**Changes:**'), "
+             f"transform(changes, c -> concat('• ', c)))")
+    return expr(f"array_join({lines}, '\\n')")
 
 
 def alert_text(routed: DataFrame, updates: DataFrame) -> DataFrame:

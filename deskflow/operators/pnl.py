@@ -151,14 +151,13 @@ SCORECARD_LINES = [
 ]
 
 
-def format_scorecard_value(c: Column | str, kind: str) -> Column:
+def format_scorecard_value(c: str, kind: str) -> Column:
     """Money as '$1,234.50', changes as '12.34%', margins as a percentage; null 'N/A'."""
-    c = F.col(c) if isinstance(c, str) else c
     if kind == "money":
         return format_money(c)
     if kind == "change":
         return format_percent(c, 2)
-    return format_percent(c * 100, 2)
+    return format_percent(f"({c} * 100)", 2)
 
 
 def scorecard_lines(scorecard: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -303,7 +302,7 @@ def top_clients_share(ledger: DataFrame, cutoff: Cutoff, n: int = 5,
     return ranked.select(*by, "rank", "client_name", "pnl", "share_pct")
 
 
-def client_label(c: Column | str = "client_name") -> Column:
+def client_label(c: str = "client_name") -> Column:
     """Chart label of a client: its first word, or '(unknown)'."""
     return F.coalesce(first_word(c), F.lit(UNKNOWN_LABEL))
 

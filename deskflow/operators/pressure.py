@@ -92,9 +92,8 @@ def normalize_executions(fills: DataFrame) -> DataFrame:
     The time is ``timestamp``, or ``transact_time`` when that is null or empty;
     a zone suffix is ignored. A missing quantity is 0 and an unreadable one null.
     """
-    text = F.when(F.col("timestamp").isNull() | (F.col("timestamp") == ""), F.col("transact_time")) \
-        .otherwise(F.col("timestamp"))
-    return fills.select(*PAGE, "pos", parse_iso_datetime(text).alias("executed_at"),
+    text = "CASE WHEN `timestamp` IS NULL OR `timestamp` = '' THEN transact_time ELSE `timestamp` END"
+    return fills.select(*PAGE, "pos", parse_iso_datetime(f"({text})").alias("executed_at"),
                         number_or_zero("quantity").alias("quantity"))
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.functions.formats import format_price, format_quantity, round_half_even, short_decimal
-from deskflow.functions.orders import base_asset, filled_market_count, is_complete_status
-from deskflow.functions.text import number_or_zero, numbers_readable, parse_number
+from deskflow.functions.formats import format_price_sql, format_quantity_sql, round_half_even_sql, short_decimal_sql
+from deskflow.functions.orders import base_asset_sql, fill_pct_sql, filled_market_count, is_complete_status
+from deskflow.functions.text import expr, number_or_zero_sql, numbers_readable, parse_number_sql
 
 SCAN_COLUMNS = ["snapshot_id", "order_id", "request_id", "polled_at", "symbol", "ord_status", "cum_qty",
                 "order_qty", "leaves_qty", "avg_px", "avg_px_all_in", "markets"]
@@ -29,11 +29,9 @@ def order_snapshot_scan(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     )
 
 
-def fill_pct_raw(cum_qty: Column | str, order_qty: Column | str) -> Column:
+def fill_pct_raw(cum_qty: str = "cum_qty", order_qty: str = "order_qty") -> Column:
     """cum / qty * 100 when qty > 0, else 0; not capped."""
-    cum = F.col(cum_qty) if isinstance(cum_qty, str) else cum_qty
-    qty = F.col(order_qty) if isinstance(order_qty, str) else order_qty
-    return F.when(qty > 0, cum / qty * 100).otherwise(F.lit(0.0))
+    return expr(fill_pct_sql(cum_qty, order_qty))
 
 
 def order_status(scan: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -43,21 +41,17 @@ def order_status(scan: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     row, which then counts as unfetchable.
     """
     readable = scan.where(numbers_readable("cum_qty", "order_qty", "leaves_qty", "avg_px", "avg_px_all_in"))
-    avg_px = number_or_zero("avg_px")
     typed = readable.select(
         *keep, "snapshot_id", "order_id",
-        F.coalesce("symbol", F.lit("UNKNOWN")).alias("symbol"),
-        F.coalesce("ord_status", F.lit("Unknown")).alias("status"),
-        number_or_zero("cum_qty").alias("cum_qty"),
-        number_or_zero("order_qty").alias("order_qty"),
-        number_or_zero("leaves_qty").alias("leaves_qty"),
-        avg_px.alias("avg_px"),
-        F.coalesce(parse_number("avg_px_all_in"), avg_px).alias("avg_px_all_in"),
+        expr("coalesce(symbol, 'UNKNOWN')").alias("symbol"),
+        expr("coalesce(ord_status, 'Unknown')").alias("status"),
+        *[expr(number_or_zero_sql(c)).alias(c) for c in ("cum_qty", "order_qty", "leaves_qty", "avg_px")],
+        expr(f"coalesce({parse_number_sql('avg_px_all_in')}, {number_or_zero_sql('avg_px')})").alias("avg_px_all_in"),
         filled_market_count("markets").alias("market_count"),
     )
     return typed.select(
         *keep, "snapshot_id", "order_id", "symbol", "status", "cum_qty", "order_qty", "leaves_qty", "avg_px",
-        "avg_px_all_in", round_half_even(fill_pct_raw("cum_qty", "order_qty"), 2).alias("fill_pct"),
+        "avg_px_all_in", expr(round_half_even_sql(f"({fill_pct_sql('cum_qty', 'order_qty')})", 2)).alias("fill_pct"),
         "market_count", is_complete_status("status").alias("is_complete"))
 
 
@@ -72,11 +66,10 @@ def report_line_column() -> Column:
     Complete orders say 100% even when partly filled; open ones show '~' and
     the fill in its shortest decimal form.
     """
-    qty = format_quantity("cum_qty")
-    asset = base_asset("symbol")
-    price = format_price("avg_px_all_in")
-    done = F.concat(F.lit("✅ "), qty, F.lit(" "), asset,
-                    F.lit(" filled (100%) at final average net price of $"), price)
-    open_ = F.concat(F.lit("📊 ~"), qty, F.lit(" "), asset, F.lit(" filled ("), short_decimal("fill_pct"),
-                     F.lit("%) at average net price of $"), price)
-    return F.when(F.col("is_complete"), done).otherwise(open_)
+    qty = format_quantity_sql("cum_qty")
+    asset = base_asset_sql("symbol")
+    price = format_price_sql("avg_px_all_in")
+    done = f"concat('✅ ', {qty}, ' ', {asset}, ' filled (100%) at final average net price of $', {price})"
+    open_ = (f"concat('📊 ~', {qty}, ' ', {asset}, ' filled (', {short_decimal_sql('fill_pct')}, "
+             f"'%) at average net price of $', {price})")
+    return expr(f"CASE WHEN is_complete THEN {done} ELSE {open_} END")

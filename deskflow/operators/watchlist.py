@@ -286,8 +286,8 @@ def scheduled_tick_statuses(snapshots: DataFrame) -> DataFrame:
     leaves that tick unfetchable for the order.
     """
     polls = snapshots.where(F.col("request_id").isNull())
-    k = tick_index_at_or_before("polled_at")
-    tagged = polls.select("*", tick_time(k).alias("tick"))
+    indexed = polls.select("*", tick_index_at_or_before("polled_at").alias("_tick_index"))
+    tagged = indexed.select(*polls.columns, tick_time("_tick_index").alias("tick"))
     tagged = tagged.where(F.col("polled_at") < F.col("tick") + F.expr(SCHEDULE_GRACE))
     latest = (tagged.groupBy("order_id", "tick")
               .agg(F.max_by(F.struct(*[c for c in polls.columns if c != "order_id"]),

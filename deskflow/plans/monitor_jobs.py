@@ -55,8 +55,9 @@ def filled_market_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fill_pct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill percentage of each polled order, raw and rounded."""
     status = order_status_job(spark, tables_dir)
-    raw = SN.fill_pct_raw("cum_qty", "order_qty")
-    return status.select("snapshot_id", raw.alias("fill_pct_raw"), round_half_even(raw, 2).alias("fill_pct"))
+    raw = SN.fill_pct_raw("cum_qty", "order_qty").alias("fill_pct_raw")
+    return status.select("snapshot_id", raw).select("snapshot_id", "fill_pct_raw",
+                                                    round_half_even("fill_pct_raw", 2).alias("fill_pct"))
 
 
 def base_asset_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def trading_date_job(spark: SparkSession, tables_dir: str, cutoff_hours=(24, 20)
     hours = F.explode(F.array(*[F.lit(h) for h in cutoff_hours])).alias("cutoff_hour")
     with_hours = fills.select("*", hours)
     return with_hours.select(*S.PAGE, "pos", F.col("cutoff_hour").cast("int").alias("cutoff_hour"),
-                             trading_date("executed_at", F.col("cutoff_hour")).alias("trading_date"))
+                             trading_date("executed_at", "cutoff_hour").alias("trading_date"))
 
 
 def executions_for_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def format_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         fixed("quantity", 2).alias("quantity_text"),
         fixed("volume_30d", 2).alias("volume_30d_text"),
         fixed("avg_daily_sell", 2).alias("avg_daily_sell_text"),
-        F.concat(fixed(F.col("sell_pressure") * 100, 3), F.lit("%")).alias("pressure_text"),
+        F.concat(fixed("sell_pressure * 100", 3), F.lit("%")).alias("pressure_text"),
     )
 
 

@@ -29,7 +29,7 @@ def scheduled_digest_counts(updates: DataFrame, watch: DataFrame, frames: DataFr
     the span of ticks (first to last received message).
     """
     span = frames.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
-    ticks = span.select(tick_index_after(F.col("lo") - F.expr("INTERVAL 1 MICROSECOND")).alias("k_lo"),
+    ticks = span.select(tick_index_after("lo - INTERVAL 1 MICROSECOND").alias("k_lo"),
                         tick_index_at_or_before("hi").alias("k_hi"))
     # State changes: the last update taking effect at each tick (received before it).
     groups = (updates.select("order_id", tick_index_after("received_at").alias("a"), "seq", "pos", "status")
