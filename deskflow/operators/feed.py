@@ -237,3 +237,53 @@ def alert_quantities(updates: DataFrame) -> DataFrame:
 def status_glyphs(updates: DataFrame) -> DataFrame:
     """Each distinct status of the feed with its glyph."""
     return updates.select("status").distinct().select("status", status_glyph("status").alias("glyph"))
+
+
+def global_positions(updates: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Each update with its dense position (from 1) in the whole feed, in (seq, pos) order.
+
+    Positions are row numbers within each arrival hour plus the count of all
+    earlier hours, so no step sorts the whole feed in one partition (seq rises
+    with arrival time).
+    """
+    unit = F.date_trunc(bucket, "received_at")
+    tagged = updates.withColumn("_unit", unit)
+    per_unit = tagged.groupBy("_unit").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_unit.select("_unit", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_unit").orderBy(*UPDATE_KEY)
+    return (tagged.join(offsets, "_unit")
+            .select(*updates.columns, (F.col("_offset") + F.row_number().over(within)).alias("position"))
+            .drop("_unit"))
+
+
+def bounded_order_state(updates: DataFrame, capacity: int = 10000, block: int | None = None) -> DataFrame:
+    """First-seen updates when state is kept for at most ``capacity`` recently updated orders.
+
+    An update is first seen when its order has no earlier update ('new'), or
+    when at least ``capacity`` distinct other orders updated since the order's
+    previous update ('forgotten'). Within the gap (p, r) between an order's two
+    updates, the distinct other orders are exactly the updates in the gap whose
+    own previous update lies before p. Only gaps of at least ``capacity``
+    updates can qualify; each such gap is scanned through an equi-join on
+    position blocks, so the work is the total length of those long gaps.
+    """
+    block = block or max(int(capacity), 1024)
+    placed = global_positions(updates)
+    linked = with_previous(placed, ["position"])
+    rows = linked.select("seq", "pos", "order_id", "position",
+                         F.when(F.col("has_prev"), F.col("prev_position")).otherwise(F.lit(0)).alias("prev"),
+                         "has_prev")
+    gaps = rows.where(F.col("has_prev") & (F.col("position") - F.col("prev") - 1 >= capacity)).select(
+        "seq", "pos", "order_id", F.col("prev").alias("p"), F.col("position").alias("r"))
+    spans = gaps.select("seq", "pos", "p", "r", F.explode(F.sequence(
+        (F.col("p") / block).cast("bigint"), (F.col("r") / block).cast("bigint"))).alias("_block"))
+    inside = rows.select(F.col("position").alias("i"), F.col("prev").alias("prev_i"),
+                         (F.col("position") / block).cast("bigint").alias("_block"))
+    counted = (spans.join(inside, "_block")
+               .where((F.col("i") > F.col("p")) & (F.col("i") < F.col("r")) & (F.col("prev_i") < F.col("p")))
+               .groupBy("seq", "pos").agg(F.count(F.lit(1)).alias("_distinct")))
+    forgotten = (gaps.join(counted, ["seq", "pos"]).where(F.col("_distinct") >= capacity)
+                 .select("seq", "pos", "order_id", F.lit("forgotten").alias("reason")))
+    new = rows.where(~F.col("has_prev")).select("seq", "pos", "order_id", F.lit("new").alias("reason"))
+    return new.unionByName(forgotten)

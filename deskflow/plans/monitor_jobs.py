@@ -251,3 +251,8 @@ def record_live_state_job(spark: SparkSession, tables_dir: str, output_dir: str
     changes = FD.order_changes(updates, keep=("received_at", "status", "fill_pct"))
     return write_version(W.record_live_state(watch, changes),
                          output_dir or job_dir(spark, "watch_table", fresh=True))
+
+
+def bounded_order_state_job(spark: SparkSession, tables_dir: str, capacity: int = 10000) -> DataFrame:
+    """First-seen updates when order state is bounded to ``capacity`` orders."""
+    return FD.bounded_order_state(normalize_updates_job(spark, tables_dir), capacity)
