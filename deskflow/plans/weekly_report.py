@@ -25,7 +25,7 @@ from deskflow.functions.formats import fixed
 from deskflow.operators import ledger as L
 from deskflow.operators import pnl as P
 from deskflow.plans.ledger_jobs import raw_ledger
-from deskflow.session import job_dir, read_table, use_utc
+from deskflow.session import job_dir, read_table, run_concurrently, use_utc
 from deskflow.sources.ledger import ledger_export
 from deskflow.sources.sinks import report_sink
 
@@ -134,13 +134,13 @@ def weekly_pnl_report_job(spark: SparkSession, tables_dir: str, output_dir: str
         labels = period_labels(cutoffs)
         keyed = labels.select("cutoff", F.col("file_label").alias("period"))
         charts = chart_tables(ledger, cutoffs, excluded)
-        for name, table in charts.items():
-            report_sink(table.join(keyed, "cutoff"), f"{out}/charts/{name}", ["period"])
-        report_sink(P.scorecard_lines(scorecards, keep=["cutoff"]).join(keyed, "cutoff"),
-                    f"{out}/scorecard", ["period"])
+        outputs = {f"charts/{name}": table.join(keyed, "cutoff") for name, table in charts.items()}
+        outputs["scorecard"] = P.scorecard_lines(scorecards, keep=["cutoff"]).join(keyed, "cutoff")
         summaries = admitted.join(summary_text(scorecards, charts["top_clients_share"], labels),
-                                   "cutoff").select("request_id", "cutoff", "text")
-        summaries.write.mode("overwrite").parquet(f"{out}/summaries")
+                                  "cutoff").select("request_id", "cutoff", "text")
+        tasks = [lambda t=table, n=name: report_sink(t, f"{out}/{n}", ["period"]) for name, table in outputs.items()]
+        tasks.append(lambda: summaries.write.mode("overwrite").parquet(f"{out}/summaries"))
+        run_concurrently(tasks)
     return result
 
 

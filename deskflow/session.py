@@ -111,3 +111,20 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(root)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("spark.deskflow.shipped", "true")
+
+
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent driver-side actions (writes) at the same time.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    independent outputs of one report share the cluster instead of queuing;
+    the first failure is raised after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]

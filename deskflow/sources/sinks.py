@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame
 def report_sink(report: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> None:
     """Store a report partitioned by its key columns.
 
-    Partition overwrite is dynamic: writing a key again replaces only that
-    key's folder, so a rerun of one report leaves the others in place.
+    Partition overwrite is dynamic for this write only: writing a key again
+    replaces only that key's folder, so a rerun of one report leaves the
+    others in place.
     """
-    spark = report.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        report.write.mode("overwrite").partitionBy(*keys).format(fmt).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).format(fmt).save(path))
