@@ -141,7 +141,7 @@ def format_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         fixed("quantity", 2).alias("quantity_text"),
         fixed("volume_30d", 2).alias("volume_30d_text"),
         fixed("avg_daily_sell", 2).alias("avg_daily_sell_text"),
-        F.concat(fixed("sell_pressure * 100", 3), F.lit("%")).alias("pressure_text"),
+        F.concat(fixed("sell_pressure * 100", 3, False), F.lit("%")).alias("pressure_text"),
     )
 
 
