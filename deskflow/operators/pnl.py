@@ -265,14 +265,11 @@ def attach_totals(groups: DataFrame, totals: DataFrame, by: Sequence[str]) -> Da
     """Join each group to its total: one total per ``by`` key, or a single grand total.
 
     The totals side holds one row per report key, so it is broadcast; a grand
-    total is matched on a constant key rather than through a cross join.
+    total is a scalar subquery, computed once and attached to every row.
     """
     if by:
         return groups.join(F.broadcast(totals), list(by))
-    one = F.lit(1).alias("_total_key")
-    return (groups.select("*", one)
-            .join(F.broadcast(totals.select("*", one)), "_total_key")
-            .drop("_total_key"))
+    return groups.select("*", totals.select("total").scalar().alias("total"))
 
 
 def _rank_top(df: DataFrame, n: int, order: list[Column], by: Sequence[str]) -> DataFrame:

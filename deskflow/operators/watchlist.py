@@ -56,15 +56,13 @@ def admit_requests(requests: DataFrame, channels: DataFrame) -> DataFrame:
     workspace's channel dimension, a small table, so it is broadcast.
     """
     allowed = channels.where(F.col("monitor_allowed")).select("channel_id").distinct()
-    any_allowed = allowed.agg(F.count(F.lit(1)).alias("n_allowed"))
+    n_allowed = allowed.agg(F.count(F.lit(1))).scalar()
     monitor = requests.where(F.col("command") == WATCH_COMMAND).select(
         "request_id", "requested_at", trim_space("text").alias("order_id"), "user_id", "channel_id")
-    flagged = (monitor.join(F.broadcast(allowed.select("channel_id", F.lit(True).alias("listed"))),
-                            "channel_id", "left")
-               .select("*", F.lit(1).alias("_k"))
-               .join(F.broadcast(any_allowed.select("*", F.lit(1).alias("_k"))), "_k"))
+    flagged = monitor.join(F.broadcast(allowed.select("channel_id", F.lit(True).alias("listed"))),
+                           "channel_id", "left")
     admitted = flagged.where((F.col("order_id") != "")
-                             & ((F.col("n_allowed") == 0) | F.coalesce("listed", F.lit(False))))
+                             & ((n_allowed == 0) | F.coalesce("listed", F.lit(False))))
     return admitted.select("request_id", "requested_at", "order_id", "user_id", "channel_id")
 
 
@@ -225,11 +223,10 @@ def channel_digest(poll: DataFrame, tick: Column | dt.datetime | str) -> DataFra
                         F.count_if(completed).alias("completed"),
                         F.count_if(~F.col("fetched")).alias("unfetchable"),
                         F.array_sort(F.collect_list(F.struct("order_id", text.alias("text")))).alias("_lines")))
-    totals = poll.agg(F.count(F.lit(1)).alias("total_orders"),
-                      (F.count_distinct("channel_id")
-                       + F.max(F.col("channel_id").isNull().cast("int"))).alias("total_channels"))
-    return (per_channel.select("*", F.lit(1).alias("_k"))
-            .join(F.broadcast(totals.select("*", F.lit(1).alias("_k"))), "_k")
+    total_orders = poll.agg(F.count(F.lit(1))).scalar()
+    total_channels = poll.agg(F.count_distinct("channel_id")
+                              + F.coalesce(F.max(F.col("channel_id").isNull().cast("int")), F.lit(0))).scalar()
+    return (per_channel.select("*", total_orders.alias("total_orders"), total_channels.alias("total_channels"))
             .select(t.alias("tick"), "channel_id", F.col("orders").cast("bigint"),
                     F.col("completed").cast("bigint"), F.col("unfetchable").cast("bigint"),
                     (F.col("orders") - F.col("completed")).cast("bigint").alias("remaining"),
@@ -311,10 +308,9 @@ def watchlist_replay(watch: DataFrame, admitted: DataFrame, statuses: DataFrame,
         "order_id", F.col("requested_at").alias("at"), F.lit(0).alias("kind"), "request_id",
         F.col("snapshot_id").isNotNull().alias("fetched"), F.coalesce("is_complete", F.lit(False)).alias("complete"),
         "polled_at", "channel_id", "user_id")
-    bounds = admitted.agg(F.min("requested_at").alias("lo"), F.max("requested_at").alias("hi"))
-    ticks = (tick_statuses.select("*", F.lit(1).alias("_k"))
-             .join(F.broadcast(bounds.select("*", F.lit(1).alias("_k"))), "_k")
-             .where(F.col("tick").between(F.col("lo"), F.col("hi")))
+    lo = admitted.agg(F.min("requested_at")).scalar()
+    hi = admitted.agg(F.max("requested_at")).scalar()
+    ticks = (tick_statuses.where(F.col("tick").between(lo, hi))
              .select("order_id", F.col("tick").alias("at"), F.lit(1).alias("kind"),
                      F.lit(None).cast("bigint").alias("request_id"), F.lit(True).alias("fetched"),
                      F.col("is_complete").alias("complete"), F.lit(None).cast("timestamp").alias("polled_at"),

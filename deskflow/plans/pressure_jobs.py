@@ -103,26 +103,32 @@ def recent_trading_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sell_pressure_report_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sell-pressure report of every request, stored under its order-id key.
 
-    The fill pages are validated once; the stored copy also says whether any
-    of the request's fetches was truncated.
+    The fill pages are validated once. The requested fills feed both the
+    daily quantities and the totals, so they are persisted for the duration
+    of the job; the small report is checkpointed to the shared folder, which
+    both the stored copy and the returned result then read.
     """
+    out = output_dir or job_dir(spark, "sell_pressure_report")
     requests, pages, charts = _tables(spark, tables_dir, "slash_requests", "fill_pages", "market_charts")
     ids = S.requested_order_ids(requests)
     kept = S.valid_page_prefix(pages)
-    executions = S.executions_for_orders(S.normalize_executions(S.union_executions(pages, kept)), ids)
-    days = S.daily_executed_quantity(executions)
-    market = S.market_daily_volume(S.market_points(charts))
-    recent = S.recent_trading_days(S.sell_pressure(days, S.trailing_market_volume(days, market)))
-    totals = S.total_executed_quantity(requests, executions)
-    report = recent.join(totals, "request_id").select(
-        "request_id", "trading_date", "quantity", "volume_30d", "avg_daily_sell", "sell_pressure",
-        "total_quantity")
+    executions = S.executions_for_orders(S.normalize_executions(S.union_executions(pages, kept)), ids).persist()
+    try:
+        days = S.daily_executed_quantity(executions)
+        market = S.market_daily_volume(S.market_points(charts))
+        recent = S.recent_trading_days(S.sell_pressure(days, S.trailing_market_volume(days, market)))
+        totals = S.total_executed_quantity(requests, executions)
+        report = recent.join(totals, "request_id").select(
+            "request_id", "trading_date", "quantity", "volume_30d", "avg_daily_sell", "sell_pressure",
+            "total_quantity").checkpoint()
+    finally:
+        executions.unpersist()
     truncated = (kept.join(ids.where(F.col("order_id") != "").select(*S.PAIR).distinct(), S.PAIR, "left_semi")
                  .groupBy("request_id").agg(F.max("truncated").alias("truncated")))
     stored = (report.join(S.report_key(ids), "request_id", "left")
               .join(truncated, "request_id", "left")
               .select("*", F.coalesce("truncated", F.lit(False)).alias("any_truncated")).drop("truncated"))
-    report_sink(stored, output_dir or job_dir(spark, "sell_pressure_report"), ["report_key"])
+    report_sink(stored.repartition("report_key"), out, ["report_key"])
     return report
 
 

@@ -128,7 +128,9 @@ def weekly_pnl_report_job(spark: SparkSession, tables_dir: str, output_dir: str
     cutoffs = admitted.select("cutoff").distinct()
     clean = L.clean_ledger(raw_ledger(spark, tables_dir))
     ledger = ledger_export(clean, f"{out}/clean_ledger_csv") if store else clean
-    scorecards = P.scorecards_at(ledger, cutoffs, excluded)
+    # The read-back ledger feeds every output of the report: parse the CSV once.
+    ledger = ledger.persist()
+    scorecards = P.scorecards_at(ledger, cutoffs, excluded).checkpoint()
     result = admitted.join(scorecards, "cutoff").select("request_id", *P.SCORECARD_COLUMNS)
     if store:
         labels = period_labels(cutoffs)
@@ -138,9 +140,11 @@ def weekly_pnl_report_job(spark: SparkSession, tables_dir: str, output_dir: str
         outputs["scorecard"] = P.scorecard_lines(scorecards, keep=["cutoff"]).join(keyed, "cutoff")
         summaries = admitted.join(summary_text(scorecards, charts["top_clients_share"], labels),
                                   "cutoff").select("request_id", "cutoff", "text")
-        tasks = [lambda t=table, n=name: report_sink(t, f"{out}/{n}", ["period"]) for name, table in outputs.items()]
+        tasks = [lambda t=table, n=name: report_sink(t.repartition("period"), f"{out}/{n}", ["period"])
+                 for name, table in outputs.items()]
         tasks.append(lambda: summaries.write.mode("overwrite").parquet(f"{out}/summaries"))
         run_concurrently(tasks)
+    ledger.unpersist()
     return result
 
 

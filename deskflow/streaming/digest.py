@@ -28,18 +28,16 @@ def scheduled_digest_counts(updates: DataFrame, watch: DataFrame, frames: DataFr
     ``updates`` are the typed feed updates of watched orders; ``frames`` give
     the span of ticks (first to last received message).
     """
-    span = frames.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
-    ticks = span.select(tick_index_after("lo - INTERVAL 1 MICROSECOND").alias("k_lo"),
-                        tick_index_at_or_before("hi").alias("k_hi"))
+    k_lo = frames.agg(F.min("received_at").alias("lo")).select(
+        tick_index_after("lo - INTERVAL 1 MICROSECOND")).scalar()
+    k_hi = frames.agg(F.max("received_at").alias("hi")).select(tick_index_at_or_before("hi")).scalar()
     # State changes: the last update taking effect at each tick (received before it).
     groups = (updates.select("order_id", tick_index_after("received_at").alias("a"), "seq", "pos", "status")
               .groupBy("order_id", "a")
               .agg(F.max_by("status", F.struct("seq", "pos")).alias("status")))
     nxt = F.lead("a").over(Window.partitionBy("order_id").orderBy("a"))
     groups = groups.select("*", F.coalesce(nxt, F.lit(_NEVER)).alias("a_next"))
-    one = F.lit(1).alias("_k")
-    groups = groups.select("*", one).join(F.broadcast(ticks.select("*", one)), "_k")
-    first_complete = F.greatest("a", "k_lo")
+    first_complete = F.greatest(F.col("a"), k_lo)
     per_order = (groups.groupBy("order_id")
                  .agg(F.min("a").alias("a_first"),
                       F.min(F.when(is_complete_status("status") & (first_complete < F.col("a_next")),
@@ -47,8 +45,7 @@ def scheduled_digest_counts(updates: DataFrame, watch: DataFrame, frames: DataFr
     watched = (watch.where((F.col("status") == W.ACTIVE) & F.col("channel_id").isNotNull()
                            & (F.col("channel_id") != ""))
                .select("order_id", "channel_id", tick_index_after("start_time").alias("k_after_start")))
-    orders = (watched.join(per_order, "order_id", "left").select("*", one)
-              .join(F.broadcast(ticks.select("*", one)), "_k"))
+    orders = watched.join(per_order, "order_id", "left").select("*", k_lo.alias("k_lo"), k_hi.alias("k_hi"))
     k_start = F.greatest("k_after_start", "k_lo")
     k_end = F.least(F.coalesce("k_c", F.lit(_NEVER)), F.col("k_hi"))
     u_end = F.least(F.coalesce(F.col("a_first") - 1, F.lit(_NEVER)), k_end)
@@ -72,15 +69,10 @@ def scheduled_digest_counts(updates: DataFrame, watch: DataFrame, frames: DataFr
     )).alias("e")).select("channel_id", "e.*")
     deltas = edges.groupBy("channel_id", "k").agg(F.sum("d_orders").alias("d_orders"),
                                                   F.sum("d_unf").alias("d_unf"), F.sum("done").alias("done"))
-    channels = spans.select("channel_id").distinct()
-    spine = (channels.select("channel_id", one).join(F.broadcast(ticks.select("*", one)), "_k")
-             .select("channel_id", F.explode(F.sequence("k_lo", "k_hi")).alias("k")))
+    # The spine holds one row per channel and tick: bounded by the calendar and the channel list.
+    spine = spans.select("channel_id").distinct().select(
+        "channel_id", F.explode(F.sequence(k_lo, k_hi)).alias("k"))
     running = Window.partitionBy("channel_id").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    # Edges before the first tick are folded into it so the running sums start right.
-    deltas = deltas.select("*", one).join(F.broadcast(ticks.select("*", one)), "_k") \
-        .select("channel_id", F.greatest("k", "k_lo").alias("k"), "d_orders", "d_unf", "done") \
-        .groupBy("channel_id", "k").agg(F.sum("d_orders").alias("d_orders"), F.sum("d_unf").alias("d_unf"),
-                                        F.sum("done").alias("done"))
     counted = (spine.join(deltas, ["channel_id", "k"], "left")
                .select("channel_id", "k",
                        F.sum(F.coalesce("d_orders", F.lit(0))).over(running).alias("orders"),

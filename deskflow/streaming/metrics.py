@@ -55,9 +55,8 @@ def feed_metrics(frames: DataFrame, decoded: DataFrame, updates: DataFrame, aler
                           F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
                           F.coalesce("tracked", F.lit(0)).cast("bigint").alias("tracked")))
     totals = running_total(per_window, ["updates", "alerts", "tracked"])
-    watched = W.watched_order_ids(watch).agg(F.count(F.lit(1)).cast("bigint").alias("watched_orders"))
-    one = F.lit(1).alias("_k")
-    return (totals.select("*", one).join(F.broadcast(watched.select("*", one)), "_k")
+    watched = W.watched_order_ids(watch).agg(F.count(F.lit(1)).cast("bigint")).scalar()
+    return (totals.select("*", watched.alias("watched_orders"))
             .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
                     "updates", "alerts", "total_updates", "total_alerts",
                     F.col("total_tracked").alias("tracked_orders"), "watched_orders"))
