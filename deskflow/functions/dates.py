@@ -8,6 +8,7 @@ machine's zone.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,13 +28,22 @@ _ISO_DATETIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\
                  r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
 
 
-def as_date(value: Column | str | dt.date) -> Column:
-    """A date literal or an existing Column."""
-    if isinstance(value, Column):
-        return value
+def date_sql(value: str | dt.date) -> str:
+    """SQL for a date: a literal for a date or 'YYYY-MM-DD' text, else a column name or expression."""
+    if isinstance(value, dt.datetime):
+        value = value.date()
     if isinstance(value, dt.date):
-        return F.lit(value)
-    return F.to_date(F.lit(value))
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
+        return f"DATE'{value}'"
+    if isinstance(value, str):
+        return value
+    raise TypeError(f"a date or a column name is expected, not {type(value).__name__}")
+
+
+def as_date(value: str | dt.date) -> Column:
+    """A date literal, or the date column or expression named by ``value``."""
+    return expr(date_sql(value))
 
 
 def parse_booking_date_sql(c: str) -> str:

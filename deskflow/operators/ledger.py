@@ -13,9 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.functions.dates import as_date, parse_booking_date
+from deskflow.functions.dates import date_sql, parse_booking_date
 from deskflow.functions.text import (
     blank_to_null,
+    expr,
     has_text,
     parse_amount,
     parse_integer_id,
@@ -49,12 +50,12 @@ def select_ledger_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def as_of(ledger: DataFrame, cutoff: Column | str | dt.date) -> DataFrame:
+def as_of(ledger: DataFrame, cutoff: str | dt.date) -> DataFrame:
     """Trades booked on or before the cutoff."""
-    return ledger.where(F.col("booking_date") <= as_date(cutoff))
+    return ledger.where(expr(f"booking_date <= {date_sql(cutoff)}"))
 
 
-def clean_ledger(raw: DataFrame, cutoff: Column | str | dt.date | None = None) -> DataFrame:
+def clean_ledger(raw: DataFrame, cutoff: str | dt.date | None = None) -> DataFrame:
     """Typed trades from raw sheet rows, as of an optional cutoff date.
 
     Blank rows and rows with an unreadable id or date are dropped; repeated rows
@@ -75,20 +76,27 @@ def exclude_orders(ledger: DataFrame, ids: Iterable[int] | DataFrame = DEFAULT_E
     return ledger.where(~F.col("order_id").isin(ids))
 
 
-def period_flag_columns(cutoff: Column | str | dt.date) -> dict[str, Column]:
-    """The four reporting-period flags of a cutoff, never null."""
-    c = as_date(cutoff)
-    d = F.col("booking_date")
-    in_year = (F.year(d) == F.year(c)) & (d <= c)
+def period_flag_sql(cutoff: str | dt.date) -> dict[str, str]:
+    """SQL of the four reporting-period flags of a cutoff, never null.
+
+    The cutoff is a date or the name of a date column.
+    """
+    c = date_sql(cutoff)
+    in_year = f"year(booking_date) = year({c}) AND booking_date <= {c}"
     return {
-        "in_ytd": F.coalesce(in_year, F.lit(False)),
-        "in_mtd": F.coalesce(in_year & (F.month(d) == F.month(c)), F.lit(False)),
-        "in_week": F.coalesce(d.between(F.date_sub(c, 6), c), F.lit(False)),
-        "in_prev_week": F.coalesce(d.between(F.date_sub(c, 13), F.date_sub(c, 7)), F.lit(False)),
+        "in_ytd": f"coalesce({in_year}, false)",
+        "in_mtd": f"coalesce({in_year} AND month(booking_date) = month({c}), false)",
+        "in_week": f"coalesce(booking_date BETWEEN date_sub({c}, 6) AND {c}, false)",
+        "in_prev_week": f"coalesce(booking_date BETWEEN date_sub({c}, 13) AND date_sub({c}, 7), false)",
     }
 
 
-def period_flags(ledger: DataFrame, cutoff: Column | str | dt.date) -> DataFrame:
+def period_flag_columns(cutoff: str | dt.date) -> dict[str, Column]:
+    """The four reporting-period flags of a cutoff as Columns."""
+    return {k: expr(v) for k, v in period_flag_sql(cutoff).items()}
+
+
+def period_flags(ledger: DataFrame, cutoff: str | dt.date) -> DataFrame:
     """Each trade with its year-to-date, month-to-date, week and previous-week flags."""
     flags = period_flag_columns(cutoff)
     return ledger.select("order_id", "booking_date", "pnl_usd", "volume_usd",

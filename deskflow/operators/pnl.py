@@ -14,25 +14,29 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskflow.functions.dates import as_date, weekday_position
+from deskflow.functions.dates import as_date, date_sql, weekday_position
 from deskflow.functions.formats import format_money, format_percent
-from deskflow.functions.text import first_word
-from deskflow.operators.ledger import DEFAULT_EXCLUDED_ORDERS, exclude_orders, period_flag_columns
+from deskflow.functions.text import expr, first_word
+from deskflow.operators.ledger import DEFAULT_EXCLUDED_ORDERS, exclude_orders, period_flag_sql
 
 DEC = "decimal(38,8)"
 UNKNOWN_LABEL = "(unknown)"
 OTHERS_LABEL = "Others"
 
-Cutoff = Column | str | dt.date
+Cutoff = str | dt.date
 
 
 def _zero() -> Column:
-    return F.lit(0).cast(DEC)
+    return expr(f"CAST(0 AS {DEC})")
 
 
-def sum_or_zero(c: Column | str) -> Column:
+def sum_or_zero_sql(c: str) -> str:
+    return f"CAST(coalesce(sum({c}), 0) AS {DEC})"
+
+
+def sum_or_zero(c: str) -> Column:
     """Sum of the non-null values, 0 when there are none."""
-    return F.coalesce(F.sum(c), _zero()).cast(DEC)
+    return expr(sum_or_zero_sql(c))
 
 
 def _double(c: Column | str) -> Column:
@@ -41,9 +45,8 @@ def _double(c: Column | str) -> Column:
 
 def _scan_window(cutoff: Cutoff) -> Column:
     """Rows any period of the cutoff can use: from the earlier of 1 January and c-13, to c."""
-    c = as_date(cutoff)
-    start = F.least(F.make_date(F.year(c), F.lit(1), F.lit(1)), F.date_sub(c, 13))
-    return F.col("booking_date").between(start, c)
+    c = date_sql(cutoff)
+    return expr(f"booking_date BETWEEN least(make_date(year({c}), 1, 1), date_sub({c}, 13)) AND {c}")
 
 
 # ----------------------------------------------------------------- scorecard
@@ -56,41 +59,39 @@ def period_totals(ledger: DataFrame, cutoff: Cutoff, by: Sequence[str] = ()) ->
 
     One pass and one aggregate; null amounts are skipped per measure.
     """
-    flags = period_flag_columns(cutoff)
+    flags = period_flag_sql(cutoff)
     aggs = []
     for period in PERIODS:
         flag = flags[f"in_{period}"]
-        aggs.append(sum_or_zero(F.when(flag, F.col("pnl_usd"))).alias(f"{period}_pnl"))
-        aggs.append(sum_or_zero(F.when(flag, F.col("volume_usd"))).alias(f"{period}_volume"))
+        aggs.append(expr(sum_or_zero_sql(f"CASE WHEN {flag} THEN pnl_usd END")).alias(f"{period}_pnl"))
+        aggs.append(expr(sum_or_zero_sql(f"CASE WHEN {flag} THEN volume_usd END")).alias(f"{period}_volume"))
     rows = ledger.where(_scan_window(cutoff)) if not by else ledger
     return rows.groupBy(*by).agg(*aggs)
 
 
-def margin(pnl: Column | str, volume: Column | str) -> Column:
+def margin(pnl: str, volume: str) -> Column:
     """P&L as a fraction of volume; null at zero volume."""
-    v = _double(volume)
-    return F.when(v != 0, _double(pnl) / v)
+    return expr(f"CASE WHEN CAST({volume} AS DOUBLE) <> 0 "
+                f"THEN CAST({pnl} AS DOUBLE) / CAST({volume} AS DOUBLE) END")
 
 
-def pct_change(current: Column | str, previous: Column | str) -> Column:
+def pct_change(current: str, previous: str) -> Column:
     """(current - previous) / previous * 100 with the signed divisor.
 
     A zero previous value gives null when current is also 0, else +infinity.
     """
-    cur = F.col(current) if isinstance(current, str) else current
-    prev = F.col(previous) if isinstance(previous, str) else previous
-    return (F.when(prev == 0, F.when(cur != 0, F.lit(float("inf"))))
-            .otherwise((cur - prev).cast("double") / prev.cast("double") * 100))
+    return expr(f"CASE WHEN {previous} = 0 THEN CASE WHEN {current} <> 0 THEN CAST('Infinity' AS DOUBLE) END "
+                f"ELSE CAST({current} - {previous} AS DOUBLE) / CAST({previous} AS DOUBLE) * 100 END")
 
 
 def days_elapsed(cutoff: Cutoff) -> Column:
     """Day of the year of the cutoff, 1 January counting as 1."""
-    return F.dayofyear(as_date(cutoff)).cast("int")
+    return expr(f"CAST(dayofyear({date_sql(cutoff)}) AS INT)")
 
 
-def run_rate(ytd_pnl: Column | str, cutoff: Cutoff) -> Column:
+def run_rate(ytd_pnl: str, cutoff: Cutoff) -> Column:
     """Year-to-date P&L annualised over 365 days, leap years included."""
-    return _double(ytd_pnl) / days_elapsed(cutoff) * 365
+    return expr(f"CAST({ytd_pnl} AS DOUBLE) / dayofyear({date_sql(cutoff)}) * 365")
 
 
 def margins(totals: DataFrame) -> DataFrame:
@@ -212,7 +213,7 @@ def scorecards_at(ledger: DataFrame, cutoffs: DataFrame,
         F.coalesce(F.lag("week_volume", 7).over(ordered), _zero()).alias("prev_week_volume"),
     )
     totals = cut.join(rolled.withColumnRenamed("booking_date", "cutoff"), "cutoff")
-    return scorecard_from_totals(totals, F.col("cutoff"))
+    return scorecard_from_totals(totals, "cutoff")
 
 
 def fridays_between(first: Column, last: Column) -> Column:
@@ -234,13 +235,13 @@ def scorecard_history(ledger: DataFrame,
 
 def week_rows(ledger: DataFrame, cutoff: Cutoff) -> DataFrame:
     """Trades booked in the seven days ending on the cutoff."""
-    c = as_date(cutoff)
-    return ledger.where(F.col("booking_date").between(F.date_sub(c, 6), c))
+    c = date_sql(cutoff)
+    return ledger.where(expr(f"booking_date BETWEEN date_sub({c}, 6) AND {c}"))
 
 
 def daily_totals(ledger: DataFrame, start: Cutoff, end: Cutoff) -> DataFrame:
     """P&L and volume per booking date that has trades, within [start, end]."""
-    return (ledger.where(F.col("booking_date").between(as_date(start), as_date(end)))
+    return (ledger.where(expr(f"booking_date BETWEEN {date_sql(start)} AND {date_sql(end)}"))
             .groupBy("booking_date")
             .agg(sum_or_zero("pnl_usd").alias("pnl"), sum_or_zero("volume_usd").alias("volume")))
 
@@ -374,9 +375,8 @@ def cumulative_pnl(ledger: DataFrame, cutoff: Cutoff) -> DataFrame:
     Trades are reduced to days first; the running sum then runs over at most
     366 daily rows per year.
     """
-    c = as_date(cutoff)
-    daily = (ledger.where(F.col("pnl_usd").isNotNull()
-                          & F.col("booking_date").between(F.make_date(F.year(c), F.lit(1), F.lit(1)), c))
+    c = date_sql(cutoff)
+    daily = (ledger.where(expr(f"pnl_usd IS NOT NULL AND booking_date BETWEEN make_date(year({c}), 1, 1) AND {c}"))
              .groupBy("booking_date").agg(F.sum("pnl_usd").cast(DEC).alias("daily_pnl")))
     w = Window.partitionBy(F.year("booking_date")).orderBy("booking_date") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

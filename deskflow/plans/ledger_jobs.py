@@ -34,7 +34,7 @@ def raw_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw sheet rows, every column as text."""
     use_utc(spark)
     raw = read_table(spark, tables_dir, "ledger_rows")
-    return raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
+    return raw.selectExpr(*[f"CAST(`{c}` AS STRING) AS `{c}`" for c in raw.columns])
 
 
 def clean_ledger_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = REPORT_CUTOFF) -> DataFrame:

@@ -106,7 +106,7 @@ def chart_tables(ledger: DataFrame, cutoffs: DataFrame,
     """
     week = week_ledger(ledger, cutoffs)
     by = ["cutoff"]
-    c = F.col("cutoff")
+    c = "cutoff"
     return {
         "cumulative_pnl": P.cumulative_pnl_by_cutoff(ledger, cutoffs),
         "weekday_profile": P.weekday_profile(ledger, cutoffs=cutoffs),
@@ -170,7 +170,7 @@ def weekly_summary_text_job(spark: SparkSession, tables_dir: str,
     cutoffs = admitted.select("cutoff").distinct()
     ledger = L.clean_ledger(raw_ledger(spark, tables_dir))
     scorecards = P.scorecards_at(ledger, cutoffs, excluded)
-    top = P.top_clients_share(week_ledger(ledger, cutoffs), F.col("cutoff"), excluded=excluded, by=["cutoff"])
+    top = P.top_clients_share(week_ledger(ledger, cutoffs), "cutoff", excluded=excluded, by=["cutoff"])
     return admitted.join(summary_text(scorecards, top, period_labels(cutoffs)), "cutoff").select(
         "request_id", "text")
 

@@ -139,7 +139,7 @@ def test_summary_text(spark, ledger):
     cutoffs = spark.createDataFrame([(CUTOFF,)], "cutoff date")
     scorecards = P.scorecards_at(ledger, cutoffs)
     tagged = ledger.select("*", F.lit(CUTOFF).alias("cutoff"))
-    top = P.top_clients_share(tagged, F.col("cutoff"), by=["cutoff"])
+    top = P.top_clients_share(tagged, "cutoff", by=["cutoff"])
     text = summary_text(scorecards, top, period_labels(cutoffs)).first().text
     assert text.split("\n")[:5] == ["Attached is the weekly trading summary for 26/7 - 1/8", "Weekly P&L: 1,520.00",
                                     "Weekly Volume: $165,000.00", "Weekly Margin: 0.92%", ""]
