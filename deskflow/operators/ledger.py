@@ -8,7 +8,7 @@ because the desk books copies and re-bookings on purpose.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +35,14 @@ def drop_blank_rows(raw: DataFrame) -> DataFrame:
     return raw.where(has_text("order_id") & has_text("total_pnl_usd") & has_text("revenue_usd"))
 
 
-def select_ledger_columns(raw: DataFrame) -> DataFrame:
+def select_ledger_columns(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The six ledger columns, typed: id, trimmed name and token, date and amounts.
 
     A bad id or date becomes null here; a bad amount becomes null and stays.
+    ``extra`` names further sheet columns to carry along, trimmed (blank is null).
     """
     return raw.select(
+        *[blank_to_null(c).alias(c) for c in extra],
         parse_integer_id("order_id").alias("order_id"),
         blank_to_null("client_name").alias("client_name"),
         parse_booking_date("booking_date").alias("booking_date"),
@@ -55,13 +57,13 @@ def as_of(ledger: DataFrame, cutoff: str | dt.date) -> DataFrame:
     return ledger.where(expr(f"booking_date <= {date_sql(cutoff)}"))
 
 
-def clean_ledger(raw: DataFrame, cutoff: str | dt.date | None = None) -> DataFrame:
+def clean_ledger(raw: DataFrame, cutoff: str | dt.date | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Typed trades from raw sheet rows, as of an optional cutoff date.
 
     Blank rows and rows with an unreadable id or date are dropped; repeated rows
-    and repeated order ids are all kept.
+    and repeated order ids are all kept. ``extra`` sheet columns ride along.
     """
-    ledger = (select_ledger_columns(drop_blank_rows(raw))
+    ledger = (select_ledger_columns(drop_blank_rows(raw), extra)
               .where(F.col("order_id").isNotNull() & F.col("booking_date").isNotNull()))
     return ledger if cutoff is None else as_of(ledger, cutoff)
 

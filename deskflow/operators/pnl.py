@@ -65,8 +65,7 @@ def period_totals(ledger: DataFrame, cutoff: Cutoff, by: Sequence[str] = ()) ->
         flag = flags[f"in_{period}"]
         aggs.append(expr(sum_or_zero_sql(f"CASE WHEN {flag} THEN pnl_usd END")).alias(f"{period}_pnl"))
         aggs.append(expr(sum_or_zero_sql(f"CASE WHEN {flag} THEN volume_usd END")).alias(f"{period}_volume"))
-    rows = ledger.where(_scan_window(cutoff)) if not by else ledger
-    return rows.groupBy(*by).agg(*aggs)
+    return ledger.where(_scan_window(cutoff)).groupBy(*by).agg(*aggs)
 
 
 def margin(pnl: str, volume: str) -> Column:
@@ -161,6 +160,17 @@ def format_scorecard_value(c: str, kind: str) -> Column:
     return format_percent(f"({c} * 100)", 2)
 
 
+def trader_scorecard(ledger: DataFrame, cutoff: Cutoff,
+                     excluded: Iterable[int] | DataFrame = DEFAULT_EXCLUDED_ORDERS) -> DataFrame:
+    """The nine-metric scorecard per trader desk code (``trader`` column), one row each.
+
+    Trades without a trader code are grouped under '(unknown)'. The same one
+    pass and partial aggregation as the desk scorecard, keyed by trader.
+    """
+    rows = exclude_orders(ledger, excluded).withColumn("trader", expr(f"coalesce(trader, '{UNKNOWN_LABEL}')"))
+    return scorecard_from_totals(period_totals(rows, cutoff, by=["trader"]), cutoff, keep=["trader"])
+
+
 def scorecard_lines(scorecard: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The scorecard as nine (position, label, value) text lines."""
     lines = F.array(*[

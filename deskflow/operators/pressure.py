@@ -72,8 +72,11 @@ def valid_page_prefix(pages: DataFrame) -> DataFrame:
     return kept.select(*PAGE, F.col("fills").cast("int").alias("fills"), (~last_stop).alias("truncated"))
 
 
-def union_executions(pages: DataFrame, kept: DataFrame | None = None) -> DataFrame:
-    """Every fill of every kept page, one row per fill, never deduplicated."""
+def union_executions(pages: DataFrame, kept: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every fill of every kept page, one row per fill, never deduplicated.
+
+    ``extra`` names further fill fields to carry along (as lower-case columns).
+    """
     kept = valid_page_prefix(pages) if kept is None else kept
     used = unique_pages(pages).join(kept.select(*PAGE), PAGE, "left_semi")
     fills = used.select(*PAGE, F.posexplode("data").alias("pos0", "fill"))
@@ -83,10 +86,11 @@ def union_executions(pages: DataFrame, kept: DataFrame | None = None) -> DataFra
         F.col("fill.Timestamp").alias("timestamp"),
         F.col("fill.TransactTime").alias("transact_time"),
         F.col("fill.Quantity").alias("quantity"),
+        *[F.col(f"fill.{f}").alias(f.lower()) for f in extra],
     )
 
 
-def normalize_executions(fills: DataFrame) -> DataFrame:
+def normalize_executions(fills: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One execution time and a numeric quantity per fill.
 
     The time is ``timestamp``, or ``transact_time`` when that is null or empty;
@@ -94,7 +98,7 @@ def normalize_executions(fills: DataFrame) -> DataFrame:
     """
     text = "CASE WHEN `timestamp` IS NULL OR `timestamp` = '' THEN transact_time ELSE `timestamp` END"
     return fills.select(*PAGE, "pos", parse_iso_datetime(f"({text})").alias("executed_at"),
-                        number_or_zero("quantity").alias("quantity"))
+                        number_or_zero("quantity").alias("quantity"), *keep)
 
 
 def executions_for_orders(executions: DataFrame, ids: DataFrame) -> DataFrame:
@@ -180,6 +184,23 @@ def recent_trading_days(pressure: DataFrame, n: int = 5) -> DataFrame:
                        "trading_date", "quantity", "volume_30d", "avg_daily_sell", "sell_pressure")
 
 
+def venue_fill_breakdown(executions: DataFrame, cutoff_hour: int = 24) -> DataFrame:
+    """Executed quantity and fill count per request, trading date and venue.
+
+    ``executions`` carry the fill's ``market``. Each venue's share of the
+    day's quantity comes from a window over the venues of one request and day.
+    """
+    per_venue = (with_trading_date(executions, cutoff_hour)
+                 .groupBy("request_id", "trading_date", F.coalesce("market", F.lit("(unknown)")).alias("market"))
+                 .agg(F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
+                      F.count(F.lit(1)).alias("fills")))
+    day = Window.partitionBy("request_id", "trading_date")
+    total = F.sum("quantity").over(day)
+    return per_venue.select("request_id", "trading_date", "market", "quantity", "fills",
+                            F.when(total != 0, F.col("quantity") / total * 100).otherwise(F.lit(0.0))
+                            .alias("share_pct"))
+
+
 def report_key(ids: DataFrame, n: int = 3) -> DataFrame:
     """Storage key of each request's report: its first n non-empty order ids, joined by '_'."""
     named = ids.where(F.col("order_id") != "")

@@ -84,6 +84,12 @@ def pnl_scorecard_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = RE
     return P.pnl_scorecard(clean_ledger_job(spark, tables_dir, cutoff), cutoff, excluded)
 
 
+def trader_scorecard_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = REPORT_CUTOFF) -> DataFrame:
+    """The weekly scorecard per trader desk code, with the standing exclusion."""
+    ledger = L.clean_ledger(raw_ledger(spark, tables_dir), cutoff, extra=("trader",))
+    return P.trader_scorecard(ledger, cutoff)
+
+
 def scorecard_lines_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = REPORT_CUTOFF) -> DataFrame:
     """The scorecard as nine labelled text lines."""
     return P.scorecard_lines(pnl_scorecard_job(spark, tables_dir, cutoff))

@@ -132,6 +132,13 @@ def sell_pressure_report_job(spark: SparkSession, tables_dir: str, output_dir: s
     return report
 
 
+def venue_fill_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Executed quantity per venue for every request and trading date."""
+    requests, pages = _tables(spark, tables_dir, "slash_requests", "fill_pages")
+    fills = S.normalize_executions(S.union_executions(pages, extra=("Market",)), keep=("market",))
+    return S.venue_fill_breakdown(S.executions_for_orders(fills, S.requested_order_ids(requests)))
+
+
 def format_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sell-pressure table as the report prints it."""
     requests, pages, charts = _tables(spark, tables_dir, "slash_requests", "fill_pages", "market_charts")

@@ -29,16 +29,22 @@ def _fs(spark: SparkSession, path: str):
 
 
 def list_versions(spark: SparkSession, base: str) -> list[int]:
-    """Version numbers stored under ``base``, ascending."""
+    """Completed version numbers stored under ``base``, ascending.
+
+    A version counts once its write committed (its ``_SUCCESS`` marker exists);
+    a folder left by a failed attempt is ignored and rewritten by the retry.
+    """
     hpath, fs = _fs(spark, base)
     if not fs.exists(hpath):
         return []
+    jvm = spark.sparkContext._jvm
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
             suffix = name[len(VERSION_PREFIX):]
-            if suffix.isdigit():
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if suffix.isdigit() and fs.exists(done):
                 found.append(int(suffix))
     return sorted(found)
 
@@ -51,11 +57,13 @@ def write_version(table: DataFrame, base: str) -> DataFrame:
     """Write ``table`` as the next version under ``base`` and return it read back.
 
     Reading the written files back also cuts the lineage of the new version.
+    The next number follows the last committed version, so a retried job
+    overwrites its own unfinished attempt instead of failing on it.
     """
     spark = table.sparkSession
     versions = list_versions(spark, base)
     path = version_path(base, (versions[-1] + 1) if versions else 1)
-    table.write.mode("errorifexists").parquet(path)
+    table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -11,3 +11,17 @@ def test_rerun_replaces_only_its_key(spark, tmp_path):
     report_sink(spark.createDataFrame([("a", 10)], "key string, v int"), path, ["key"])
     rows = sorted((r.key, r.v) for r in spark.read.parquet(path).collect())
     assert rows == [("a", 10), ("b", 2)]
+
+
+def test_watch_table_versions_stay_readable(spark, tmp_path):
+    from deskflow.sources.watchlist import list_versions, read_version, write_version
+    base = str(tmp_path / "watch")
+    write_version(spark.createDataFrame([("a", "active")], "order_id string, status string"), base)
+    write_version(spark.createDataFrame([("a", "completed")], "order_id string, status string"), base)
+    # An unfinished attempt (no commit marker) does not count as a version.
+    (tmp_path / "watch" / "version=000003").mkdir()
+    assert list_versions(spark, base) == [1, 2]
+    assert read_version(spark, base, 1).first().status == "active"
+    assert read_version(spark, base).first().status == "completed"
+    write_version(spark.createDataFrame([("a", "active")], "order_id string, status string"), base)
+    assert list_versions(spark, base) == [1, 2, 3]
