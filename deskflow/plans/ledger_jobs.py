@@ -345,3 +345,29 @@ FROM ({_CLEAN_YEAR_END})"""
 PARSE_AMOUNT_SQL = f"""
 SELECT raw, {_amount('raw')} AS amount FROM (
   SELECT total_pnl_usd AS raw FROM ledger_rows UNION SELECT revenue_usd FROM ledger_rows) WHERE raw IS NOT NULL"""
+
+EXCLUDE_ORDERS_SQL = _EXCLUDED
+
+PERIOD_FLAGS_SQL = f"""
+SELECT order_id, booking_date, pnl_usd, volume_usd,
+  coalesce(year(booking_date) = 2025 AND booking_date <= DATE '2025-08-01', false) AS in_ytd,
+  coalesce(year(booking_date) = 2025 AND month(booking_date) = 8 AND booking_date <= DATE '2025-08-01', false)
+    AS in_mtd,
+  coalesce(booking_date BETWEEN DATE '2025-07-26' AND DATE '2025-08-01', false) AS in_week,
+  coalesce(booking_date BETWEEN DATE '2025-07-19' AND DATE '2025-07-25', false) AS in_prev_week
+FROM ({CLEAN_LEDGER_SQL})"""
+
+MARGINS_SQL = f"SELECT ytd_margin, week_margin FROM ({PNL_SCORECARD_SQL})"
+
+RUN_RATE_SQL = f"SELECT CAST(213 AS INTEGER) AS days_elapsed, run_rate FROM ({PNL_SCORECARD_SQL})"
+
+WEEK_OVER_WEEK_SQL = f"SELECT pnl_change_pct, volume_change_pct FROM ({PNL_SCORECARD_SQL})"
+
+DAILY_RECORDS_SQL = f"""
+SELECT coalesce(strftime({_booking_date('booking_date')}, '%Y-%m-%d'), '') AS date,
+       {_amount('total_pnl_usd')} AS pnl, {_amount('revenue_usd')} AS revenue, {_amount('costs_usd')} AS costs
+FROM ledger_rows"""
+
+CLIENT_SHORT_NAME_SQL = f"""
+SELECT client_name, regexp_extract(client_name, '([^\\s\\v\\x{{85}}\\p{{Z}}]+)', 1) AS short_name
+FROM (SELECT DISTINCT client_name FROM ({_CLEAN_YEAR_END}) WHERE client_name IS NOT NULL)"""

@@ -256,3 +256,120 @@ def record_live_state_job(spark: SparkSession, tables_dir: str, output_dir: str
 def bounded_order_state_job(spark: SparkSession, tables_dir: str, capacity: int = 10000) -> DataFrame:
     """First-seen updates when order state is bounded to ``capacity`` orders."""
     return FD.bounded_order_state(normalize_updates_job(spark, tables_dir), capacity)
+
+
+# --------------------------------------------------------------- reference SQL
+
+_WS = r"[\s\v\x{85}\p{Z}]"
+_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _trim(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _readable(x: str) -> str:
+    return f"({x} IS NULL OR regexp_matches({_trim(x)}, '{_NUM}'))"
+
+
+def _number(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN 0.0 ELSE TRY_CAST({_trim(x)} AS DOUBLE) END"
+
+
+WATCHED_ORDER_IDS_SQL = "SELECT DISTINCT order_id FROM watch_entries WHERE order_id IS NOT NULL"
+
+WATCHLIST_SCAN_SQL = """
+SELECT false AS active_only, order_id, channel_id, user_id, status, start_time, last_check, completion_time
+FROM watch_entries
+UNION ALL
+SELECT true, order_id, channel_id, user_id, status, start_time, last_check, completion_time
+FROM watch_entries WHERE status = 'active'"""
+
+ADMIT_REQUESTS_SQL = f"""
+WITH allowed AS (SELECT DISTINCT channel_id FROM chat_channels WHERE monitor_allowed)
+SELECT request_id, requested_at, {_trim('text')} AS order_id, user_id, channel_id
+FROM slash_requests
+WHERE command = '/monitor' AND {_trim('text')} <> ''
+  AND ((SELECT count(*) FROM allowed) = 0 OR channel_id IN (SELECT channel_id FROM allowed))"""
+
+NEW_WATCH_REQUESTS_SQL = f"""
+SELECT a.request_id, a.order_id,
+       EXISTS (SELECT 1 FROM watch_entries w WHERE w.order_id = a.order_id AND w.status = 'active')
+         AS already_monitored
+FROM ({ADMIT_REQUESTS_SQL}) a"""
+
+ORDER_SNAPSHOT_SCAN_SQL = """
+SELECT snapshot_id, order_id, request_id, polled_at, data[1].Symbol AS symbol, data[1].OrdStatus AS ord_status,
+       data[1].CumQty AS cum_qty, data[1].OrderQty AS order_qty, data[1].LeavesQty AS leaves_qty,
+       data[1].AvgPx AS avg_px, data[1].AvgPxAllIn AS avg_px_all_in, data[1].Markets AS markets
+FROM order_snapshots WHERE http_status = 200 AND len(data) >= 1"""
+
+FILLED_MARKET_COUNT_SQL = f"""
+SELECT snapshot_id,
+       CAST(CASE WHEN markets IS NULL THEN 0
+                 ELSE len(list_filter(markets, lambda m: coalesce(CASE WHEN regexp_matches({_trim('m.CumQty')},
+                      '{_NUM}') THEN TRY_CAST({_trim('m.CumQty')} AS DOUBLE) END, 0.0) > 0)) END AS INTEGER)
+         AS market_count
+FROM ({ORDER_SNAPSHOT_SCAN_SQL})"""
+
+DECODE_ORDER_MESSAGES_SQL = """
+WITH orders AS (
+  SELECT seq, received_at, payload FROM order_frames
+  WHERE json_valid(payload) AND json_extract_string(payload, '$.type') = 'Order'
+    AND json_type(payload, '$.data') = 'ARRAY'),
+entries AS (
+  SELECT seq, received_at, i AS pos, json_extract(payload, '$.data[' || (i - 1) || ']') AS e
+  FROM orders, LATERAL (SELECT unnest(generate_series(1, CAST(json_array_length(payload, '$.data') AS BIGINT))) AS i))
+SELECT seq, CAST(pos AS INTEGER) AS pos, received_at, json_extract_string(e, '$.OrderID') AS order_id,
+       json_extract_string(e, '$.OrdStatus') AS status, json_extract_string(e, '$.Symbol') AS symbol,
+       json_extract_string(e, '$.OrderQty') AS order_qty, json_extract_string(e, '$.CumQty') AS cum_qty,
+       json_extract_string(e, '$.LeavesQty') AS leaves_qty, json_extract_string(e, '$.AvgPx') AS avg_px,
+       json_extract_string(e, '$.Comments') AS comments
+FROM entries
+WHERE json_extract_string(e, '$.OrderID') IS NOT NULL AND json_extract_string(e, '$.OrderID') <> ''"""
+
+WATCHED_UPDATES_SQL = f"""
+SELECT * FROM ({DECODE_ORDER_MESSAGES_SQL}) d
+WHERE d.order_id IN (SELECT order_id FROM watch_entries WHERE order_id IS NOT NULL)"""
+
+NORMALIZE_UPDATES_SQL = f"""
+SELECT seq, pos, received_at, order_id, coalesce(status, 'Unknown') AS status,
+       coalesce(symbol, 'Unknown') AS symbol, {_number('cum_qty')} AS cum_qty, {_number('order_qty')} AS order_qty,
+       {_number('leaves_qty')} AS leaves_qty, {_number('avg_px')} AS avg_px, coalesce(comments, '') AS comments,
+       CASE WHEN {_number('order_qty')} > 0 THEN {_number('cum_qty')} / {_number('order_qty')} * 100 ELSE 0.0 END
+         AS fill_pct
+FROM ({WATCHED_UPDATES_SQL})
+WHERE {_readable('cum_qty')} AND {_readable('order_qty')} AND {_readable('avg_px')} AND {_readable('leaves_qty')}"""
+
+LATEST_ORDER_STATE_SQL = f"""
+SELECT order_id, s.seq, s.pos, s.received_at, s.status, s.symbol, s.cum_qty, s.order_qty, s.avg_px, s.fill_pct
+FROM (SELECT order_id, arg_max({{'seq': seq, 'pos': pos, 'received_at': received_at, 'status': status,
+                                 'symbol': symbol, 'cum_qty': cum_qty, 'order_qty': order_qty, 'avg_px': avg_px,
+                                 'fill_pct': fill_pct}}, (seq, pos)) AS s
+      FROM ({NORMALIZE_UPDATES_SQL}) GROUP BY order_id)"""
+
+FIRST_SEEN_ALERTS_SQL = f"""
+SELECT order_id, s.seq, s.pos, s.status, s.fill_pct
+FROM (SELECT order_id, arg_min({{'seq': seq, 'pos': pos, 'status': status, 'fill_pct': fill_pct}}, (seq, pos)) AS s
+      FROM ({NORMALIZE_UPDATES_SQL}) GROUP BY order_id)"""
+
+_GLYPH = ("CASE status WHEN 'New' THEN '🆕' WHEN 'PartiallyFilled' THEN '🔄' WHEN 'Filled' THEN '✅' "
+          "WHEN 'Canceled' THEN '❌' WHEN 'Rejected' THEN '🚫' WHEN 'PendingCancel' THEN '⏳' "
+          "WHEN 'PendingNew' THEN '⏳' ELSE '📊' END")
+
+STATUS_CHANGE_ALERTS_SQL = f"""
+SELECT seq, pos, order_id, old_status, status AS new_status,
+       {_GLYPH} || ' Status: ' || old_status || ' → **' || status || '**' AS change
+FROM (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY seq, pos) AS old_status,
+             row_number() OVER (PARTITION BY order_id ORDER BY seq, pos) AS n
+      FROM ({NORMALIZE_UPDATES_SQL}))
+WHERE n > 1 AND status <> old_status"""
+
+COMPLETION_ALERTS_SQL = f"""
+SELECT seq, pos, order_id, old_fill_pct, fill_pct AS new_fill_pct
+FROM (SELECT *, lag(fill_pct) OVER (PARTITION BY order_id ORDER BY seq, pos) AS old_fill_pct,
+             row_number() OVER (PARTITION BY order_id ORDER BY seq, pos) AS n
+      FROM ({NORMALIZE_UPDATES_SQL}))
+WHERE n > 1 AND fill_pct >= 100 AND old_fill_pct < 100"""
+
+STATUS_GLYPH_SQL = f"SELECT status, {_GLYPH} AS glyph FROM (SELECT DISTINCT status FROM ({NORMALIZE_UPDATES_SQL}))"

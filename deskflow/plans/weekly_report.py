@@ -180,3 +180,11 @@ SELECT request_id, requested_at,
   CAST(CAST(requested_at - INTERVAL 18 HOUR AS DATE)
        - CAST((dayofweek(CAST(requested_at - INTERVAL 18 HOUR AS DATE)) + 2) % 7 AS INTEGER) AS DATE) AS cutoff
 FROM slash_requests WHERE command = '/pnl-report'"""
+
+PERIOD_LABELS_SQL = f"""
+SELECT cutoff,
+       strftime(cutoff - 6, '%-d/%-m/%Y') || ' - ' || strftime(cutoff, '%-d/%-m/%Y') AS range_label,
+       replace(strftime(cutoff - 6, '%-d/%-m/%Y') || ' - ' || strftime(cutoff, '%-d/%-m/%Y'), '/', '-') AS file_label,
+       strftime(cutoff - 6, '%-d/%-m') || ' - ' || strftime(cutoff, '%-d/%-m') AS short_label,
+       strftime(cutoff, '%d/%m/%Y') AS day_label
+FROM (SELECT DISTINCT cutoff FROM ({REPORT_CUTOFF_SQL}))"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from deskflow.plans import ledger_jobs, pressure_jobs, weekly_report
+from deskflow.plans import ledger_jobs, monitor_jobs, pressure_jobs, weekly_report
 from support import assert_same_rows, duck, rows_of, sql_rows
 
 CASES = [
@@ -24,6 +24,28 @@ CASES = [
     (ledger_jobs.ledger_summary_job, ledger_jobs.LEDGER_SUMMARY_SQL),
     (ledger_jobs.volume_pnl_ratio_job, ledger_jobs.VOLUME_PNL_RATIO_SQL),
     (weekly_report.report_cutoff_job, weekly_report.REPORT_CUTOFF_SQL),
+    (ledger_jobs.exclude_orders_job, ledger_jobs.EXCLUDE_ORDERS_SQL),
+    (ledger_jobs.period_flags_job, ledger_jobs.PERIOD_FLAGS_SQL),
+    (ledger_jobs.margins_job, ledger_jobs.MARGINS_SQL),
+    (ledger_jobs.run_rate_job, ledger_jobs.RUN_RATE_SQL),
+    (ledger_jobs.week_over_week_job, ledger_jobs.WEEK_OVER_WEEK_SQL),
+    (ledger_jobs.daily_records_job, ledger_jobs.DAILY_RECORDS_SQL),
+    (ledger_jobs.client_short_name_job, ledger_jobs.CLIENT_SHORT_NAME_SQL),
+    (weekly_report.period_labels_job, weekly_report.PERIOD_LABELS_SQL),
+    (monitor_jobs.watched_order_ids_job, monitor_jobs.WATCHED_ORDER_IDS_SQL),
+    (monitor_jobs.watchlist_scan_job, monitor_jobs.WATCHLIST_SCAN_SQL),
+    (monitor_jobs.admit_requests_job, monitor_jobs.ADMIT_REQUESTS_SQL),
+    (monitor_jobs.new_watch_requests_job, monitor_jobs.NEW_WATCH_REQUESTS_SQL),
+    (monitor_jobs.order_snapshot_scan_job, monitor_jobs.ORDER_SNAPSHOT_SCAN_SQL),
+    (monitor_jobs.filled_market_count_job, monitor_jobs.FILLED_MARKET_COUNT_SQL),
+    (monitor_jobs.decode_order_messages_job, monitor_jobs.DECODE_ORDER_MESSAGES_SQL),
+    (monitor_jobs.watched_updates_job, monitor_jobs.WATCHED_UPDATES_SQL),
+    (monitor_jobs.normalize_updates_job, monitor_jobs.NORMALIZE_UPDATES_SQL),
+    (monitor_jobs.latest_order_state_job, monitor_jobs.LATEST_ORDER_STATE_SQL),
+    (monitor_jobs.first_seen_alerts_job, monitor_jobs.FIRST_SEEN_ALERTS_SQL),
+    (monitor_jobs.status_change_alerts_job, monitor_jobs.STATUS_CHANGE_ALERTS_SQL),
+    (monitor_jobs.completion_alerts_job, monitor_jobs.COMPLETION_ALERTS_SQL),
+    (monitor_jobs.status_glyph_job, monitor_jobs.STATUS_GLYPH_SQL),
     (pressure_jobs.requested_order_ids_job, pressure_jobs.REQUESTED_ORDER_IDS_SQL),
     (pressure_jobs.valid_page_prefix_job, pressure_jobs.VALID_PAGE_PREFIX_SQL),
     (pressure_jobs.union_executions_job, pressure_jobs.UNION_EXECUTIONS_SQL),
