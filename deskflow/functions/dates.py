@@ -11,7 +11,6 @@ import datetime as dt
 import re
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from deskflow.functions.text import expr, sql_string
 

@@ -130,7 +130,3 @@ def parse_integer_id_sql(c: str) -> str:
 def parse_integer_id(c: str) -> Column:
     """Trimmed integer text ('104233', ' 104233 ', '104233.0') to a bigint."""
     return expr(parse_integer_id_sql(c))
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c

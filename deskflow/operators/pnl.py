@@ -302,10 +302,7 @@ def top_clients_share(ledger: DataFrame, cutoff: Cutoff, n: int = 5,
                       by: Sequence[str] = ()) -> DataFrame:
     """Top n full client names by weekly P&L, with shares of the total taken before the cut."""
     totals = client_totals(exclude_orders(ledger, excluded), cutoff, by)
-    grand = totals.groupBy(*by).agg(F.sum("pnl").alias("total"))
-    joined = attach_totals(totals, grand, by)
-    share = F.when(F.col("total") != 0, _double("pnl") / _double("total") * 100).otherwise(F.lit(0.0))
-    shared = joined.select(*by, "client_name", "pnl", share.alias("share_pct"))
+    shared = share_of_total(totals.select(*by, "client_name", "pnl"), "pnl", by)
     ranked = _rank_top(shared, n, [F.col("pnl").desc(), F.col("client_name").asc()], by)
     return ranked.select(*by, "rank", "client_name", "pnl", "share_pct")
 
@@ -321,8 +318,21 @@ def token_label(c: Column | str = "token") -> Column:
     return F.coalesce(c, F.lit(UNKNOWN_LABEL))
 
 
+def require_measures(ledger: DataFrame, cols: Sequence[str] = ("pnl_usd", "volume_usd")) -> DataFrame:
+    """Trades whose measures are all present, as the ranking and share charts need."""
+    return ledger.dropna(subset=list(cols))
+
+
+def share_of_total(grouped: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's percentage of the total of ``measure`` (per ``by`` key); 0 when that total is 0."""
+    totals = grouped.groupBy(*by).agg(F.sum(measure).alias("total"))
+    shared = attach_totals(grouped, totals, by)
+    pct = expr(f"CASE WHEN total <> 0 THEN CAST({measure} AS DOUBLE) / CAST(total AS DOUBLE) * 100 ELSE 0.0D END")
+    return shared.select(*grouped.columns, pct.alias("share_pct"))
+
+
 def _top_by_label(ledger: DataFrame, cutoff: Cutoff, label: Column, n: int, by: Sequence[str]) -> DataFrame:
-    rows = week_rows(ledger, cutoff).where(F.col("pnl_usd").isNotNull() & F.col("volume_usd").isNotNull())
+    rows = require_measures(week_rows(ledger, cutoff))
     grouped = (rows.groupBy(*by, label.alias("label"))
                .agg(F.sum("pnl_usd").cast(DEC).alias("pnl"), F.sum("volume_usd").cast(DEC).alias("volume")))
     ranked = _rank_top(grouped, n, [F.col("pnl").desc(), F.col("label").asc()], by)
@@ -348,7 +358,7 @@ def share_breakdown(ledger: DataFrame, cutoff: Cutoff, min_pct: float = 4.0,
     breakdowns come from one pass: each trade is unpivoted into four
     (grouping, measure) values and aggregated map-side before the shuffle.
     """
-    rows = week_rows(ledger, cutoff).where(F.col("pnl_usd").isNotNull() & F.col("volume_usd").isNotNull())
+    rows = require_measures(week_rows(ledger, cutoff))
     client = client_label()
     variants = F.array(
         F.struct(F.lit("token").alias("grouping"), F.lit("pnl").alias("measure"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.dates import trading_date
 from deskflow.functions.formats import fixed
 from deskflow.operators import pressure as S
-from deskflow.session import job_dir, read_table, use_utc
+from deskflow.session import job_dir, read_table, shared_dir, use_utc
 from deskflow.sources.sinks import report_sink
 
 
@@ -108,6 +108,7 @@ def sell_pressure_report_job(spark: SparkSession, tables_dir: str, output_dir: s
     of the job; the small report is checkpointed to the shared folder, which
     both the stored copy and the returned result then read.
     """
+    shared_dir(spark)
     out = output_dir or job_dir(spark, "sell_pressure_report")
     requests, pages, charts = _tables(spark, tables_dir, "slash_requests", "fill_pages", "market_charts")
     ids = S.requested_order_ids(requests)

@@ -25,7 +25,7 @@ from deskflow.functions.formats import fixed
 from deskflow.operators import ledger as L
 from deskflow.operators import pnl as P
 from deskflow.plans.ledger_jobs import raw_ledger
-from deskflow.session import job_dir, read_table, run_concurrently, use_utc
+from deskflow.session import job_dir, read_table, run_concurrently, shared_dir, use_utc
 from deskflow.sources.ledger import ledger_export
 from deskflow.sources.sinks import report_sink
 
@@ -121,6 +121,7 @@ def weekly_pnl_report_job(spark: SparkSession, tables_dir: str, output_dir: str
                           excluded=L.DEFAULT_EXCLUDED_ORDERS, store: bool = True) -> DataFrame:
     """Scorecard of every admitted request, with export, charts, report and summary stored."""
     use_utc(spark)
+    shared_dir(spark)
     out = output_dir or job_dir(spark, "weekly_pnl_report")
     requests = read_table(spark, tables_dir, "slash_requests")
     channels = read_table(spark, tables_dir, "chat_channels")

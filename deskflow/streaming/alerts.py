@@ -32,14 +32,9 @@ from pyspark.sql.types import (
 from deskflow.operators import feed as FD
 from deskflow.operators import watchlist as W
 from deskflow.session import job_dir, read_table, ship_package, table_path, use_utc
+from deskflow.sources.feed import order_stream_scan
 from deskflow.sources.watchlist import list_versions, version_path
 
-FRAME_SCHEMA = StructType([
-    StructField("seq", LongType()),
-    StructField("received_at", TimestampType()),
-    StructField("payload", StringType()),
-])
-
 _UPDATE_FIELDS = [
     StructField("seq", LongType()), StructField("pos", IntegerType()),
     StructField("received_at", TimestampType()), StructField("order_id", StringType()),
@@ -91,17 +86,6 @@ def compare_with_previous(key: tuple, batches: Iterator[pd.DataFrame], state: Gr
     yield out[[f.name for f in COMPARED_SCHEMA.fields]]
 
 
-def stream_glob(path: str) -> str:
-    """A path the file stream source accepts.
-
-    The source lists a folder or a glob; a single landed file (``x.parquet``)
-    is turned into a glob that matches exactly that file.
-    """
-    if path.endswith(".parquet"):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
-
-
 def alert_stream(frames: DataFrame, watch: DataFrame, jump: bool = False, price: bool = False) -> DataFrame:
     """Streaming alerts: one row per watched update that brings changes (no channel yet)."""
     decoded = FD.decode_order_messages(frames)
@@ -127,11 +111,23 @@ def run_order_alert_stream(spark: SparkSession, frames_path: str, watch: DataFra
     ``out_dir/watch_table/version=<id>``. Running again with the same
     checkpoint resumes after the last committed batch.
     """
-    reader = spark.readStream.schema(FRAME_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    frames = reader.parquet(stream_glob(frames_path))
+    frames = order_stream_scan(spark, frames_path, max_files_per_trigger)
     messages = routed_alert_messages(alert_stream(frames, watch), watch)
+    query = (messages.writeStream.foreachBatch(alert_sink(out_dir, watch))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def alert_sink(out_dir: str, watch: DataFrame):
+    """The micro-batch writer of the alert stream.
 
+    Each batch appends its alert messages to the outbox as the folder
+    ``batch=<id>`` and writes the watch table with the batch's live state as
+    version ``<id> + 1``; both are overwritten if the batch is replayed after
+    a failure, so delivery downstream is exactly once per batch id.
+    """
     def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         try:
             batch.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/outbox/batch={batch_id:06d}")
@@ -143,9 +139,7 @@ def run_order_alert_stream(spark: SparkSession, frames_path: str, watch: DataFra
         finally:
             batch.unpersist()
 
-    query = (messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return land
 
 
 def _latest_watch(spark: SparkSession, versions: str, watch: DataFrame, batch_id: int) -> DataFrame:

@@ -25,3 +25,24 @@ def test_watch_table_versions_stay_readable(spark, tmp_path):
     assert read_version(spark, base).first().status == "completed"
     write_version(spark.createDataFrame([("a", "active")], "order_id string, status string"), base)
     assert list_versions(spark, base) == [1, 2, 3]
+
+
+def test_landed_json_responses_read_with_declared_schema(spark, tmp_path):
+    import json
+
+    from deskflow.sources.venue import execution_pages_scan, market_chart_scan
+    # Invented landed responses: numbers as text, a failed page with no data.
+    pages = [{"request_id": 1, "order_id": "o1", "page_no": 1, "next": "c1", "http_status": 200,
+              "fetched_at": "2025-01-01T00:00:00Z",
+              "data": [{"ExecID": "e1", "Timestamp": "2025-01-01T00:00:00Z", "Quantity": "1.5"}]},
+             {"request_id": 1, "order_id": "o1", "page_no": 2, "cursor": "c1", "http_status": 503,
+              "fetched_at": "2025-01-01T00:00:01Z", "data": None}]
+    path = tmp_path / "pages.json"
+    path.write_text("\n".join(json.dumps(p) for p in pages))
+    df = execution_pages_scan(spark, str(path), fmt="json")
+    rows = df.orderBy("page_no").collect()
+    assert rows[0].data[0].Quantity == "1.5" and rows[1].data is None
+    assert df.schema["page_no"].dataType.simpleString() == "int"
+    chart = tmp_path / "chart.json"
+    chart.write_text(json.dumps({"request_id": 1, "asset": "ABC", "prices": [[1.0, 2.0]], "total_volumes": []}))
+    assert market_chart_scan(spark, str(chart), fmt="json").first().prices == [[1.0, 2.0]]
