@@ -14,8 +14,33 @@ from deskflow.functions.text import expr
 
 
 def fixed_sql(x: str, decimals: int, commas: bool = True) -> str:
-    text = f"format_number({x}, {decimals})"
-    return text if commas else f"replace({text}, ',', '')"
+    """Fixed-point text of x, rounded to nearest with ties to even on its exact value.
+
+    ``format_number`` alone pads a double's shortest decimal form, which is not
+    its exact value once more digits are asked for than that form has (a large
+    number with 8 decimals). The integer part and the fractional part are
+    therefore formatted apart: the fraction ``|x| - floor(|x|)`` is exact, a
+    rounded fraction of 1 carries into the integer part, and with no decimals
+    a tie goes to the even integer. A negative zero keeps its sign, as in
+    Python's formatting.
+    """
+    ax = f"abs({x})"
+    ip = f"floor({ax})"
+    fp = f"({ax} - {ip})"
+    if decimals == 0:
+        carry = f"CASE WHEN {fp} > 0.5 OR ({fp} = 0.5 AND {ip} % 2 = 1) THEN 1 ELSE 0 END"
+        digits = None
+    else:
+        frac = f"format_number({fp}, {decimals})"
+        carry = f"CASE WHEN {frac} LIKE '1%' THEN 1 ELSE 0 END"
+        digits = f"substring({frac}, 3)"
+    whole = f"(try_cast({ip} AS DECIMAL(38,0)) + {carry})"
+    whole_text = f"format_number({whole}, 0)" if commas else f"CAST({whole} AS STRING)"
+    body = whole_text if digits is None else f"concat({whole_text}, '.', {digits})"
+    plain = f"format_number({x}, {decimals})" if commas else f"replace(format_number({x}, {decimals}), ',', '')"
+    return (f"CASE WHEN {x} IS NULL THEN NULL "
+            f"WHEN isnan({x}) OR {ax} = CAST('Infinity' AS DOUBLE) THEN {plain} "
+            f"WHEN {x} < 0 OR CAST({x} AS STRING) LIKE '-%' THEN concat('-', {body}) ELSE {body} END")
 
 
 def fixed(x: str, decimals: int, commas: bool = True) -> Column:
