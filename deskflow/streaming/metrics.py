@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from deskflow.operators import feed as FD
 from deskflow.operators import watchlist as W
-from deskflow.session import read_table, use_utc
+from deskflow.session import job_dir, read_table, table_path, use_utc
+from deskflow.sources.feed import order_stream_scan
 
 WINDOW = "5 minutes"
+LATENESS = "1 hour"
 
 
 def _window_start(ts: str) -> F.Column:
@@ -36,19 +38,64 @@ def running_total(per_window: DataFrame, cols: list[str]) -> DataFrame:
                       for c in cols]))
 
 
-def feed_metrics(frames: DataFrame, decoded: DataFrame, updates: DataFrame, alerts: DataFrame,
-                 watch: DataFrame) -> DataFrame:
+def window_counts(frames: DataFrame) -> DataFrame:
+    """Messages and decoded order entries per 5-minute window of arrival time.
+
+    Works on a batch or a streaming DataFrame of frames; an entry counts when
+    its message is an 'Order' with a data list and its OrderID is not empty.
+    """
+    parsed = frames.select("received_at", F.from_json("payload", FD.MESSAGE_SCHEMA).alias("m"))
+    entries = F.when((F.col("m.type") == "Order") & F.col("m.data").isNotNull(),
+                     F.size(F.filter("m.data", lambda e: e["OrderID"].isNotNull() & (e["OrderID"] != ""))))
+    return (parsed.withWatermark("received_at", LATENESS)
+            .groupBy(F.window("received_at", WINDOW).alias("w"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum(entries), F.lit(0)).alias("updates"))
+            .select(F.col("w.start").alias("window_start"), "messages", F.col("updates").cast("bigint")))
+
+
+def run_window_counts(spark: SparkSession, frames_path: str, out_dir: str, checkpoint: str,
+                      max_files_per_trigger: int = 1) -> None:
+    """Stream the feed's window counts into ``out_dir``, one folder per micro-batch.
+
+    Update mode emits a window again whenever a batch changes it; the state
+    of a window is dropped once the watermark passes it. Each batch folder is
+    overwritten on replay, and readers keep the latest version of each window.
+    """
+    counts = window_counts(order_stream_scan(spark, frames_path, max_files_per_trigger))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.select("*", F.lit(batch_id).cast("bigint").alias("batch_id")) \
+            .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:06d}")
+
+    query = (counts.writeStream.outputMode("update").foreachBatch(land)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The landed window counts, the latest version of each window."""
+    landed = spark.read.parquet(out_dir)
+    return (landed.groupBy("window_start")
+            .agg(F.max_by(F.struct("messages", "updates"), F.col("batch_id")).alias("c"))
+            .select("window_start", "c.messages", "c.updates"))
+
+
+def feed_metrics(frames: DataFrame, updates: DataFrame, alerts: DataFrame, watch: DataFrame,
+                 counts: DataFrame | None = None) -> DataFrame:
     """One row per 5-minute window that holds at least one message.
 
-    ``decoded`` are all decoded order entries, ``updates`` the typed updates of
-    watched orders and ``alerts`` the alerting updates (with ``received_at``).
+    ``updates`` are the typed updates of watched orders and ``alerts`` the
+    alerting updates (with ``received_at``).
+    ``counts`` (window_start, messages, updates) may come from the streaming
+    window counts; otherwise they are computed here from the frames.
     """
-    windows = frames.groupBy(_window_start("received_at").alias("window_start")).agg(F.lit(1).alias("_m"))
-    upd = decoded.groupBy(_window_start("received_at").alias("window_start")).agg(F.count(F.lit(1)).alias("updates"))
+    if counts is None:
+        counts = window_counts(frames)
+    windows = counts.select("window_start", "updates")
     alr = alerts.groupBy(_window_start("received_at").alias("window_start")).agg(F.count(F.lit(1)).alias("alerts"))
     first_seen = (updates.groupBy("order_id").agg(F.min("received_at").alias("first"))
                   .groupBy(_window_start("first").alias("window_start")).agg(F.count(F.lit(1)).alias("tracked")))
-    per_window = (windows.join(upd, "window_start", "left").join(alr, "window_start", "left")
+    per_window = (windows.join(alr, "window_start", "left")
                   .join(first_seen, "window_start", "left")
                   .select("window_start",
                           F.coalesce("updates", F.lit(0)).cast("bigint").alias("updates"),
@@ -71,4 +118,17 @@ def feed_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = FD.normalize_updates(FD.watched_updates(decoded, W.watched_order_ids(watch)))
     changes = FD.order_changes(updates, keep=("received_at",))
     alerts = FD.route_alerts(changes, watch)
-    return feed_metrics(frames, decoded, updates, alerts, watch)
+    return feed_metrics(frames, updates, alerts, watch)
+
+
+def feed_metrics_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feed health with the per-window counts computed by a streaming query over the feed."""
+    use_utc(spark)
+    out = out_dir or job_dir(spark, "feed_metrics_stream", fresh=True)
+    run_window_counts(spark, table_path(tables_dir, "order_frames"), f"{out}/windows", f"{out}/checkpoint")
+    frames = read_table(spark, tables_dir, "order_frames")
+    watch = read_table(spark, tables_dir, "watch_entries")
+    decoded = FD.decode_order_messages(frames)
+    updates = FD.normalize_updates(FD.watched_updates(decoded, W.watched_order_ids(watch)))
+    alerts = FD.route_alerts(FD.order_changes(updates, keep=("received_at",)), watch)
+    return feed_metrics(frames, updates, alerts, watch, read_window_counts(spark, f"{out}/windows"))

@@ -140,3 +140,30 @@ def test_stream_equals_batch_and_survives_restart(spark, tmp_path, frames, watch
     A.run_order_alert_stream(spark, str(flat), watch, out, f"{out}/checkpoint")
     again = sorted((r.seq, r.pos, r.channel_id, tuple(r.changes), r.text) for r in A.read_outbox(spark, out).collect())
     assert again == first
+
+
+def test_feed_metrics_stream_equals_batch(spark, sf001, tmp_path):
+    from deskflow.streaming import metrics
+    from support import rows_of
+    streamed = rows_of(metrics.feed_metrics_stream_job(spark, sf001, str(tmp_path / "metrics")))
+    assert streamed == rows_of(metrics.feed_metrics_job(spark, sf001))
+    again = rows_of(metrics.feed_metrics_stream_job(spark, sf001, str(tmp_path / "metrics")))
+    assert again == streamed
+
+
+def test_window_counts_over_several_micro_batches(spark, tmp_path):
+    from deskflow.streaming import metrics
+    rows = frames_rows()
+    flat = tmp_path / "flat"
+    os.makedirs(flat)
+    for i, part in enumerate([rows[:4], rows[4:9], rows[9:]]):
+        spark.createDataFrame(part, "seq bigint, received_at timestamp, payload string") \
+            .coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        for f in (tmp_path / f"part{i}").glob("*.parquet"):
+            os.link(f, flat / f"frames-{i}.parquet")
+    out = tmp_path / "out"
+    metrics.run_window_counts(spark, str(flat), str(out / "windows"), str(out / "checkpoint"))
+    streamed = sorted(tuple(r) for r in metrics.read_window_counts(spark, str(out / "windows")).collect())
+    frames = spark.createDataFrame(rows, "seq bigint, received_at timestamp, payload string")
+    batch = sorted(tuple(r) for r in metrics.window_counts(frames).collect())
+    assert streamed == batch
