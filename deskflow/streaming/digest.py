@@ -55,17 +55,17 @@ def scheduled_digest_counts(updates: DataFrame, watch: DataFrame, frames: DataFr
     completes = F.col("k_c").between(F.col("k_start"), F.col("k_hi"))
 
     def edge(k, d_orders, d_unf, done):
-        return F.struct(k.alias("k"), F.lit(d_orders).alias("d_orders") if isinstance(d_orders, int) else
-                        d_orders.alias("d_orders"),
-                        (F.lit(d_unf) if isinstance(d_unf, int) else d_unf).alias("d_unf"),
-                        (F.lit(done) if isinstance(done, int) else done).alias("done"))
+        """One interval endpoint: tick index and the changes it brings to the three counts."""
+        as_col = (lambda v: F.lit(v) if isinstance(v, int) else v)
+        return F.struct(k.alias("k"), as_col(d_orders).alias("d_orders"), as_col(d_unf).alias("d_unf"),
+                        as_col(done).alias("done"))
 
     edges = spans.select("channel_id", F.explode(F.array(
-        edge(F.col("k_start"), 1, 0, 0),
-        edge(F.col("k_end") + 1, -1, 0, 0),
-        edge(F.col("k_start"), 0, F.when(started, 1).otherwise(0), 0),
-        edge(F.col("u_end") + 1, 0, F.when(started, -1).otherwise(0), 0),
-        edge(F.coalesce("k_c", F.lit(_NEVER)), 0, 0, F.when(completes, 1).otherwise(0)),
+        edge(F.col("k_start"), 1, 0, 0),                                     # listed from
+        edge(F.col("k_end") + 1, -1, 0, 0),                                  # listed until
+        edge(F.col("k_start"), 0, F.when(started, 1).otherwise(0), 0),      # unfetchable from
+        edge(F.col("u_end") + 1, 0, F.when(started, -1).otherwise(0), 0),   # unfetchable until
+        edge(F.coalesce("k_c", F.lit(_NEVER)), 0, 0, F.when(completes, 1).otherwise(0)),  # completed at
     )).alias("e")).select("channel_id", "e.*")
     deltas = edges.groupBy("channel_id", "k").agg(F.sum("d_orders").alias("d_orders"),
                                                   F.sum("d_unf").alias("d_unf"), F.sum("done").alias("done"))

@@ -166,3 +166,28 @@ def test_bounded_state_on_the_feed(updates):
             cache.popitem(last=False)
     got = {(r.seq, r.pos): r.reason for r in FD.bounded_order_state(updates, 10).collect()}
     assert got == expected
+
+
+def test_scorecard_history_equals_direct_scorecards(spark, sf001):
+    import datetime as dt
+
+    from deskflow.plans import ledger_jobs
+    history = {r.cutoff: tuple(r) for r in ledger_jobs.scorecard_history_job(spark, sf001).collect()}
+    fridays = sorted(history)
+    assert all(c.weekday() == 4 for c in fridays)
+    assert all((b - a).days == 7 for a, b in zip(fridays, fridays[1:]))
+    new_year = [c for c in fridays if c.month == 1 and c.day <= 7]
+    for c in {fridays[0], fridays[-1], *new_year[:1], dt.date(2025, 8, 1)}:
+        direct = ledger_jobs.pnl_scorecard_job(spark, sf001, cutoff=c).first()
+        assert tuple(direct) == history[c], c
+
+
+def test_weekly_report_rows_equal_direct_scorecards(spark, sf001, tmp_path):
+    from deskflow.plans import ledger_jobs, weekly_report
+    rows = weekly_report.weekly_pnl_report_job(spark, sf001, output_dir=str(tmp_path / "report")).collect()
+    assert rows
+    for r in sorted(rows, key=lambda r: r.request_id)[:3]:
+        direct = ledger_jobs.pnl_scorecard_job(spark, sf001, cutoff=r.cutoff).first()
+        assert tuple(direct) == tuple(r)[1:], r.request_id
+    stored = spark.read.parquet(str(tmp_path / "report" / "scorecard"))
+    assert stored.select("period").distinct().count() == len({r.cutoff for r in rows})
