@@ -141,9 +141,10 @@ def weekly_pnl_report_job(spark: SparkSession, tables_dir: str, output_dir: str
         outputs["scorecard"] = P.scorecard_lines(scorecards, keep=["cutoff"]).join(keyed, "cutoff")
         summaries = admitted.join(summary_text(scorecards, charts["top_clients_share"], labels),
                                   "cutoff").select("request_id", "cutoff", "text")
-        tasks = [lambda t=table, n=name: report_sink(t.repartition("period"), f"{out}/{n}", ["period"])
+        tasks = [lambda t=table, n=name: report_sink(t, f"{out}/{n}", ["period"])
                  for name, table in outputs.items()]
-        tasks.append(lambda: summaries.write.mode("overwrite").parquet(f"{out}/summaries"))
+        keyed_summaries = summaries.join(keyed, "cutoff")
+        tasks.append(lambda: report_sink(keyed_summaries, f"{out}/summaries", ["period"]))
         run_concurrently(tasks)
     ledger.unpersist()
     return result

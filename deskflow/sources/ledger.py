@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
+from deskflow.sources.runs import attempt_path, latest_committed
+
 # Sheet headers of the ledger export and the column name each one becomes.
 # The P&L header carries a trailing space in the sheet.
 SHEET_HEADERS = {
@@ -59,18 +61,22 @@ def ledger_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return raw.select(*[F.col(f"`{c}`").cast("string").alias(_canonical(c)) for c in raw.columns])
 
 
-def write_ledger_csv(ledger: DataFrame, path: str) -> None:
-    """Write the clean ledger as a CSV folder with one header row, replacing any earlier export.
+def write_ledger_csv(ledger: DataFrame, path: str) -> str:
+    """Write the clean ledger as a CSV folder with one header row; return that folder.
 
-    Nulls are written as empty unquoted fields and empty text as a quoted "",
-    so both survive the round trip.
+    Each export lands in a new folder under ``path`` and becomes the current
+    export; earlier exports are left as they were. Nulls are written as empty
+    unquoted fields and empty text as a quoted "", so both survive the round
+    trip.
     """
+    folder = attempt_path(path)
     (ledger.select(*[F.col(f.name) for f in CLEAN_LEDGER_SCHEMA.fields])
-     .write.mode("overwrite")
+     .write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quoteAll", False)
      .option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .csv(folder))
+    return folder
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -83,6 +89,13 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ledger_export(ledger: DataFrame, path: str) -> DataFrame:
-    """Write the clean ledger to ``path`` as CSV and return it read back."""
-    write_ledger_csv(ledger, path)
-    return read_ledger_csv(ledger.sparkSession, path)
+    """Write the clean ledger as a new CSV export under ``path`` and return it read back."""
+    return read_ledger_csv(ledger.sparkSession, write_ledger_csv(ledger, path))
+
+
+def latest_ledger_export(spark: SparkSession, path: str) -> DataFrame:
+    """The current (latest committed) export under ``path``."""
+    folder = latest_committed(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no ledger export under {path}")
+    return read_ledger_csv(spark, folder)

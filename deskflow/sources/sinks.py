@@ -4,15 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deskflow.sources.runs import new_run_id
 
-def report_sink(report: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> None:
-    """Store a report partitioned by its key columns.
+RUN_COLUMN = "run_id"
 
-    Partition overwrite is dynamic for this write only: writing a key again
-    replaces only that key's folder, so a rerun of one report leaves the
-    others in place.
+
+def report_sink(report: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> str:
+    """Store a report under its key columns and return the run id of this write.
+
+    Writes only append: each run adds a ``run_id`` folder inside every key it
+    stores, and ``read_reports`` returns the latest run of each key, so
+    storing a key again replaces it for readers while earlier runs stay on disk
+    untouched. Rows are grouped by key first, so each key is written by one task.
     """
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).format(fmt).save(path))
+    run = new_run_id()
+    (report.withColumn(RUN_COLUMN, F.lit(run)).repartition(*keys)
+     .write.mode("append").partitionBy(*keys, RUN_COLUMN).format(fmt).save(path))
+    return run
+
+
+def read_reports(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """The latest stored run of every key."""
+    stored = spark.read.format(fmt).load(path)
+    latest = stored.groupBy(*keys).agg(F.max(RUN_COLUMN).alias(RUN_COLUMN))
+    return stored.join(latest, [*keys, RUN_COLUMN]).drop(RUN_COLUMN)

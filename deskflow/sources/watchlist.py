@@ -1,8 +1,11 @@
 """The watch table on shared storage: reading it and writing new versions.
 
 Plain Parquet has no in-place update, so every change writes a whole new
-version folder (``version=000001``, ``version=000002``, ...) from a single
-writer; earlier versions stay readable for audit and replay.
+version (``version=000001``, ``version=000002``, ...) from a single writer.
+Nothing is overwritten: each write lands in its own ``attempt=`` folder inside
+the version, and a version counts once one of its attempts committed, so a
+retried write adds an attempt instead of replacing files. Earlier versions
+stay readable for audit and replay.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.sources.runs import attempt_path, latest_committed, subfolders
+
 VERSION_PREFIX = "version="
 
 
@@ -22,56 +27,46 @@ def watchlist_scan(spark: SparkSession, path: str, active_only: bool = False) ->
     return table.where(F.col("status") == "active") if active_only else table
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _numbers(names: list[str]) -> list[int]:
+    return sorted(int(n[len(VERSION_PREFIX):]) for n in names if n[len(VERSION_PREFIX):].isdigit())
+
+
+def version_folder(base: str, version: int) -> str:
+    return f"{base.rstrip('/')}/{VERSION_PREFIX}{version:06d}"
 
 
 def list_versions(spark: SparkSession, base: str) -> list[int]:
-    """Completed version numbers stored under ``base``, ascending.
+    """Committed version numbers stored under ``base``, ascending."""
+    return [v for v in _numbers(subfolders(spark, base, VERSION_PREFIX))
+            if latest_committed(spark, version_folder(base, v)) is not None]
 
-    A version counts once its write committed (its ``_SUCCESS`` marker exists);
-    a folder left by a failed attempt is ignored and rewritten by the retry.
-    """
-    hpath, fs = _fs(spark, base)
-    if not fs.exists(hpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            suffix = name[len(VERSION_PREFIX):]
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if suffix.isdigit() and fs.exists(done):
-                found.append(int(suffix))
-    return sorted(found)
-
-
-def version_path(base: str, version: int) -> str:
-    return f"{base.rstrip('/')}/{VERSION_PREFIX}{version:06d}"
+
+def write_version_at(table: DataFrame, base: str, version: int) -> DataFrame:
+    """Write ``table`` as version ``version`` (a new attempt of it) and return it read back."""
+    path = attempt_path(version_folder(base, version))
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def write_version(table: DataFrame, base: str) -> DataFrame:
     """Write ``table`` as the next version under ``base`` and return it read back.
 
-    Reading the written files back also cuts the lineage of the new version.
-    The next number follows the last committed version, so a retried job
-    overwrites its own unfinished attempt instead of failing on it.
+    The next number follows every version folder present, committed or not,
+    so a version left unfinished by a failed run is never reused. Reading the
+    written files back also cuts the lineage of the new version.
     """
-    spark = table.sparkSession
-    versions = list_versions(spark, base)
-    path = version_path(base, (versions[-1] + 1) if versions else 1)
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    existing = _numbers(subfolders(table.sparkSession, base, VERSION_PREFIX))
+    return write_version_at(table, base, (existing[-1] + 1) if existing else 1)
 
 
 def read_version(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
-    """A stored version (the latest by default)."""
+    """A stored version (the latest committed one by default)."""
     if version is None:
         versions = list_versions(spark, base)
         if not versions:
             raise FileNotFoundError(f"no watch-table version under {base}")
         version = versions[-1]
-    return spark.read.parquet(version_path(base, version))
+    path = latest_committed(spark, version_folder(base, version))
+    if path is None:
+        raise FileNotFoundError(f"version {version} under {base} has not been committed")
+    return spark.read.parquet(path)

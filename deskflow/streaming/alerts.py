@@ -33,7 +33,8 @@ from deskflow.operators import feed as FD
 from deskflow.operators import watchlist as W
 from deskflow.session import job_dir, read_table, ship_package, table_path, use_utc
 from deskflow.sources.feed import order_stream_scan
-from deskflow.sources.watchlist import list_versions, version_path
+from deskflow.sources.runs import attempt_path, read_latest_per_key
+from deskflow.sources.watchlist import list_versions, read_version, write_version_at
 
 _UPDATE_FIELDS = [
     StructField("seq", LongType()), StructField("pos", IntegerType()),
@@ -121,21 +122,23 @@ def run_order_alert_stream(spark: SparkSession, frames_path: str, watch: DataFra
 def alert_sink(out_dir: str, watch: DataFrame):
     """The micro-batch writer of the alert stream.
 
-    Each batch appends its alert messages to the outbox as the folder
-    ``batch=<id>`` and writes the watch table with the batch's live state as
-    version ``<id> + 1``; both are overwritten if the batch is replayed after
-    a failure, so delivery downstream is exactly once per batch id.
+    Each batch appends its alert messages to the outbox folder ``batch=<id>``
+    and writes the watch table with the batch's live state as version
+    ``<id> + 1``. A batch replayed after a failure writes a new attempt of the
+    same folders; readers take one committed attempt per batch, so delivery
+    downstream is exactly once per batch id and nothing is overwritten.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            batch.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/outbox/batch={batch_id:06d}")
+            outbox = attempt_path(f"{out_dir}/outbox/batch={batch_id:06d}")
+            batch.select(*ALERT_COLUMNS).write.mode("errorifexists").parquet(outbox)
             versions = f"{out_dir}/watch_table"
             previous = _latest_watch(spark, versions, watch, batch_id)
             live = W.record_live_state(previous, batch.select("seq", "pos", "order_id", "received_at", "status",
                                                                "fill_pct"))
-            live.write.mode("overwrite").parquet(f"{versions}/version={batch_id + 1:06d}")
+            write_version_at(live, versions, batch_id + 1)
         finally:
             batch.unpersist()
 
@@ -145,12 +148,12 @@ def alert_sink(out_dir: str, watch: DataFrame):
 def _latest_watch(spark: SparkSession, versions: str, watch: DataFrame, batch_id: int) -> DataFrame:
     """The watch table as the previous batch left it (the starting table for batch 0)."""
     earlier = [v for v in list_versions(spark, versions) if v <= batch_id]
-    return spark.read.parquet(version_path(versions, earlier[-1])) if earlier else W.watch_rows(watch)
+    return read_version(spark, versions, earlier[-1]) if earlier else W.watch_rows(watch)
 
 
 def read_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All alerts landed so far."""
-    return spark.read.parquet(f"{out_dir}/outbox").select(*ALERT_COLUMNS)
+    """All alerts landed so far: the latest committed attempt of every batch."""
+    return read_latest_per_key(spark, f"{out_dir}/outbox", "batch=").select(*ALERT_COLUMNS)
 
 
 def order_alert_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from deskflow.operators import feed as FD
 from deskflow.operators import watchlist as W
 from deskflow.session import job_dir, read_table, table_path, use_utc
 from deskflow.sources.feed import order_stream_scan
+from deskflow.sources.runs import attempt_path, read_latest_per_key
 
 WINDOW = "5 minutes"
 LATENESS = "1 hour"
@@ -58,14 +59,15 @@ def run_window_counts(spark: SparkSession, frames_path: str, out_dir: str, check
     """Stream the feed's window counts into ``out_dir``, one folder per micro-batch.
 
     Update mode emits a window again whenever a batch changes it; the state
-    of a window is dropped once the watermark passes it. Each batch folder is
-    overwritten on replay, and readers keep the latest version of each window.
+    of a window is dropped once the watermark passes it. A replayed batch
+    writes a new attempt of its folder; readers keep the latest committed
+    attempt of each batch and the latest batch of each window.
     """
     counts = window_counts(order_stream_scan(spark, frames_path, max_files_per_trigger))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.select("*", F.lit(batch_id).cast("bigint").alias("batch_id")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:06d}")
+            .write.mode("errorifexists").parquet(attempt_path(f"{out_dir}/batch={batch_id:06d}"))
 
     query = (counts.writeStream.outputMode("update").foreachBatch(land)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -74,7 +76,7 @@ def run_window_counts(spark: SparkSession, frames_path: str, out_dir: str, check
 
 def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The landed window counts, the latest version of each window."""
-    landed = spark.read.parquet(out_dir)
+    landed = read_latest_per_key(spark, out_dir, "batch=").drop("batch")
     return (landed.groupBy("window_start")
             .agg(F.max_by(F.struct("messages", "updates"), F.col("batch_id")).alias("c"))
             .select("window_start", "c.messages", "c.updates"))

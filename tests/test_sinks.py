@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from deskflow.sources.sinks import report_sink
+import os
+
+from deskflow.sources.sinks import read_reports, report_sink
 
 
 def test_rerun_replaces_only_its_key(spark, tmp_path):
     path = str(tmp_path / "reports")
     report_sink(spark.createDataFrame([("a", 1), ("b", 2)], "key string, v int"), path, ["key"])
+    files_before = {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs}
     report_sink(spark.createDataFrame([("a", 10)], "key string, v int"), path, ["key"])
-    rows = sorted((r.key, r.v) for r in spark.read.parquet(path).collect())
+    rows = sorted((r.key, r.v) for r in read_reports(spark, path, ["key"]).collect())
     assert rows == [("a", 10), ("b", 2)]
+    # Storing again never removes what an earlier run wrote.
+    assert files_before <= {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs}
 
 
 def test_watch_table_versions_stay_readable(spark, tmp_path):
@@ -24,7 +29,8 @@ def test_watch_table_versions_stay_readable(spark, tmp_path):
     assert read_version(spark, base, 1).first().status == "active"
     assert read_version(spark, base).first().status == "completed"
     write_version(spark.createDataFrame([("a", "active")], "order_id string, status string"), base)
-    assert list_versions(spark, base) == [1, 2, 3]
+    # The unfinished number is never reused, so nothing left behind is overwritten.
+    assert list_versions(spark, base) == [1, 2, 4]
 
 
 def test_landed_json_responses_read_with_declared_schema(spark, tmp_path):
