@@ -254,7 +254,8 @@ SELECT request_id, trading_date, quantity, volume_30d, avg_daily_sell,
        CASE WHEN avg_daily_sell <> 0 THEN quantity / avg_daily_sell ELSE 0.0 END AS sell_pressure
 FROM (SELECT d.request_id, d.trading_date, d.quantity, t.volume_30d,
              CASE WHEN t.volume_30d <> 0 THEN t.volume_30d / 30 ELSE 0.0 END AS avg_daily_sell
-      FROM ({DAILY_EXECUTED_QUANTITY_SQL}) d JOIN ({TRAILING_MARKET_VOLUME_SQL}) t USING (request_id, trading_date))"""
+      FROM ({DAILY_EXECUTED_QUANTITY_SQL}) d
+      JOIN ({TRAILING_MARKET_VOLUME_SQL}) t USING (request_id, trading_date))"""
 
 RECENT_TRADING_DAYS_SQL = rf"""
 SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY trading_date) AS INTEGER) AS position,

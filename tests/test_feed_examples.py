@@ -83,7 +83,8 @@ def test_changes_with_default_rules(updates):
 def test_optional_rules(updates):
     got = {r.seq: r.changes for r in FD.order_changes(updates, jump=True, price=True).collect()}
     assert got[2][1] == "📈 Fill increased by 45.2% (0.0% → 45.2%)"
-    assert got[3] == ["📈 Fill increased by 14.9% (45.2% → 60.1%)", "💰 Avg price improved: $10.0000 → $10.0200"]
+    assert got[3] == ["📈 Fill increased by 14.9% (45.2% → 60.1%)",
+                      "💰 Avg price improved: $10.0000 → $10.0200"]
     assert len(got[4]) == 3
 
 

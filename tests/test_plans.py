@@ -41,4 +41,5 @@ def test_no_cartesian_nested_loop_or_python(spark, sf0001, name):
 
 def test_snapshot_window_filter_reaches_the_scan(spark, sf0001):
     plan = plan_of(monitor_jobs.poll_watchlist_job(spark, sf0001))
-    assert "PushedFilters: [IsNull(request_id), IsNotNull(polled_at)" in plan or "GreaterThanOrEqual(polled_at" in plan
+    pushed = "PushedFilters: [IsNull(request_id), IsNotNull(polled_at)"
+    assert pushed in plan or "GreaterThanOrEqual(polled_at" in plan
