@@ -131,22 +131,22 @@ def weekly_pnl_report_job(spark: SparkSession, tables_dir: str, output_dir: str
     ledger = ledger_export(clean, f"{out}/clean_ledger_csv") if store else clean
     # The read-back ledger feeds every output of the report: parse the CSV once.
     ledger = ledger.persist()
-    scorecards = P.scorecards_at(ledger, cutoffs, excluded).checkpoint()
-    result = admitted.join(scorecards, "cutoff").select("request_id", *P.SCORECARD_COLUMNS)
-    if store:
-        labels = period_labels(cutoffs)
-        keyed = labels.select("cutoff", F.col("file_label").alias("period"))
-        charts = chart_tables(ledger, cutoffs, excluded)
-        outputs = {f"charts/{name}": table.join(keyed, "cutoff") for name, table in charts.items()}
-        outputs["scorecard"] = P.scorecard_lines(scorecards, keep=["cutoff"]).join(keyed, "cutoff")
-        summaries = admitted.join(summary_text(scorecards, charts["top_clients_share"], labels),
-                                  "cutoff").select("request_id", "cutoff", "text")
-        tasks = [lambda t=table, n=name: report_sink(t, f"{out}/{n}", ["period"])
-                 for name, table in outputs.items()]
-        keyed_summaries = summaries.join(keyed, "cutoff")
-        tasks.append(lambda: report_sink(keyed_summaries, f"{out}/summaries", ["period"]))
-        run_concurrently(tasks)
-    ledger.unpersist()
+    try:
+        scorecards = P.scorecards_at(ledger, cutoffs, excluded).checkpoint()
+        result = admitted.join(scorecards, "cutoff").select("request_id", *P.SCORECARD_COLUMNS)
+        if store:
+            labels = period_labels(cutoffs)
+            keyed = labels.select("cutoff", F.col("file_label").alias("period"))
+            charts = chart_tables(ledger, cutoffs, excluded)
+            outputs = {f"charts/{name}": table.join(keyed, "cutoff") for name, table in charts.items()}
+            outputs["scorecard"] = P.scorecard_lines(scorecards, keep=["cutoff"]).join(keyed, "cutoff")
+            summaries = admitted.join(summary_text(scorecards, charts["top_clients_share"], labels),
+                                      "cutoff").select("request_id", "cutoff", "text")
+            outputs["summaries"] = summaries.join(keyed, "cutoff")
+            run_concurrently([lambda t=table, n=name: report_sink(t, f"{out}/{n}", ["period"])
+                              for name, table in outputs.items()])
+    finally:
+        ledger.unpersist()
     return result
 
 
