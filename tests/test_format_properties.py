@@ -72,3 +72,11 @@ def test_formats_match_python(spark):
             if got != want:
                 mismatches.append((x, got, want))
     assert not mismatches, mismatches[:5]
+
+
+def test_round_half_even_matches_python_round(spark):
+    rng = random.Random(5)
+    xs = [rng.random() * 10 ** rng.randint(0, 6) for _ in range(500)] + [2.675, 1.005, 0.125, 0.375, 45.125, 99.995]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "i int, x double")
+    rows = df.select("i", FM.round_half_even("x", 2).alias("r")).orderBy("i").collect()
+    assert [r.r for r in rows] == [round(x, 2) for x in xs]
