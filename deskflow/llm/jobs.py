@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskflow.llm import mixing, sharding
+from deskflow.llm import mixing, quality_rules, sharding
 from deskflow.session import read_table
 
 
@@ -17,3 +17,11 @@ def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents mixed at source weights 5, 2, 1 in turn, as many words as the corpus has."""
     mix = mixing.mix_sources(read_table(spark, tables_dir, "documents"), weights=(5, 2, 1))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def judge_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality rules over all documents; those labelled good are the trusted text."""
+    trusted = read_table(spark, tables_dir, "labels").filter("quality = 1")
+    judged = quality_rules.judge_quality(read_table(spark, tables_dir, "documents"), trusted)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "score")
