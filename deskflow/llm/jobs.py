@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deskflow.llm import mixing, quality_rules, sharding
+from deskflow.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules, sharding
 from deskflow.session import read_table
 
+#: Tokenizer file that the jobs use, in the folder named by TOKENIZER_DIR.
+TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
 
 def shard_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents over 24 shards, with the shard each would have among 25."""
@@ -25,3 +35,21 @@ def judge_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge_quality(read_table(spark, tables_dir, "documents"), trusted)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "score")
+
+
+def mark_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the equal text that stays for each."""
+    marked = exact_dedup.mark_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with their group of near duplicates."""
+    return near_dedup.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents encoded and decoded again, as digests of the ids and of the decoded text."""
+    encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
+    return bpe.decode_documents(encoded, tokenizer_path()).select(
+        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
