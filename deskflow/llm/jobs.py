@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules, sharding
-from deskflow.session import read_table
+from deskflow.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules, sharding, token_files
+from deskflow.session import job_dir, read_table
 
 #: Tokenizer file that the jobs use, in the folder named by TOKENIZER_DIR.
 TOKENIZER = "word_bpe_49k.json"
@@ -53,3 +53,11 @@ def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
     return bpe.decode_documents(encoded, tokenizer_path()).select(
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as token files, each closed by id 2, and read back from them."""
+    folder = job_dir(spark, "token-files", fresh=True)
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer_path(), end_id=2)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
