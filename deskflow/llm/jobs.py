@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules, sharding, token_files
+from deskflow.llm import (
+    bpe,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    token_files,
+    toxicity,
+)
 from deskflow.session import job_dir, read_table
 
 #: Tokenizer file that the jobs use, in the folder named by TOKENIZER_DIR.
@@ -18,6 +28,17 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the documents labelled good."""
+    return read_table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id")
+
+
+def encoded_digests(decoded: DataFrame) -> DataFrame:
+    """Token counts, and SHA-256 digests of the ids and of the decoded text."""
+    return decoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def shard_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents over 24 shards, with the shard each would have among 25."""
     return sharding.shard_documents(read_table(spark, tables_dir, "documents"), shards=24)
@@ -31,8 +52,7 @@ def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judge_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality rules over all documents; those labelled good are the trusted text."""
-    trusted = read_table(spark, tables_dir, "labels").filter("quality = 1")
-    judged = quality_rules.judge_quality(read_table(spark, tables_dir, "documents"), trusted)
+    judged = quality_rules.judge_quality(read_table(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "score")
 
@@ -51,8 +71,7 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents encoded and decoded again, as digests of the ids and of the decoded text."""
     encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
-    return bpe.decode_documents(encoded, tokenizer_path()).select(
-        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    return encoded_digests(bpe.decode_documents(encoded, tokenizer_path()))
 
 
 def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +80,13 @@ def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer_path(), end_id=2)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def score_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents."""
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def score_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of all documents."""
+    return quality_classifier.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

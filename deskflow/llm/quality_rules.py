@@ -106,3 +106,9 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
                 aggregate(grams, 0D, (total, g) -> total + _ratios[g]) / size(grams)))[0]"""))
     return (scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD))
             .drop("words", "_ratios"))
+
+
+def drop_poor_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with their own columns only."""
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    return judge_quality(rows, trusted_ids).filter("kept").select("_row.*")
