@@ -16,10 +16,12 @@ from deskflow.llm.words import WORD, words
 
 #: Counters of each multinomial.
 BUCKETS = 65536
+#: Words and word pairs that the trusted counts start with.
+PRIOR_NGRAMS = 4 * BUCKETS
 #: Most trusted documents that are counted, chosen by a hash of their id.
 TRUSTED_LIMIT = 20_000
 #: Mean log ratio below which a document is rejected.
-THRESHOLD = -0.25
+THRESHOLD = -0.2
 #: Documents with fewer words, or a larger share of words in repeated three-word windows, fail outright.
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -76,7 +78,8 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 
     Raw counts cover every document. Trusted counts cover the documents named by at
     most TRUSTED_LIMIT of the doc_ids in ``trusted_ids``, which bounds the broadcast.
-    Both sides start at one per counter, so with no trusted text all ratios are even.
+    Raw counters start at one. Trusted counters start at PRIOR_NGRAMS in total, spread like
+    the raw text, so little trusted text moves the ratios little and none leaves them at 0.
     """
     trusted = (trusted_ids.select("doc_id").filter("doc_id is not null").distinct()
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT)
@@ -89,8 +92,8 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     return (buckets.join(counts, "bucket", "left").na.fill(0)
             .agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "trusted"))).alias("counts"),
                  F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
-            .select(F.expr(f"""transform(counts, c -> ln((c.trusted + 1) / (trusted + {BUCKETS}))
-                                                     - ln((c.raw + 1) / (raw + {BUCKETS})))""").alias("ratios")))
+            .select(F.expr(f"""transform(transform(counts, c -> named_struct('trusted', c.trusted, 'share', (c.raw + 1) / (raw + {BUCKETS}))),
+                c -> ln((c.trusted + {PRIOR_NGRAMS} * c.share) / ((trusted + {PRIOR_NGRAMS}) * c.share)))""").alias("ratios")))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
