@@ -167,7 +167,8 @@ def _sketches(texts: DataFrame, weights) -> DataFrame:
                     ids.append(text_id)
                     bands.append(key.view(np.int64))
                     draws.append((drawn >> np.uint64(56)).astype(np.uint8).tobytes())
-            yield pd.DataFrame({"text_id": ids, "bands": bands, "draws": draws})
+            if ids:
+                yield pd.DataFrame({"text_id": ids, "bands": bands, "draws": draws})
 
     return texts.mapInPandas(sketch, "text_id bigint, bands array<bigint>, draws binary")
 
