@@ -142,8 +142,8 @@ class OffsetDecoder:
 _MADE: dict[tuple[type, str], object] = {}
 
 
-def _once(kind: type, tokenizer_json: str):
-    """One encoder or decoder for each Python worker: building one takes about a second."""
+def once_per_worker(kind: type, tokenizer_json: str):
+    """One encoder for each Python worker, kept from task to task with all that it has cached."""
     if (kind, tokenizer_json) not in _MADE:
         _MADE.clear()
         _MADE[kind, tokenizer_json] = kind(tokenizer_json)
@@ -185,7 +185,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("tokens", pa.binary())])
 
     def encode(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _once(_TextEncoder, content.value)
+        encoder = once_per_worker(_TextEncoder, content.value)
 
         def rows():
             for table in tables:

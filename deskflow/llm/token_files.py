@@ -11,6 +11,7 @@ so a trainer can map the files into memory and find any position.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate, chain
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskflow.llm.bpe import batches, read_tokenizer
+from deskflow.llm.bpe import batches, once_per_worker, read_tokenizer
 from deskflow.llm.text_chunks import IDS, ChunkEncoder, pack
 from deskflow.session import ship_package
 
@@ -42,6 +43,7 @@ class _LibraryEncoder(ChunkEncoder):
     """Encodes with the tokenizers library, each distinct chunk once."""
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -75,7 +77,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             return
         files, path = _open(folder)
         files.create_dir(path, recursive=True)
-        encoder, end = _LibraryEncoder(sent.value), np.array([end_id], width).tobytes()
+        encoder, end = once_per_worker(_LibraryEncoder, sent.value), np.array([end_id], width).tobytes()
         starts, doc_ids, unnamed = [0], [], 0
         with files.open_output_stream(f"{path}/{name}.ids") as out:
             for doc_id, text in chain([first], rows):
