@@ -19,7 +19,7 @@ from deskflow.functions.text import expr, sql_string
 MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN",
                        "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
-_BOOKING_DATE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
+_BOOKING_DATE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})\z"
 
 # ISO-8601 date-time with optional seconds fraction and an optional zone suffix
 # that is dropped without being applied.

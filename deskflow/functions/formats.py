@@ -120,7 +120,7 @@ def format_money(x: str) -> Column:
 def format_percent_sql(x: str, decimals: int = 2) -> str:
     text = (f"CASE WHEN {x} = CAST('Infinity' AS DOUBLE) THEN 'inf' "
             f"WHEN {x} = CAST('-Infinity' AS DOUBLE) THEN '-inf' "
-            f"ELSE {fixed_sql(x, decimals, True)} END")
+            f"ELSE {fixed_sql(x, decimals, False)} END")
     return f"coalesce(concat({text}, '%'), 'N/A')"
 
 

@@ -19,8 +19,8 @@ EDGE_SPACE = r"(?U)^\s+|\s+$"
 # fraction alone) and an optional decimal exponent. ASCII digits only.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# An integer id, optionally written with a point and zeros ("104233.0").
-INTEGER_ID = r"^[0-9]+(\.0+)?$"
+# An integer id, optionally signed or written with a point and zeros ("104233.0").
+INTEGER_ID = r"^[+-]?[0-9]+(\.0+)?$"
 
 
 def sql_string(text: str) -> str:
@@ -124,7 +124,7 @@ def numbers_readable(*cols: str) -> Column:
 def parse_integer_id_sql(c: str) -> str:
     t = trim_space_sql(c)
     return (f"CASE WHEN {t} RLIKE {sql_string(INTEGER_ID)} "
-            f"THEN try_cast(regexp_extract({t}, '^([0-9]+)', 1) AS BIGINT) END")
+            f"THEN try_cast(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS BIGINT) END")
 
 
 def parse_integer_id(c: str) -> Column:

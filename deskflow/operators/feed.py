@@ -9,21 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from deskflow.functions.formats import fixed_sql, format_alert_quantity, format_alert_quantity_sql
 from deskflow.functions.orders import base_asset_sql, fill_pct, status_glyph
 from deskflow.functions.orders import status_glyph_sql
 from deskflow.functions.text import expr, number_or_zero_sql, numbers_readable, sql_string
 
-ORDER_ENTRY_FIELDS = ["OrderID", "Symbol", "Side", "OrdStatus", "OrderQty", "CumQty", "LeavesQty", "AvgPx",
-                      "Comments"]
+# Standard JSON only: no single quotes, no NaN. Each entry of a message is parsed on its
+# own, so an odd one never costs its neighbours. Only the fields the rules read are
+# declared; numbers stay text until cast, and the order id keeps its JSON type.
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+MESSAGE_SCHEMA = "array<struct<type: string, data: array<string>>>"
+ENTRY_SCHEMA = ("struct<OrderID: variant, OrdStatus: string, Symbol: string, OrderQty: string, CumQty: string, "
+                "LeavesQty: string, AvgPx: string, Comments: string>")
 
-# Only the fields the rules read are declared; numbers stay text until cast.
-MESSAGE_SCHEMA = StructType([
-    StructField("type", StringType()),
-    StructField("data", ArrayType(StructType([StructField(f, StringType()) for f in ORDER_ENTRY_FIELDS]))),
-])
+# Updates of one order are compared within ranges of this many messages.
+SEQ_RANGE = 100_000
 
 UPDATE_KEY = ["seq", "pos"]
 NORMALIZED_COLUMNS = ["seq", "pos", "received_at", "order_id", "status", "symbol", "cum_qty", "order_qty",
@@ -33,19 +34,33 @@ STARTED = "🆕 Started real-time monitoring"
 COMPLETED = "🎉 **Order completed (100% filled)**"
 
 
+def order_data(frames: DataFrame) -> DataFrame:
+    """The frames with ``data``: the entries of an 'Order' message as JSON texts, else null.
+
+    The payload is read as the only element of a list, which fails for a cut-off
+    message as well as for text after the closing brace.
+    """
+    parsed = frames.select("*", expr(f"from_json(concat('[', payload, ']'), '{MESSAGE_SCHEMA}', {STRICT_JSON})").alias("_m"))
+    return parsed.select(*frames.columns, expr("CASE WHEN size(_m) = 1 AND _m[0].type = 'Order' THEN _m[0].data END").alias("data"))
+
+
+def order_id_sql(entry: str) -> str:
+    """The order id of a parsed entry if it was written as text, else null."""
+    return f"CASE WHEN schema_of_variant({entry}.OrderID) = 'STRING' THEN try_variant_get({entry}.OrderID, '$', 'string') END"
+
+
 def decode_order_messages(frames: DataFrame) -> DataFrame:
     """One row per order entry of each 'Order' message; other messages give nothing.
 
     Broken JSON, other message types, empty data and entries without an
     order id are dropped. ``pos`` counts from 1 over all entries of a message.
     """
-    parsed = frames.select("seq", "received_at", F.from_json("payload", MESSAGE_SCHEMA).alias("m"))
-    orders = parsed.where((F.col("m.type") == "Order") & F.col("m.data").isNotNull())
-    entries = orders.select("seq", "received_at", F.posexplode("m.data").alias("pos0", "e"))
-    entries = entries.where(F.col("e.OrderID").isNotNull() & (F.col("e.OrderID") != ""))
+    entries = (order_data(frames).select("seq", "received_at", F.posexplode("data").alias("pos0", "entry"))
+               .select("seq", "received_at", "pos0", expr(f"from_json(entry, '{ENTRY_SCHEMA}', {STRICT_JSON})").alias("e"))
+               .select("*", expr(order_id_sql("e")).alias("order_id")).where("order_id <> ''"))
     return entries.select(
         "seq", (F.col("pos0") + 1).cast("int").alias("pos"), "received_at",
-        F.col("e.OrderID").alias("order_id"), F.col("e.OrdStatus").alias("status"),
+        "order_id", F.col("e.OrdStatus").alias("status"),
         F.col("e.Symbol").alias("symbol"), F.col("e.OrderQty").alias("order_qty"),
         F.col("e.CumQty").alias("cum_qty"), F.col("e.LeavesQty").alias("leaves_qty"),
         F.col("e.AvgPx").alias("avg_px"), F.col("e.Comments").alias("comments"),
@@ -79,21 +94,21 @@ def with_previous(updates: DataFrame, cols: list[str], key: str = "order_id") ->
     """Each update with the values of its order's previous update, in (seq, pos) order.
 
     A long-running order can hold a large share of the feed, so the order is
-    not one window partition: updates are bucketed by day of arrival (seq
-    rises with arrival time), ``lag`` runs within (order, day), and the first
-    update of a bucket takes the last update of the order's previous bucket.
+    not one window partition: updates are bucketed by ranges of ``seq``,
+    ``lag`` runs within (order, range), and the first update of a bucket takes
+    the last update of the order's previous bucket. Arrival times play no part.
     Adds ``has_prev`` and ``prev_<col>`` for each column.
     """
-    df = updates.withColumn("_day", F.to_date("received_at"))
-    inner = Window.partitionBy(key, "_day").orderBy(*UPDATE_KEY)
+    df = updates.withColumn("_range", F.floor(F.col("seq") / SEQ_RANGE))
+    inner = Window.partitionBy(key, "_range").orderBy(*UPDATE_KEY)
     with_lag = df.select("*", *[F.lag(c).over(inner).alias(f"_lag_{c}") for c in cols],
-                         (F.row_number().over(inner) == 1).alias("_first_in_day"))
-    last_of_day = (df.groupBy(key, "_day")
+                         (F.row_number().over(inner) == 1).alias("_first_in_range"))
+    last_of_range = (df.groupBy(key, "_range")
                    .agg(F.max_by(F.struct(*cols), F.struct(*UPDATE_KEY)).alias("_last")))
-    days = Window.partitionBy(key).orderBy("_day")
-    carried = last_of_day.select(key, "_day", F.lag("_last").over(days).alias("_carry"))
-    joined = with_lag.join(carried, [key, "_day"])
-    first = F.col("_first_in_day")
+    ranges = Window.partitionBy(key).orderBy("_range")
+    carried = last_of_range.select(key, "_range", F.lag("_last").over(ranges).alias("_carry"))
+    joined = with_lag.join(carried, [key, "_range"])
+    first = F.col("_first_in_range")
     prev = [F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in cols]
     has_prev = (~first | F.col("_carry").isNotNull()).alias("has_prev")
     return joined.select(*updates.columns, has_prev, *prev)
@@ -149,6 +164,13 @@ def order_changes(updates: DataFrame, jump: bool = False, price: bool = False,
     return compared.where(F.size("changes") > 0).select("seq", "pos", "order_id", "changes", *keep)
 
 
+def last_updates(updates: DataFrame) -> DataFrame:
+    """The whole last update of each order."""
+    return (updates.groupBy("order_id")
+            .agg(F.max_by(F.struct(*[c for c in updates.columns if c != "order_id"]), F.struct(*UPDATE_KEY)).alias("u"))
+            .select("order_id", "u.*").select(*updates.columns))
+
+
 def latest_order_state(updates: DataFrame) -> DataFrame:
     """The last update of each order, significant or not."""
     cols = ["seq", "pos", "received_at", "status", "symbol", "cum_qty", "order_qty", "avg_px", "fill_pct"]
@@ -239,14 +261,13 @@ def status_glyphs(updates: DataFrame) -> DataFrame:
     return updates.select("status").distinct().select("status", status_glyph("status").alias("glyph"))
 
 
-def global_positions(updates: DataFrame, bucket: str = "hour") -> DataFrame:
+def global_positions(updates: DataFrame) -> DataFrame:
     """Each update with its dense position (from 1) in the whole feed, in (seq, pos) order.
 
-    Positions are row numbers within each arrival hour plus the count of all
-    earlier hours, so no step sorts the whole feed in one partition (seq rises
-    with arrival time).
+    Positions are row numbers within each range of ``seq`` plus the count of all
+    earlier ranges, so no step sorts the whole feed in one partition.
     """
-    unit = F.date_trunc(bucket, "received_at")
+    unit = F.floor(F.col("seq") / SEQ_RANGE)
     tagged = updates.withColumn("_unit", unit)
     per_unit = tagged.groupBy("_unit").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)

@@ -129,7 +129,7 @@ def sell_pressure_report_job(spark: SparkSession, tables_dir: str, output_dir: s
     stored = (report.join(S.report_key(ids), "request_id", "left")
               .join(truncated, "request_id", "left")
               .select("*", F.coalesce("truncated", F.lit(False)).alias("any_truncated")).drop("truncated"))
-    report_sink(stored, out, ["report_key"])
+    report_sink(stored, out, ["report_key", "request_id"], covered=S.report_key(ids))
     return report
 
 

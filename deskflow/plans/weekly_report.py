@@ -143,7 +143,7 @@ def weekly_pnl_report_job(spark: SparkSession, tables_dir: str, output_dir: str
             summaries = admitted.join(summary_text(scorecards, charts["top_clients_share"], labels),
                                       "cutoff").select("request_id", "cutoff", "text")
             outputs["summaries"] = summaries.join(keyed, "cutoff")
-            run_concurrently([lambda t=table, n=name: report_sink(t, f"{out}/{n}", ["period"])
+            run_concurrently([lambda t=table, n=name: report_sink(t, f"{out}/{n}", ["period"], covered=keyed)
                               for name, table in outputs.items()])
     finally:
         ledger.unpersist()

@@ -53,7 +53,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running deskflow jobs")
         configured = tempfile.mkdtemp(prefix="deskflow-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -52,19 +52,27 @@ def latest_committed(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def latest_per_key(spark: SparkSession, base: str, prefix: str) -> list[str]:
-    """For every ``<prefix><value>`` folder under ``base``, its latest committed attempt."""
-    paths = []
-    for name in subfolders(spark, base, prefix):
-        found = latest_committed(spark, f"{base.rstrip('/')}/{name}")
-        if found:
-            paths.append(found)
-    return paths
+def committed_per_key(spark: SparkSession, base: str, prefix: str) -> dict[str, str]:
+    """The latest committed attempt of every ``<prefix><value>`` folder under ``base``, by value in order.
+
+    One listing finds the commit markers of all attempts.
+    """
+    jvm, _, fs = _fs(spark, base)
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{prefix}*/{ATTEMPT}*/_SUCCESS"))
+    folders = sorted(marker.getPath().getParent().toString() for marker in markers or [])
+    return {folder.split("/")[-2][len(prefix):]: folder for folder in folders}
+
+
+def committed_parts(spark: SparkSession, base: str, part: str) -> list[str]:
+    """Attempt folders under ``base`` whose sub-folder ``part`` is committed, oldest first."""
+    jvm, _, fs = _fs(spark, base)
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{ATTEMPT}*/{part}/_SUCCESS"))
+    return sorted(marker.getPath().getParent().getParent().toString() for marker in markers or [])
 
 
 def read_latest_per_key(spark: SparkSession, base: str, prefix: str) -> DataFrame:
     """The latest committed attempt of every key folder, with the key as a column."""
-    paths = latest_per_key(spark, base, prefix)
+    paths = list(committed_per_key(spark, base, prefix).values())
     if not paths:
         raise FileNotFoundError(f"nothing committed under {base}")
     return spark.read.option("basePath", base).parquet(*paths).drop("attempt")

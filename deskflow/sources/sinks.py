@@ -7,27 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.sources.runs import new_run_id
+from deskflow.sources.runs import ATTEMPT, attempt_path, committed_parts
 
-RUN_COLUMN = "run_id"
 
+def report_sink(report: DataFrame, path: str, keys: Sequence[str], covered: DataFrame | None = None) -> None:
+    """Store a run of a report under ``path``; it takes the place of earlier runs key by key.
 
-def report_sink(report: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> str:
-    """Store a report under its key columns and return the run id of this write.
-
-    Writes only append: each run adds a ``run_id`` folder inside every key it
-    stores, and ``read_reports`` returns the latest run of each key, so
-    storing a key again replaces it for readers while earlier runs stay on disk
-    untouched. Rows are grouped by key first, so each key is written by one task.
+    ``covered`` holds the keys that the run worked out, those without any rows
+    included; by default the keys that the report has. It is written last and
+    commits the run, so a half-written run never counts. Earlier runs stay on disk.
     """
-    run = new_run_id()
-    (report.withColumn(RUN_COLUMN, F.lit(run)).repartition(*keys)
-     .write.mode("append").partitionBy(*keys, RUN_COLUMN).format(fmt).save(path))
-    return run
-
-
-def read_reports(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """The latest stored run of every key."""
-    stored = spark.read.format(fmt).load(path)
-    latest = stored.groupBy(*keys).agg(F.max(RUN_COLUMN).alias(RUN_COLUMN))
-    return stored.join(latest, [*keys, RUN_COLUMN]).drop(RUN_COLUMN)
+    run = attempt_path(path)
+    report.write.mode("errorifexists").parquet(f"{run}/rows")
+    (report if covered is None else covered).select(*keys).distinct().write.mode("errorifexists").parquet(f"{run}/keys")
+
+
+def read_reports(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows that the latest run of every key stored."""
+    run = ATTEMPT.rstrip("=")
+    committed = committed_parts(spark, path, "keys")
+    if not committed:
+        raise FileNotFoundError(f"no report stored under {path}")
+    stored = spark.read.option("basePath", path).option("mergeSchema", True)
+    latest = stored.parquet(*[f"{folder}/keys" for folder in committed]).groupBy(*keys).agg(F.max(run).alias(run))
+    return stored.parquet(*[f"{folder}/rows" for folder in committed]).join(latest, [*keys, run]).drop(run)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.sources.runs import attempt_path, latest_committed, subfolders
+from deskflow.sources.runs import attempt_path, committed_per_key, latest_committed, subfolders
 
 VERSION_PREFIX = "version="
 
@@ -37,8 +37,7 @@ def version_folder(base: str, version: int) -> str:
 
 def list_versions(spark: SparkSession, base: str) -> list[int]:
     """Committed version numbers stored under ``base``, ascending."""
-    return [v for v in _numbers(subfolders(spark, base, VERSION_PREFIX))
-            if latest_committed(spark, version_folder(base, v)) is not None]
+    return [int(v) for v in committed_per_key(spark, base, VERSION_PREFIX)]
 
 
 def write_version_at(table: DataFrame, base: str, version: int) -> DataFrame:
@@ -59,6 +58,12 @@ def write_version(table: DataFrame, base: str) -> DataFrame:
     return write_version_at(table, base, (existing[-1] + 1) if existing else 1)
 
 
+def latest_version(spark: SparkSession, base: str) -> DataFrame | None:
+    """The latest committed version, or None while there is none."""
+    stored = list(committed_per_key(spark, base, VERSION_PREFIX).values())
+    return spark.read.parquet(stored[-1]) if stored else None
+
+
 def read_version(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
     """A stored version (the latest committed one by default)."""
     if version is None:

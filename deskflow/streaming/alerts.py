@@ -1,166 +1,112 @@
 """Always-on alert job over the order feed.
 
-Plan per micro-batch: decode the JSON frames, keep entries of watched orders
-(stream-static semi join), type them, then a stateful step keyed by order id
-attaches each update's previous update (the state holds the last one). The
-change rules themselves are the same Column expressions the batch replay uses,
-so stream and batch agree by construction. Each micro-batch appends its alerts
-to an outbox folder named by batch id and writes the watch table's live state
-as a new version named by the same id: a replayed batch rewrites the same
-folders, so a restart neither loses nor repeats an alert.
+The stream decodes and types the feed; each micro-batch then compares its updates of
+watched orders with the update before, by the same rules as the batch replay. Files can
+land out of order, so a batch may hold updates older than some already compared. The
+alerts of those orders are worked out again from all their landed updates and take the
+place of the earlier ones. However the feed is cut into files and batches, the outbox
+ends up equal to the replay.
+
+Everything is stored per batch id. A batch repeated after a failure writes new attempts
+of the same folders and readers take one committed attempt per batch, so a restart
+neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from deskflow.operators import feed as FD
 from deskflow.operators import watchlist as W
-from deskflow.session import job_dir, read_table, ship_package, table_path, use_utc
+from deskflow.session import job_dir, read_table, table_path, use_utc
 from deskflow.sources.feed import order_stream_scan
-from deskflow.sources.runs import attempt_path, read_latest_per_key
-from deskflow.sources.watchlist import list_versions, read_version, write_version_at
-
-_UPDATE_FIELDS = [
-    StructField("seq", LongType()), StructField("pos", IntegerType()),
-    StructField("received_at", TimestampType()), StructField("order_id", StringType()),
-    StructField("status", StringType()), StructField("symbol", StringType()),
-    StructField("cum_qty", DoubleType()), StructField("order_qty", DoubleType()),
-    StructField("leaves_qty", DoubleType()), StructField("avg_px", DoubleType()),
-    StructField("comments", StringType()), StructField("fill_pct", DoubleType()),
-]
-COMPARED_SCHEMA = StructType(_UPDATE_FIELDS + [
-    StructField("has_prev", BooleanType()), StructField("prev_status", StringType()),
-    StructField("prev_fill_pct", DoubleType()), StructField("prev_avg_px", DoubleType()),
-])
-STATE_SCHEMA = StructType([
-    StructField("seq", LongType()), StructField("pos", IntegerType()),
-    StructField("status", StringType()), StructField("fill_pct", DoubleType()),
-    StructField("avg_px", DoubleType()),
-])
+from deskflow.sources.runs import attempt_path, committed_per_key, read_latest_per_key
+from deskflow.sources.watchlist import latest_version, write_version
+
 ALERT_COLUMNS = ["seq", "pos", "order_id", "channel_id", "changes", "text"]
+BATCH = "batch="
 
 
-def compare_with_previous(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Attach to each update of one order the previous update's status, fill and price.
+def _store(table: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write one batch's part of a stored table and return it read back."""
+    path = attempt_path(f"{folder}/{BATCH}{batch_id:09d}")
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
-    Updates are put in (seq, pos) order first; anything at or before the last
-    update already in the state is a replay and is skipped.
-    """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="mergesort")
-    last = state.get if state.exists else None
-    if last is not None:
-        last_seq, last_pos = last[0], last[1]
-        rows = rows[(rows["seq"] > last_seq) | ((rows["seq"] == last_seq) & (rows["pos"] > last_pos))]
-    if rows.empty:
-        return
-    prev_status = rows["status"].shift(1)
-    prev_fill = rows["fill_pct"].shift(1)
-    prev_px = rows["avg_px"].shift(1)
-    has_prev = pd.Series(True, index=rows.index)
-    first = rows.index[0]
-    if last is None:
-        has_prev.loc[first] = False
-    else:
-        prev_status.loc[first] = last[2]
-        prev_fill.loc[first] = last[3]
-        prev_px.loc[first] = last[4]
-    out = rows.assign(has_prev=has_prev, prev_status=prev_status, prev_fill_pct=prev_fill, prev_avg_px=prev_px)
-    tail = rows.iloc[-1]
-    state.update((int(tail["seq"]), int(tail["pos"]), tail["status"], float(tail["fill_pct"]),
-                  float(tail["avg_px"])))
-    yield out[[f.name for f in COMPARED_SCHEMA.fields]]
-
-
-def alert_stream(frames: DataFrame, watch: DataFrame, jump: bool = False, price: bool = False) -> DataFrame:
-    """Streaming alerts: one row per watched update that brings changes (no channel yet)."""
-    decoded = FD.decode_order_messages(frames)
-    updates = FD.normalize_updates(FD.watched_updates(decoded, W.watched_order_ids(watch)))
-    compared = updates.groupBy("order_id").applyInPandasWithState(
-        compare_with_previous, COMPARED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    changes = compared.select("*", FD.change_columns(jump, price).alias("changes"))
-    return changes.where(F.size("changes") > 0)
-
-
-def routed_alert_messages(alerts: DataFrame, watch: DataFrame) -> DataFrame:
-    """Attach channels and render each alert's message."""
-    routed = FD.route_alerts(alerts, watch)
-    return routed.select(*ALERT_COLUMNS[:-1], FD.alert_text_column().alias("text"),
-                         "received_at", "status", "fill_pct")
+
+def _stored_before(spark: SparkSession, folder: str, batch_id: int) -> list[str]:
+    return [path for key, path in committed_per_key(spark, folder, BATCH).items() if int(key) < batch_id]
 
 
 def run_order_alert_stream(spark: SparkSession, frames_path: str, watch: DataFrame, out_dir: str,
-                           checkpoint: str, max_files_per_trigger: int = 1) -> None:
+                           checkpoint: str, max_files_per_trigger: int = 1, watch_dir: str | None = None) -> None:
     """Run the alert stream over every frame file available now, then stop.
 
-    Alerts land in ``out_dir/outbox/batch=<id>`` and live-state versions in
-    ``out_dir/watch_table/version=<id>``. Running again with the same
+    ``watch_dir`` holds the versions of the watch table that registrations and
+    sweeps share; every batch reads the latest one, so orders registered meanwhile
+    get their alerts, and writes the next with the live state. While it has no
+    version, ``watch`` is the table to start from. Running again with the same
     checkpoint resumes after the last committed batch.
     """
     frames = order_stream_scan(spark, frames_path, max_files_per_trigger)
-    messages = routed_alert_messages(alert_stream(frames, watch), watch)
-    query = (messages.writeStream.foreachBatch(alert_sink(out_dir, watch))
+    updates = FD.normalize_updates(FD.decode_order_messages(frames))
+    query = (updates.writeStream.foreachBatch(alert_sink(out_dir, watch, watch_dir or f"{out_dir}/watch_table"))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def alert_sink(out_dir: str, watch: DataFrame):
+def alert_sink(out_dir: str, start: DataFrame, watch_dir: str):
     """The micro-batch writer of the alert stream.
 
-    Each batch appends its alert messages to the outbox folder ``batch=<id>``
-    and writes the watch table with the batch's live state as version
-    ``<id> + 1``. A batch replayed after a failure writes a new attempt of the
-    same folders; readers take one committed attempt per batch, so delivery
-    downstream is exactly once per batch id and nothing is overwritten.
+    Stored per batch under ``out_dir``: ``updates`` (typed updates of watched orders),
+    ``last`` (the last update of every order so far), ``late`` (orders with updates
+    older than ones compared before, whose alerts are replaced) and ``outbox``.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            outbox = attempt_path(f"{out_dir}/outbox/batch={batch_id:06d}")
-            batch.select(*ALERT_COLUMNS).write.mode("errorifexists").parquet(outbox)
-            versions = f"{out_dir}/watch_table"
-            previous = _latest_watch(spark, versions, watch, batch_id)
-            live = W.record_live_state(previous, batch.select("seq", "pos", "order_id", "received_at", "status",
-                                                               "fill_pct"))
-            write_version_at(live, versions, batch_id + 1)
-        finally:
-            batch.unpersist()
+        watch = latest_version(spark, watch_dir)
+        watch = W.watch_rows(start) if watch is None else watch
+        new = _store(FD.watched_updates(batch, W.watched_order_ids(watch)), f"{out_dir}/updates", batch_id)
+        earlier = _stored_before(spark, f"{out_dir}/last", batch_id)
+        last = spark.read.schema(new.schema).parquet(earlier[-1]) if earlier else new.limit(0)
+        first = new.groupBy("order_id").agg(F.min(F.struct("seq", "pos")).alias("first"))
+        late = _store(last.join(first, "order_id").where("struct(seq, pos) > first").select("order_id"), f"{out_dir}/late", batch_id)
+
+        compared = new.select("*", F.lit(True).alias("emit"))
+        if earlier:
+            context = last.join(first, "order_id", "left_semi").join(late, "order_id", "left_anti")
+            compared = compared.unionByName(context.select("*", F.lit(False).alias("emit")))
+        if not late.isEmpty():
+            landed = spark.read.schema(new.schema).parquet(*_stored_before(spark, f"{out_dir}/updates", batch_id))
+            compared = compared.unionByName(landed.join(late, "order_id", "left_semi").select("*", F.lit(True).alias("emit")))
+        changes = FD.order_changes(compared, keep=("emit", *[c for c in new.columns if c not in ("seq", "pos", "order_id")])).where("emit")
+        routed = FD.route_alerts(changes, watch)
+        _store(routed.select(*ALERT_COLUMNS[:-1], FD.alert_text_column().alias("text"), "received_at"), f"{out_dir}/outbox", batch_id)
+        write_version(W.record_live_state(watch, changes), watch_dir)
+        _store(FD.last_updates(last.unionByName(new)), f"{out_dir}/last", batch_id)
 
     return land
 
 
-def _latest_watch(spark: SparkSession, versions: str, watch: DataFrame, batch_id: int) -> DataFrame:
-    """The watch table as the previous batch left it (the starting table for batch 0)."""
-    earlier = [v for v in list_versions(spark, versions) if v <= batch_id]
-    return read_version(spark, versions, earlier[-1]) if earlier else W.watch_rows(watch)
+def read_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All typed updates of watched orders landed so far."""
+    return read_latest_per_key(spark, f"{out_dir}/updates", BATCH).drop("batch")
 
 
-def read_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All alerts landed so far: the latest committed attempt of every batch."""
-    return read_latest_per_key(spark, f"{out_dir}/outbox", "batch=").select(*ALERT_COLUMNS)
+def read_outbox(spark: SparkSession, out_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All alerts so far: of each order, those since its alerts were last worked out anew."""
+    replaced = (read_latest_per_key(spark, f"{out_dir}/late", BATCH)
+                .groupBy("order_id").agg(F.max("batch").alias("since")))
+    return (read_latest_per_key(spark, f"{out_dir}/outbox", BATCH).join(replaced, "order_id", "left")
+            .where("since IS NULL OR batch >= since").select(*ALERT_COLUMNS, *keep))
 
 
-def order_alert_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_alert_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           watch_dir: str | None = None) -> DataFrame:
     """Run the alert stream over the stored feed and return every routed alert message."""
     use_utc(spark)
-    ship_package(spark)
     out = out_dir or job_dir(spark, "order_alert_stream", fresh=True)
     watch = read_table(spark, tables_dir, "watch_entries")
-    run_order_alert_stream(spark, table_path(tables_dir, "order_frames"), watch, out, f"{out}/checkpoint")
+    run_order_alert_stream(spark, table_path(tables_dir, "order_frames"), watch, out, f"{out}/checkpoint", watch_dir=watch_dir)
     return read_outbox(spark, out)

@@ -16,9 +16,9 @@ from deskflow.operators import watchlist as W
 from deskflow.session import job_dir, read_table, table_path, use_utc
 from deskflow.sources.feed import order_stream_scan
 from deskflow.sources.runs import attempt_path, read_latest_per_key
+from deskflow.streaming.alerts import read_outbox, read_updates, run_order_alert_stream
 
 WINDOW = "5 minutes"
-LATENESS = "1 hour"
 
 
 def _window_start(ts: str) -> F.Column:
@@ -40,59 +40,41 @@ def running_total(per_window: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def window_counts(frames: DataFrame) -> DataFrame:
-    """Messages and decoded order entries per 5-minute window of arrival time.
-
-    Works on a batch or a streaming DataFrame of frames; an entry counts when
-    its message is an 'Order' with a data list and its OrderID is not empty.
-    """
-    parsed = frames.select("received_at", F.from_json("payload", FD.MESSAGE_SCHEMA).alias("m"))
-    entries = F.when((F.col("m.type") == "Order") & F.col("m.data").isNotNull(),
-                     F.size(F.filter("m.data", lambda e: e["OrderID"].isNotNull() & (e["OrderID"] != ""))))
-    return (parsed.withWatermark("received_at", LATENESS)
-            .groupBy(F.window("received_at", WINDOW).alias("w"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum(entries), F.lit(0)).alias("updates"))
-            .select(F.col("w.start").alias("window_start"), "messages", F.col("updates").cast("bigint")))
+    """Messages and decoded order entries per 5-minute window of arrival time."""
+    valid = FD.order_id_sql(f"from_json(entry, 'struct<OrderID: variant>', {FD.STRICT_JSON})")
+    entries = F.expr(f"coalesce(size(filter(data, entry -> {valid} <> '')), 0)")
+    return (FD.order_data(frames).groupBy(_window_start("received_at").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.greatest(entries, F.lit(0))).cast("bigint").alias("updates")))
 
 
 def run_window_counts(spark: SparkSession, frames_path: str, out_dir: str, checkpoint: str,
                       max_files_per_trigger: int = 1) -> None:
     """Stream the feed's window counts into ``out_dir``, one folder per micro-batch.
 
-    Update mode emits a window again whenever a batch changes it; the state
-    of a window is dropped once the watermark passes it. A replayed batch
-    writes a new attempt of its folder; readers keep the latest committed
-    attempt of each batch and the latest batch of each window.
+    Each batch lands the counts of its own messages and readers add them up, so a
+    message counts however late it lands and no window is held in memory.
     """
-    counts = window_counts(order_stream_scan(spark, frames_path, max_files_per_trigger))
-
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.select("*", F.lit(batch_id).cast("bigint").alias("batch_id")) \
-            .write.mode("errorifexists").parquet(attempt_path(f"{out_dir}/batch={batch_id:06d}"))
+        window_counts(batch).write.mode("errorifexists").parquet(attempt_path(f"{out_dir}/batch={batch_id:09d}"))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(land)
+    query = (order_stream_scan(spark, frames_path, max_files_per_trigger).writeStream.foreachBatch(land)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The landed window counts, the latest version of each window."""
-    landed = read_latest_per_key(spark, out_dir, "batch=").drop("batch")
-    return (landed.groupBy("window_start")
-            .agg(F.max_by(F.struct("messages", "updates"), F.col("batch_id")).alias("c"))
-            .select("window_start", "c.messages", "c.updates"))
+    """The landed counts of every window, added up over all batches."""
+    return (read_latest_per_key(spark, out_dir, "batch=").groupBy("window_start")
+            .agg(F.sum("messages").alias("messages"), F.sum("updates").alias("updates")))
 
 
-def feed_metrics(frames: DataFrame, updates: DataFrame, alerts: DataFrame, watch: DataFrame,
-                 counts: DataFrame | None = None) -> DataFrame:
+def feed_metrics(updates: DataFrame, alerts: DataFrame, watch: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per 5-minute window that holds at least one message.
 
     ``updates`` are the typed updates of watched orders and ``alerts`` the
     alerting updates (with ``received_at``).
-    ``counts`` (window_start, messages, updates) may come from the streaming
-    window counts; otherwise they are computed here from the frames.
+    ``counts`` (window_start, messages, updates) are the counts of every window.
     """
-    if counts is None:
-        counts = window_counts(frames)
     windows = counts.select("window_start", "updates")
     alr = alerts.groupBy(_window_start("received_at").alias("window_start")).agg(F.count(F.lit(1)).alias("alerts"))
     first_seen = (updates.groupBy("order_id").agg(F.min("received_at").alias("first"))
@@ -120,17 +102,15 @@ def feed_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = FD.normalize_updates(FD.watched_updates(decoded, W.watched_order_ids(watch)))
     changes = FD.order_changes(updates, keep=("received_at",))
     alerts = FD.route_alerts(changes, watch)
-    return feed_metrics(frames, updates, alerts, watch)
+    return feed_metrics(updates, alerts, watch, window_counts(frames))
 
 
 def feed_metrics_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Feed health with the per-window counts computed by a streaming query over the feed."""
+    """Feed health from two streams over the feed: window counts, and the alert stream's outbox."""
     use_utc(spark)
     out = out_dir or job_dir(spark, "feed_metrics_stream", fresh=True)
-    run_window_counts(spark, table_path(tables_dir, "order_frames"), f"{out}/windows", f"{out}/checkpoint")
-    frames = read_table(spark, tables_dir, "order_frames")
-    watch = read_table(spark, tables_dir, "watch_entries")
-    decoded = FD.decode_order_messages(frames)
-    updates = FD.normalize_updates(FD.watched_updates(decoded, W.watched_order_ids(watch)))
-    alerts = FD.route_alerts(FD.order_changes(updates, keep=("received_at",)), watch)
-    return feed_metrics(frames, updates, alerts, watch, read_window_counts(spark, f"{out}/windows"))
+    feed, watch = table_path(tables_dir, "order_frames"), read_table(spark, tables_dir, "watch_entries")
+    run_window_counts(spark, feed, f"{out}/windows", f"{out}/checkpoint")
+    run_order_alert_stream(spark, feed, watch, f"{out}/alerts", f"{out}/alerts/checkpoint")
+    return feed_metrics(read_updates(spark, f"{out}/alerts"), read_outbox(spark, f"{out}/alerts", keep=("received_at",)),
+                        watch, read_window_counts(spark, f"{out}/windows"))

@@ -10,6 +10,7 @@ import pytest
 
 from deskflow.operators import feed as FD
 from deskflow.operators import watchlist as W
+from deskflow.sources.watchlist import latest_version, write_version
 from deskflow.streaming import alerts as A
 
 UTC = dt.timezone.utc
@@ -118,6 +119,86 @@ def test_day_buckets_do_not_change_previous_update(updates):
     assert a == b
 
 
+def test_clock_stepping_back_over_midnight_changes_nothing(updates):
+    # Arrival times run backwards by a day per message; seq alone gives the order.
+    back = updates.selectExpr("seq", "pos", "received_at - make_dt_interval(seq, 0, 0, 0) AS received_at",
+                              *[c for c in updates.columns if c not in ("seq", "pos", "received_at")])
+    for rule in (FD.order_changes, FD.status_change_alerts, FD.completion_alerts, FD.fill_jump_alerts, FD.price_move_alerts):
+        assert sorted(map(str, rule(back).collect())) == sorted(map(str, rule(updates).collect()))
+
+
+def test_previous_update_is_found_across_ranges(updates, monkeypatch):
+    expected = sorted(map(str, FD.order_changes(updates).collect()))
+    monkeypatch.setattr(FD, "SEQ_RANGE", 2)
+    assert sorted(map(str, FD.order_changes(updates).collect())) == expected
+
+
+@pytest.mark.parametrize("payload, expected", [
+    ('{"type":"Order","data":["x",{"OrderID":"c","AvgPx":"1.50"},null,[1]]}', [(2, "c")]),
+    ('{"type":"Order","data":[{"OrderID":5},{"OrderID":""},{"OrderID":null},{"OrderID":"é"}]}', [(4, "é")]),
+    ("{'type':'Order','data':[{'OrderID':'q'}]}", []),
+    ('{"type":"Order","data":[{"OrderID":"n","CumQty":NaN}]}', []),
+    ('{"type":"Order","data":[{"OrderID":"t"}]} tail', []),
+    ('{"type":"Order","data":[{"OrderID":"t"}]},{"type":"hello"}', []),
+    (' {"type":"Order","data":[{"OrderID":"t"}]} ', [(1, "t")]),
+    ('{"type":"order","data":[{"OrderID":"t"}]}', []),
+    ('{"type":"Order","data":{"OrderID":"t"}}', []),
+    ("", []),
+])
+def test_entries_are_decoded_one_by_one(spark, payload, expected):
+    from deskflow.streaming.metrics import window_counts
+    frames = spark.createDataFrame([(1, dt.datetime(2025, 1, 1, tzinfo=UTC), payload)], "seq bigint, received_at timestamp, payload string")
+    assert [(r.pos, r.order_id) for r in FD.decode_order_messages(frames).collect()] == expected
+    counted = window_counts(frames).first()
+    assert (counted.messages, counted.updates) == (1, len(expected))
+
+
+def land(spark, folder, tmp_path, parts, age):
+    """Write each part as one frame file; ``age`` gives the files' modification times."""
+    os.makedirs(folder, exist_ok=True)
+    for name, part in parts.items():
+        spark.createDataFrame(part, "seq bigint, received_at timestamp, payload string").coalesce(1).write.parquet(str(tmp_path / name))
+        (file,) = (tmp_path / name).glob("*.parquet")
+        os.link(file, folder / f"{name}.parquet")
+        os.utime(folder / f"{name}.parquet", (age[name], age[name]))
+
+
+def test_files_in_any_order_and_a_stop_halfway_give_the_replay(spark, tmp_path, watch, updates):
+    from deskflow.streaming import metrics
+    rows, flat, out = frames_rows(), tmp_path / "flat", str(tmp_path / "out")
+    run = lambda: A.run_order_alert_stream(spark, str(flat), watch, out, f"{out}/checkpoint")
+    count = lambda: metrics.run_window_counts(spark, str(flat), f"{out}/windows", f"{out}/windows-checkpoint")
+    land(spark, flat, tmp_path, {"d": rows[6:], "b": rows[2:4]}, {"d": 1000, "b": 2000})
+    run()
+    count()
+    land(spark, flat, tmp_path, {"a": rows[:2], "c": rows[4:6]}, {"a": 4000, "c": 3000})
+    run()
+    count()
+    replay = FD.order_changes(updates, keep=("received_at", "status", "fill_pct"))
+    expected = sorted((r.seq, r.channel_id, tuple(r.changes)) for r in FD.route_alerts(replay, watch).collect())
+    assert sorted((r.seq, r.channel_id, tuple(r.changes)) for r in A.read_outbox(spark, out).collect()) == expected
+    live = W.record_live_state(watch, replay)
+    assert sorted(map(str, latest_version(spark, f"{out}/watch_table").collect())) == sorted(map(str, live.collect()))
+    assert {r.order_id: r.last_status for r in live.collect()} == {"a": "Filled", "b": "Filled"}
+    frames = spark.createDataFrame(rows, "seq bigint, received_at timestamp, payload string")
+    assert sorted(map(tuple, metrics.read_window_counts(spark, f"{out}/windows").collect())) == sorted(map(tuple, metrics.window_counts(frames).collect()))
+
+
+def test_orders_registered_while_the_stream_runs_get_alerts(spark, tmp_path, watch):
+    # Order c is registered on the shared table between two runs; its next update raises the alert.
+    rows, flat, out, shared = frames_rows(), tmp_path / "flat", str(tmp_path / "out"), str(tmp_path / "shared")
+    run = lambda: A.run_order_alert_stream(spark, str(flat), watch, out, f"{out}/checkpoint", watch_dir=shared)
+    land(spark, flat, tmp_path, {"a": rows[:5]}, {"a": 1000})
+    run()
+    now = latest_version(spark, shared)
+    write_version(now.union(now.limit(1).selectExpr("'c'", "'C9'", *now.columns[2:])), shared)
+    land(spark, flat, tmp_path, {"b": rows[5:]}, {"b": 2000})
+    run()
+    assert [(r.seq, r.channel_id) for r in A.read_outbox(spark, out).where("order_id = 'c'").collect()] == [(7, "C9")]
+    final = {r.order_id: r.last_status for r in latest_version(spark, shared).collect()}
+    assert final == {"a": "Filled", "b": "Filled", "c": "New"}
+
+
 def test_stream_equals_batch_and_survives_restart(spark, tmp_path, frames, watch, updates):
     landing = tmp_path / "frames"
     os.makedirs(landing)

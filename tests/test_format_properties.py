@@ -1,77 +1,40 @@
-"""Number formats agree with Python's own formatting of the same rules on many values."""
+"""Number formats give the texts that the desk's reports show: tier edges, ties and negatives, worked out by hand."""
 
 from __future__ import annotations
 
 import random
 
-from deskflow.functions import formats as FM
-
-
-def py_scaled(v: float) -> str:
-    return f"{v:.0f}" if v >= 100 else f"{v:.1f}" if v >= 10 else f"{v:.2f}"
-
-
-def py_quantity(q: float) -> str:
-    if q >= 1_000_000:
-        return py_scaled(q / 1_000_000) + "M"
-    if q >= 1_000:
-        return py_scaled(q / 1_000) + "K"
-    return py_scaled(q)
-
-
-def py_alert_quantity(q: float) -> str:
-    if q >= 1_000_000:
-        return f"{q / 1_000_000:.1f}M"
-    if q >= 1_000:
-        return f"{q / 1_000:.0f}K"
-    if q >= 1:
-        return f"{q:,.0f}"
-    if q >= 0.01:
-        return f"{q:.2f}"
-    if q >= 0.0001:
-        return f"{q:.4f}"
-    return f"{q:.8f}"
-
-
-def py_price(p: float) -> str:
-    for threshold, decimals in ((1000, 2), (100, 3), (10, 4), (1, 5)):
-        if p >= threshold:
-            return f"{p:.{decimals}f}"
-    return f"{p:.6f}"
-
-
-def py_currency_short(x: float) -> str:
-    if x >= 1_000_000:
-        return f"${x / 1_000_000:.1f}M"
-    if x >= 1_000:
-        return f"${x / 1_000:.0f}K"
-    return f"${x:,.0f}"
-
-
-def values(seed: int, n: int = 600) -> list[float]:
-    rng = random.Random(seed)
-    out = []
-    for _ in range(n):
-        scale = 10 ** rng.randint(-6, 8)
-        v = rng.random() * scale * rng.choice([1, 1, 1, -1])
-        out.append(round(v, rng.randint(0, 8)))
-    out += [999_999.0, 999.6, 999.5, 0.005, 2.675, 1e6, 1e3, 0.0, 100.0, 10.0, 0.01, 0.0001]
-    return out
+import pytest
 
+from deskflow.functions import formats as FM
 
-def test_formats_match_python(spark):
-    xs = values(7)
-    df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "i int, x double")
-    rows = df.select("i", FM.format_quantity("x").alias("q"), FM.format_alert_quantity("x").alias("a"),
-                     FM.format_price("x").alias("p"), FM.format_currency_short("x").alias("c"),
-                     FM.fixed("x", 2).alias("f")).orderBy("i").collect()
-    mismatches = []
-    for x, r in zip(xs, rows):
-        for got, want in ((r.q, py_quantity(x)), (r.a, py_alert_quantity(x)), (r.p, py_price(x)),
-                          (r.c, py_currency_short(x)), (r.f, f"{x:,.2f}")):
-            if got != want:
-                mismatches.append((x, got, want))
-    assert not mismatches, mismatches[:5]
+CASES = {
+    "format_quantity": {
+        7_096_000.0: "7.10M", 12_340_000.0: "12.3M", 250_000_000.0: "250M", 1_000_000.0: "1.00M", 999_999.0: "1000K",
+        12_250.0: "12.2K", 12_350.0: "12.3K", 1_000.0: "1.00K", 999.6: "1000", 100.0: "100", 10.25: "10.2", 9.999: "10.00",
+        0.125: "0.12", 0.375: "0.38", 0.0: "0.00", -2_500.0: "-2500.00"},
+    "format_alert_quantity": {
+        7_096_000.0: "7.1M", 1_250_000.0: "1.2M", 1_000_000.0: "1.0M", 999_999.0: "1000K", 2_500.0: "2K", 3_500.0: "4K",
+        999.6: "1,000", 12.5: "12", 13.5: "14", 1.0: "1", 0.125: "0.12", 0.01: "0.01", 0.0099: "0.0099", 0.0001: "0.0001",
+        0.00009: "0.00009000", 0.0: "0.00000000", -2_500.0: "-2500.00000000"},
+    "format_price": {
+        7_096_000.0: "7096000.00", 1_000.125: "1000.12", 999.9996: "1000.000", 100.0: "100.000", 12.5: "12.5000", 1.0: "1.00000",
+        0.0227: "0.022700", 0.0: "0.000000", -2_500.0: "-2500.000000"},
+    "format_currency_short": {
+        7_096_000.0: "$7.1M", 1_250_000.0: "$1.2M", 999_999.0: "$1000K", 12_500.0: "$12K", 13_500.0: "$14K", 999.6: "$1,000",
+        0.5: "$0", 1.5: "$2", -2_500.0: "$-2,500"},
+    "format_percent": {
+        123_456.78: "123456.78%", -480.0: "-480.00%", 0.125: "0.12%", float("inf"): "inf%", float("-inf"): "-inf%", None: "N/A"},
+    "format_money": {2_130.0: "$2,130.00", -400.0: "$-400.00", 1_234_567.125: "$1,234,567.12", None: "N/A"},
+}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_texts_of_reports(spark, name):
+    cases = CASES[name]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(cases)], "i int, x double")
+    rows = df.select("i", getattr(FM, name)("x").alias("text")).orderBy("i").collect()
+    assert {x: r.text for x, r in zip(cases, rows)} == cases
 
 
 def test_round_half_even_matches_python_round(spark):

@@ -14,6 +14,13 @@ def test_rerun_replaces_only_its_key(spark, tmp_path):
     report_sink(spark.createDataFrame([("a", 10)], "key string, v int"), path, ["key"])
     rows = sorted((r.key, r.v) for r in read_reports(spark, path, ["key"]).collect())
     assert rows == [("a", 10), ("b", 2)]
+    # A run that finds nothing for a key clears it for readers.
+    nothing = spark.createDataFrame([], "key string, v int")
+    report_sink(nothing, path, ["key"], covered=spark.createDataFrame([("b",)], "key string"))
+    assert [(r.key, r.v) for r in read_reports(spark, path, ["key"]).collect()] == [("a", 10)]
+    # A run that stopped before its keys were written does not count.
+    spark.createDataFrame([("a", 99)], "key string, v int").write.parquet(f"{path}/attempt=99999999999999999999-x/rows")
+    assert [(r.key, r.v) for r in read_reports(spark, path, ["key"]).collect()] == [("a", 10)]
     # Storing again never removes what an earlier run wrote.
     assert files_before <= {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs}
 
