@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.dates import parse_iso_datetime, trading_date
+from deskflow.functions.formats import fixed
 from deskflow.functions.text import has_text, number_or_zero, trim_space
 
 PAIR = ["request_id", "order_id"]
@@ -201,6 +202,18 @@ def venue_fill_breakdown(executions: DataFrame, cutoff_hour: int = 24) -> DataFr
                             .alias("share_pct"))
 
 
+def format_metric(report: DataFrame) -> DataFrame:
+    """The rows of the sell-pressure report as it prints them."""
+    return report.select(
+        "request_id", "trading_date",
+        F.date_format("trading_date", "dd/MM/yyyy").alias("date_text"),
+        fixed("quantity", 2).alias("quantity_text"),
+        fixed("volume_30d", 2).alias("volume_30d_text"),
+        fixed("avg_daily_sell", 2).alias("avg_daily_sell_text"),
+        F.concat(fixed("sell_pressure * 100", 3, False), F.lit("%")).alias("pressure_text"),
+    )
+
+
 def report_key(ids: DataFrame, n: int = 3) -> DataFrame:
     """Storage key of each request's report: its first n non-empty order ids, joined by '_'."""
     named = ids.where(F.col("order_id") != "")

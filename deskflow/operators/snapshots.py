@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.formats import format_price_sql, format_quantity_sql, round_half_even_sql, short_decimal_sql
 from deskflow.functions.orders import base_asset_sql, fill_pct_sql, filled_market_count, is_complete_status
-from deskflow.functions.text import expr, number_or_zero_sql, numbers_readable, parse_number_sql
+from deskflow.functions.text import expr, number_or_zero_sql, numbers_readable, numbers_readable_sql, parse_number_sql
 
 SCAN_COLUMNS = ["snapshot_id", "order_id", "request_id", "polled_at", "symbol", "ord_status", "cum_qty",
                 "order_qty", "leaves_qty", "avg_px", "avg_px_all_in", "markets"]
@@ -37,10 +37,11 @@ def fill_pct_raw(cum_qty: str = "cum_qty", order_qty: str = "order_qty") -> Colu
 def order_status(scan: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed status of each polled order, with defaults, net price and completeness.
 
-    Missing numbers are 0; a number that is present but unreadable drops the
-    row, which then counts as unfetchable.
+    Missing numbers are 0; a number that is present but unreadable, also in the
+    market list, drops the row, which then counts as unfetchable.
     """
-    readable = scan.where(numbers_readable("cum_qty", "order_qty", "leaves_qty", "avg_px", "avg_px_all_in"))
+    readable = scan.where(numbers_readable("cum_qty", "order_qty", "leaves_qty", "avg_px", "avg_px_all_in")
+                          & expr(f"coalesce(forall(markets, m -> {numbers_readable_sql('m.CumQty')}), true)"))
     typed = readable.select(
         *keep, "snapshot_id", "order_id",
         expr("coalesce(symbol, 'UNKNOWN')").alias("symbol"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.functions.dates import trading_date
-from deskflow.functions.formats import fixed
 from deskflow.operators import pressure as S
 from deskflow.session import job_dir, read_table, shared_dir, use_utc
 from deskflow.sources.sinks import report_sink
@@ -148,15 +147,7 @@ def format_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = S.daily_executed_quantity(executions)
     market = S.market_daily_volume(S.market_points(charts))
     recent = S.recent_trading_days(S.sell_pressure(days, S.trailing_market_volume(days, market)))
-    report = recent.join(S.total_executed_quantity(requests, executions), "request_id")
-    return report.select(
-        "request_id", "trading_date",
-        F.date_format("trading_date", "dd/MM/yyyy").alias("date_text"),
-        fixed("quantity", 2).alias("quantity_text"),
-        fixed("volume_30d", 2).alias("volume_30d_text"),
-        fixed("avg_daily_sell", 2).alias("avg_daily_sell_text"),
-        F.concat(fixed("sell_pressure * 100", 3, False), F.lit("%")).alias("pressure_text"),
-    )
+    return S.format_metric(recent)
 
 
 # --------------------------------------------------------------- reference SQL

@@ -37,19 +37,19 @@ def scheduled_digest_counts(updates: DataFrame, watch: DataFrame, frames: DataFr
               .agg(F.max_by("status", F.struct("seq", "pos")).alias("status")))
     nxt = F.lead("a").over(Window.partitionBy("order_id").orderBy("a"))
     groups = groups.select("*", F.coalesce(nxt, F.lit(_NEVER)).alias("a_next"))
-    first_complete = F.greatest(F.col("a"), k_lo)
-    per_order = (groups.groupBy("order_id")
+    watched = (watch.where((F.col("status") == W.ACTIVE) & F.col("channel_id").isNotNull()
+                           & (F.col("channel_id") != ""))
+               .select("order_id", "channel_id", F.greatest(tick_index_after("start_time"), k_lo).alias("k_start")))
+    # Ticks before the watch began say nothing about completion.
+    first_complete = F.greatest("a", "k_start")
+    per_order = (groups.join(watched.select("order_id", "k_start"), "order_id").groupBy("order_id")
                  .agg(F.min("a").alias("a_first"),
                       F.min(F.when(is_complete_status("status") & (first_complete < F.col("a_next")),
                                    first_complete)).alias("k_c")))
-    watched = (watch.where((F.col("status") == W.ACTIVE) & F.col("channel_id").isNotNull()
-                           & (F.col("channel_id") != ""))
-               .select("order_id", "channel_id", tick_index_after("start_time").alias("k_after_start")))
-    orders = watched.join(per_order, "order_id", "left").select("*", k_lo.alias("k_lo"), k_hi.alias("k_hi"))
-    k_start = F.greatest("k_after_start", "k_lo")
+    orders = watched.join(per_order, "order_id", "left").select("*", k_hi.alias("k_hi"))
     k_end = F.least(F.coalesce("k_c", F.lit(_NEVER)), F.col("k_hi"))
     u_end = F.least(F.coalesce(F.col("a_first") - 1, F.lit(_NEVER)), k_end)
-    spans = orders.select("order_id", "channel_id", "k_lo", "k_hi", k_start.alias("k_start"),
+    spans = orders.select("order_id", "channel_id", "k_hi", "k_start",
                           k_end.alias("k_end"), u_end.alias("u_end"), "k_c").where(F.col("k_start") <= F.col("k_end"))
     started = F.col("u_end") >= F.col("k_start")
     completes = F.col("k_c").between(F.col("k_start"), F.col("k_hi"))

@@ -113,7 +113,7 @@ def test_scheduled_digest_matches_tick_by_tick_count(spark, sf001, tables, updat
                 c[0] += 1
                 c[1] += int(complete)
                 c[2] += int(not state)
-            if complete:
+            if complete and _naive(w.start_time) < tick:
                 completed_now.add(w.order_id)
         done_before |= completed_now
         for channel, (orders, completed, unfetchable) in counts.items():
