@@ -171,6 +171,21 @@ def last_updates(updates: DataFrame) -> DataFrame:
             .select("order_id", "u.*").select(*updates.columns))
 
 
+def order_timeline(decoded: DataFrame) -> DataFrame:
+    """When each order was first seen, began to fill, was full and closed, over all readable entries."""
+    readable = decoded.where(numbers_readable("cum_qty", "order_qty", "avg_px", "leaves_qty"))
+    typed = (readable.withColumns({c: expr(number_or_zero_sql(c)) for c in ("cum_qty", "order_qty")})
+             .withColumn("fill_pct", fill_pct("cum_qty", "order_qty")))
+    closed = "status IN ('Filled', 'DoneForDay', 'Canceled', 'Rejected')"
+    first = lambda column, condition: expr(f"min_by({column}, struct(seq, pos)) FILTER (WHERE {condition})")
+    return (typed.groupBy("order_id")
+            .agg(first("symbol", "symbol IS NOT NULL").alias("symbol"), F.count("*").alias("updates"),
+                 F.max("fill_pct").alias("max_fill_pct"), first("received_at", "true").alias("first_seen"),
+                 first("received_at", "cum_qty > 0").alias("first_fill"), first("received_at", "fill_pct >= 100").alias("filled_at"),
+                 first("received_at", closed).alias("closed_at"), first("status", closed).alias("closing_status"))
+            .select("*", expr("(unix_micros(closed_at) - unix_micros(first_seen)) / 60000000D").alias("minutes_to_close")))
+
+
 def latest_order_state(updates: DataFrame) -> DataFrame:
     """The last update of each order, significant or not."""
     cols = ["seq", "pos", "received_at", "status", "symbol", "cum_qty", "order_qty", "avg_px", "fill_pct"]

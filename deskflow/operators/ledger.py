@@ -35,13 +35,15 @@ def drop_blank_rows(raw: DataFrame) -> DataFrame:
     return raw.where(has_text("order_id") & has_text("total_pnl_usd") & has_text("revenue_usd"))
 
 
-def select_ledger_columns(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def select_ledger_columns(raw: DataFrame, extra: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """The six ledger columns, typed: id, trimmed name and token, date and amounts.
 
     A bad id or date becomes null here; a bad amount becomes null and stays.
-    ``extra`` names further sheet columns to carry along, trimmed (blank is null).
+    ``extra`` names further sheet columns to carry along, trimmed (blank is null);
+    ``keep`` names columns to carry as they are.
     """
     return raw.select(
+        *keep,
         *[blank_to_null(c).alias(c) for c in extra],
         parse_integer_id("order_id").alias("order_id"),
         blank_to_null("client_name").alias("client_name"),
@@ -57,13 +59,14 @@ def as_of(ledger: DataFrame, cutoff: str | dt.date) -> DataFrame:
     return ledger.where(expr(f"booking_date <= {date_sql(cutoff)}"))
 
 
-def clean_ledger(raw: DataFrame, cutoff: str | dt.date | None = None, extra: Sequence[str] = ()) -> DataFrame:
+def clean_ledger(raw: DataFrame, cutoff: str | dt.date | None = None, extra: Sequence[str] = (),
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Typed trades from raw sheet rows, as of an optional cutoff date.
 
     Blank rows and rows with an unreadable id or date are dropped; repeated rows
-    and repeated order ids are all kept. ``extra`` sheet columns ride along.
+    and repeated order ids are all kept. ``extra`` and ``keep`` columns ride along.
     """
-    ledger = (select_ledger_columns(drop_blank_rows(raw), extra)
+    ledger = (select_ledger_columns(drop_blank_rows(raw), extra, keep)
               .where(F.col("order_id").isNotNull() & F.col("booking_date").isNotNull()))
     return ledger if cutoff is None else as_of(ledger, cutoff)
 
@@ -166,3 +169,38 @@ def distinct_amount_texts(raw: DataFrame, columns=("total_pnl_usd", "revenue_usd
         texts = part if texts is None else texts.unionByName(part)
     texts = texts.where(F.col("raw").isNotNull()).distinct()
     return texts.select("raw", parse_amount("raw").alias("amount"))
+
+
+def ledger_quarantine(raw: DataFrame) -> DataFrame:
+    """Sheet rows with faults, each with its ``problems`` and whether the clean ledger drops it.
+
+    Rows that are blank in every column are spacers, not faults. An amount that is
+    present but unreadable is a fault that keeps its row.
+    """
+    problems = F.array_compact(F.array(
+        F.when(parse_integer_id("order_id").isNull(), "order_id"),
+        F.when(parse_booking_date("booking_date").isNull(), "booking_date"),
+        F.when(parse_amount("total_pnl_usd").isNull(), "pnl"),
+        F.when(parse_amount("revenue_usd").isNull(), "volume")))
+    blank_amount = ~has_text("total_pnl_usd") | ~has_text("revenue_usd")
+    dropped = F.array_contains("problems", "order_id") | F.array_contains("problems", "booking_date") | blank_amount
+    filled = F.exists(F.array(*[has_text(c) for c in raw.columns]), lambda has: has)
+    return (raw.where(filled).withColumn("problems", problems).where(F.size("problems") > 0)
+            .select("order_id", "client_name", "booking_date", "total_pnl_usd", "revenue_usd", "problems", dropped.alias("dropped")))
+
+
+def repeated_bookings(raw: DataFrame) -> DataFrame:
+    """Orders with more than one usable sheet row, and what rows that only repeat another add.
+
+    Equal rows are counted first, so an order copied many times reaches its group as one row per task.
+    """
+    cells = [F.col(c).alias(f"cell_{i}") for i, c in enumerate(raw.columns)]
+    usable = clean_ledger(raw.select("*", F.struct(*cells).alias("landed")), keep=("landed",))
+    amounts = ("pnl_usd", "volume_usd")
+    distinct = usable.groupBy("landed", "order_id").agg(
+        F.count("*").alias("n"), *[F.sum(a).alias(a) for a in amounts], *[F.first(a).alias(f"one_{a}") for a in amounts])
+    total = lambda sql: expr(f"cast(coalesce(sum({sql}), 0) as decimal(38,8))")
+    return (distinct.groupBy("order_id")
+            .agg(F.sum("n").alias("bookings"), F.sum(F.col("n") - 1).alias("copies"), *[total(a).alias(a) for a in amounts],
+                 *[total(f"{a} - one_{a}").alias(f"copied_{a}") for a in amounts])
+            .where("bookings > 1"))

@@ -241,6 +241,24 @@ def scorecard_history(ledger: DataFrame,
     return scorecards_at(ledger, cutoffs, excluded)
 
 
+def pnl_change_drivers(ledger: DataFrame) -> DataFrame:
+    """Each client's P&L of the week and of the week before, at every Friday the ledger covers.
+
+    Trades are summed per client and week once; each sum then serves the Friday that
+    ends its week and the Friday after.
+    """
+    friday = expr("date_add(booking_date, (13 - dayofweek(booking_date)) % 7)")
+    last_day = ledger.agg(F.max("booking_date")).scalar()
+    weekly = (exclude_orders(ledger).groupBy(friday.alias("friday"), F.coalesce("client_name", F.lit("(unknown)")).alias("client_name"))
+              .agg(F.sum("pnl_usd").alias("pnl")))
+    uses = weekly.select("client_name", "pnl", F.explode(F.array(F.lit(0), F.lit(7))).alias("later"), "friday")
+    total = lambda later: expr(f"cast(coalesce(sum(pnl) FILTER (WHERE later = {later}), 0) as decimal(38,8))")
+    return (uses.groupBy(expr("date_add(friday, later)").alias("cutoff"), "client_name")
+            .agg(total(0).alias("week_pnl"), total(7).alias("previous_pnl"))
+            .where(F.col("cutoff") <= last_day)
+            .select("*", expr("cast(week_pnl - previous_pnl as decimal(38,8))").alias("change")))
+
+
 # ------------------------------------------------------------- chart data
 
 def week_rows(ledger: DataFrame, cutoff: Cutoff) -> DataFrame:

@@ -23,6 +23,7 @@ from deskflow.operators import ledger as L
 from deskflow.operators import pnl as P
 from deskflow.session import job_dir, read_table, use_utc
 from deskflow.sources.ledger import ledger_export
+from deskflow.sources.runs import attempt_path
 
 REPORT_CUTOFF = dt.date(2025, 8, 1)
 YEAR_END = dt.date(2025, 12, 31)
@@ -100,6 +101,23 @@ def scorecard_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.scorecard_history(clean_ledger_job(spark, tables_dir, OPEN_END))
 
 
+def pnl_change_drivers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly P&L change of every client, at every Friday the ledger covers."""
+    return P.pnl_change_drivers(clean_ledger_job(spark, tables_dir, OPEN_END))
+
+
+def repeated_bookings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders booked more than once, with what copied rows add."""
+    return L.repeated_bookings(raw_ledger(spark, tables_dir))
+
+
+def ledger_quarantine_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Faulty sheet rows, stored as the quarantine table and read back."""
+    folder = attempt_path(output_dir or job_dir(spark, "ledger_quarantine"))
+    L.ledger_quarantine(raw_ledger(spark, tables_dir)).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def volume_pnl_ratio_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = YEAR_END) -> DataFrame:
     """Volume over P&L per clean trade."""
     return L.volume_pnl_ratio(clean_ledger_job(spark, tables_dir, cutoff))

@@ -19,7 +19,7 @@ from deskflow.operators import feed as FD
 from deskflow.operators import snapshots as SN
 from deskflow.operators import watchlist as W
 from deskflow.session import job_dir, read_table, table_path, use_utc
-from deskflow.sources.watchlist import watchlist_scan, write_version
+from deskflow.sources.watchlist import latest_version, watchlist_scan, write_version
 
 SWEEP_TICK = dt.datetime(2025, 3, 14, 10, 30, tzinfo=dt.timezone.utc)
 
@@ -114,35 +114,43 @@ def watchlist_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both
 
 
-def register_watches_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def _watch_table(spark: SparkSession, tables_dir: str, watch_dir: str | None) -> DataFrame:
+    """The latest version under ``watch_dir``; the landed table without a folder or a version."""
+    (landed,) = _tables(spark, tables_dir, "watch_entries")
+    shared = latest_version(spark, watch_dir) if watch_dir else None
+    return landed if shared is None else shared
+
+
+def register_watches_job(spark: SparkSession, tables_dir: str, watch_dir: str | None = None) -> DataFrame:
     """New watch-table version after registering all admitted watch requests as one batch."""
-    watch, snapshots = _tables(spark, tables_dir, "watch_entries", "order_snapshots")
-    table = W.register_watches(watch, admit_requests_job(spark, tables_dir), W.request_statuses(snapshots))
-    return write_version(table, output_dir or job_dir(spark, "watch_table", fresh=True))
+    (snapshots,) = _tables(spark, tables_dir, "order_snapshots")
+    table = W.register_watches(_watch_table(spark, tables_dir, watch_dir), admit_requests_job(spark, tables_dir),
+                               W.request_statuses(snapshots))
+    return write_version(table, watch_dir or job_dir(spark, "watch_table", fresh=True))
 
 
-def watch_registration_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def watch_registration_job(spark: SparkSession, tables_dir: str, watch_dir: str | None = None) -> DataFrame:
     """Outcome of each admitted watch request; the new watch table is stored as a version."""
-    watch, snapshots = _tables(spark, tables_dir, "watch_entries", "order_snapshots")
-    report, table = W.watch_registration(watch, admit_requests_job(spark, tables_dir),
+    (snapshots,) = _tables(spark, tables_dir, "order_snapshots")
+    report, table = W.watch_registration(_watch_table(spark, tables_dir, watch_dir), admit_requests_job(spark, tables_dir),
                                          W.request_statuses(snapshots))
-    write_version(table, output_dir or job_dir(spark, "watch_table", fresh=True))
+    write_version(table, watch_dir or job_dir(spark, "watch_table", fresh=True))
     return report
 
 
-def poll_watchlist_job(spark: SparkSession, tables_dir: str, tick: dt.datetime = SWEEP_TICK) -> DataFrame:
+def poll_watchlist_job(spark: SparkSession, tables_dir: str, tick: dt.datetime = SWEEP_TICK,
+                       watch_dir: str | None = None) -> DataFrame:
     """Every active watched order with its status polled at the tick."""
-    watch, snapshots = _tables(spark, tables_dir, "watch_entries", "order_snapshots")
-    return W.poll_watchlist(watch, W.scheduled_statuses(snapshots, _tick(tick)))
+    (snapshots,) = _tables(spark, tables_dir, "order_snapshots")
+    return W.poll_watchlist(_watch_table(spark, tables_dir, watch_dir), W.scheduled_statuses(snapshots, _tick(tick)))
 
 
 def sweep_watchlist_job(spark: SparkSession, tables_dir: str, tick: dt.datetime = SWEEP_TICK,
-                        output_dir: str | None = None) -> DataFrame:
+                        watch_dir: str | None = None) -> DataFrame:
     """New watch-table version after the scheduled check at the tick."""
-    (watch,) = _tables(spark, tables_dir, "watch_entries")
-    poll = poll_watchlist_job(spark, tables_dir, tick)
-    table = W.sweep_watchlist(watch, poll, _tick(tick))
-    return write_version(table, output_dir or job_dir(spark, "watch_table", fresh=True))
+    poll = poll_watchlist_job(spark, tables_dir, tick, watch_dir)
+    table = W.sweep_watchlist(_watch_table(spark, tables_dir, watch_dir), poll, _tick(tick))
+    return write_version(table, watch_dir or job_dir(spark, "watch_table", fresh=True))
 
 
 def channel_digest_job(spark: SparkSession, tables_dir: str, tick: dt.datetime = SWEEP_TICK) -> DataFrame:
@@ -151,12 +159,11 @@ def channel_digest_job(spark: SparkSession, tables_dir: str, tick: dt.datetime =
 
 
 def watch_sweep_job(spark: SparkSession, tables_dir: str, tick: dt.datetime = SWEEP_TICK,
-                    output_dir: str | None = None) -> DataFrame:
+                    watch_dir: str | None = None) -> DataFrame:
     """Scheduled check: digest message per channel; the swept table is stored as a version."""
-    (watch,) = _tables(spark, tables_dir, "watch_entries")
-    poll = poll_watchlist_job(spark, tables_dir, tick)
-    write_version(W.sweep_watchlist(watch, poll, _tick(tick)),
-                  output_dir or job_dir(spark, "watch_table", fresh=True))
+    watch = _watch_table(spark, tables_dir, watch_dir)
+    poll = poll_watchlist_job(spark, tables_dir, tick, watch_dir)
+    write_version(W.sweep_watchlist(watch, poll, _tick(tick)), watch_dir or job_dir(spark, "watch_table", fresh=True))
     return W.digest_message(W.channel_digest(poll, _tick(tick)))
 
 
@@ -175,6 +182,11 @@ def decode_order_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return FD.decode_order_messages(frames)
 
 
+def order_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each order of the feed took to start filling, fill up and close."""
+    return FD.order_timeline(decode_order_messages_job(spark, tables_dir))
+
+
 def watched_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed entries of watched orders."""
     (watch,) = _tables(spark, tables_dir, "watch_entries")
