@@ -293,11 +293,11 @@ def token_totals(ledger: DataFrame, cutoff: Cutoff, by: Sequence[str] = ()) -> D
 def attach_totals(groups: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join each group to its total: one total per ``by`` key, or a single grand total.
 
-    The totals side holds one row per report key, so it is broadcast; a grand
+    The totals side holds one row per report key; a grand
     total is a scalar subquery, computed once and attached to every row.
     """
     if by:
-        return groups.join(F.broadcast(totals), list(by))
+        return groups.join(totals, list(by))
     return groups.select("*", totals.select("total").scalar().alias("total"))
 
 
@@ -393,7 +393,7 @@ def share_breakdown(ledger: DataFrame, cutoff: Cutoff, min_pct: float = 4.0,
     groups = long.groupBy(*keys, "label").agg(F.sum("value").cast(DEC).alias("value"))
     totals = groups.groupBy(*keys).agg(F.sum("value").alias("total")).where(F.col("total") != 0)
     # At most four totals per report week: a bounded broadcast.
-    shared = groups.join(F.broadcast(totals), keys).select(
+    shared = groups.join(totals, keys).select(
         *keys, "label", "value", "total",
         (_double("value") / _double("total") * 100).alias("share_pct"))
     own = shared.where(F.col("share_pct") >= min_pct).select(

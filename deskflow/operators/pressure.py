@@ -150,29 +150,29 @@ def market_daily_volume(points: DataFrame) -> DataFrame:
     return last.select("request_id", "market_date", units.alias("volume_units"))
 
 
-def trailing_market_volume(days: DataFrame, market: DataFrame, window_days: int = TRAILING_DAYS) -> DataFrame:
+def trailing_market_volume(days: DataFrame, market: DataFrame, window_days: int = TRAILING_DAYS,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Market volume summed over each trading date and the days before it.
 
     Each (request, trading date) expands into the ``window_days`` market dates
     it covers, which turns the range condition into an equi-join on
-    (request_id, market_date); missing market dates simply add nothing.
+    (request_id, market_date); missing market dates simply add nothing. Columns of a
+    date named in ``keep`` go along, which saves joining the days again.
     """
-    wanted = days.select("request_id", "trading_date").distinct()
-    covered = wanted.select("request_id", "trading_date", F.explode(
+    day = ["request_id", "trading_date", *keep]
+    covered = days.select(*day).distinct().select(*day, F.explode(
         F.sequence(F.date_sub("trading_date", window_days - 1), F.col("trading_date"))).alias("market_date"))
-    sums = (covered.join(market, ["request_id", "market_date"])
-            .groupBy("request_id", "trading_date").agg(F.sum("volume_units").alias("volume_30d")))
-    return (wanted.join(sums, ["request_id", "trading_date"], "left")
-            .select("request_id", "trading_date", F.coalesce("volume_30d", F.lit(0.0)).alias("volume_30d")))
+    return (covered.join(market, ["request_id", "market_date"], "left")
+            .groupBy(*day).agg(F.coalesce(F.sum("volume_units"), F.lit(0.0)).alias("volume_30d")))
 
 
-def sell_pressure(days: DataFrame, trailing: DataFrame, window_days: int = TRAILING_DAYS) -> DataFrame:
+def sell_pressure(days: DataFrame, market: DataFrame, window_days: int = TRAILING_DAYS) -> DataFrame:
     """Per request and trading date: quantity against average daily market volume."""
-    joined = days.join(trailing, ["request_id", "trading_date"], "left")
-    volume = F.coalesce("volume_30d", F.lit(0.0))
+    joined = trailing_market_volume(days, market, window_days, keep=("quantity",))
+    volume = F.col("volume_30d")
     avg = F.when(volume != 0, volume / window_days).otherwise(F.lit(0.0))
     return joined.select(
-        "request_id", "trading_date", "quantity", volume.alias("volume_30d"), avg.alias("avg_daily_sell"),
+        "request_id", "trading_date", "quantity", "volume_30d", avg.alias("avg_daily_sell"),
         F.when(avg != 0, F.col("quantity") / avg).otherwise(F.lit(0.0)).alias("sell_pressure"))
 
 

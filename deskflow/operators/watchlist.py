@@ -59,7 +59,7 @@ def admit_requests(requests: DataFrame, channels: DataFrame) -> DataFrame:
     n_allowed = allowed.agg(F.count(F.lit(1))).scalar()
     monitor = requests.where(F.col("command") == WATCH_COMMAND).select(
         "request_id", "requested_at", trim_space("text").alias("order_id"), "user_id", "channel_id")
-    flagged = monitor.join(F.broadcast(allowed.select("channel_id", F.lit(True).alias("listed"))),
+    flagged = monitor.join(allowed.select("channel_id", F.lit(True).alias("listed")),
                            "channel_id", "left")
     admitted = flagged.where((F.col("order_id") != "")
                              & ((n_allowed == 0) | F.coalesce("listed", F.lit(False))))

@@ -91,7 +91,7 @@ def sell_pressure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Executed quantity against average daily market volume per trading date."""
     days = daily_executed_quantity_job(spark, tables_dir)
     market = market_daily_volume_job(spark, tables_dir)
-    return S.sell_pressure(days, S.trailing_market_volume(days, market))
+    return S.sell_pressure(days, market)
 
 
 def recent_trading_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def sell_pressure_report_job(spark: SparkSession, tables_dir: str, output_dir: s
     try:
         days = S.daily_executed_quantity(executions)
         market = S.market_daily_volume(S.market_points(charts))
-        recent = S.recent_trading_days(S.sell_pressure(days, S.trailing_market_volume(days, market)))
+        recent = S.recent_trading_days(S.sell_pressure(days, market))
         totals = S.total_executed_quantity(requests, executions)
         report = recent.join(totals, "request_id").select(
             "request_id", "trading_date", "quantity", "volume_30d", "avg_daily_sell", "sell_pressure",
@@ -146,7 +146,7 @@ def format_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     executions = S.executions_for_orders(S.normalize_executions(S.union_executions(pages)), ids)
     days = S.daily_executed_quantity(executions)
     market = S.market_daily_volume(S.market_points(charts))
-    recent = S.recent_trading_days(S.sell_pressure(days, S.trailing_market_volume(days, market)))
+    recent = S.recent_trading_days(S.sell_pressure(days, market))
     return S.format_metric(recent)
 
 

@@ -46,7 +46,7 @@ def admitted_pnl_requests(requests: DataFrame, channels: DataFrame) -> DataFrame
     """
     allowed = channels.where(F.col("pnl_allowed")).select("channel_id").distinct()
     return (pnl_report_requests(requests).where(F.col("text") == PNL_ARGUMENT)
-            .join(F.broadcast(allowed), "channel_id", "left_semi")
+            .join(allowed, "channel_id", "left_semi")
             .select("request_id", "requested_at", "cutoff"))
 
 

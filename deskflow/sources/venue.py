@@ -42,21 +42,6 @@ MARKET_CHARTS_SCHEMA = StructType([
     StructField("total_volumes", ArrayType(ArrayType(DoubleType()))),
 ])
 
-SNAPSHOT_ORDER_SCHEMA = StructType(
-    [StructField(f, StringType()) for f in
-     ("OrderID", "Symbol", "OrdStatus", "CumQty", "OrderQty", "LeavesQty", "AvgPx", "AvgPxAllIn")]
-    + [StructField("Markets", ArrayType(StructType([StructField("Market", StringType()),
-                                                    StructField("CumQty", StringType())])))])
-
-ORDER_SNAPSHOTS_SCHEMA = StructType([
-    StructField("snapshot_id", LongType()),
-    StructField("order_id", StringType()),
-    StructField("request_id", LongType()),
-    StructField("polled_at", TimestampType()),
-    StructField("http_status", IntegerType()),
-    StructField("data", ArrayType(SNAPSHOT_ORDER_SCHEMA)),
-])
-
 
 def _scan(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
     if fmt == "json":
@@ -73,8 +58,3 @@ def execution_pages_scan(spark: SparkSession, path: str, fmt: str = "parquet") -
 def market_chart_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed market charts: daily USD prices and volumes, one fetch per request."""
     return _scan(spark, path, MARKET_CHARTS_SCHEMA, fmt)
-
-
-def order_snapshots_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Landed order status responses, one per poll."""
-    return _scan(spark, path, ORDER_SNAPSHOTS_SCHEMA, fmt)

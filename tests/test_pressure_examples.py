@@ -62,7 +62,7 @@ def test_sell_pressure_rows(inputs):
     fills = S.executions_for_orders(S.normalize_executions(S.union_executions(pages)), ids)
     days = S.daily_executed_quantity(fills)
     market = S.market_daily_volume(S.market_points(charts))
-    rows = S.sell_pressure(days, S.trailing_market_volume(days, market)).orderBy("trading_date").collect()
+    rows = S.sell_pressure(days, market).orderBy("trading_date").collect()
     got = [(r.trading_date.strftime("%m-%d"), r.quantity, r.volume_30d, round(r.avg_daily_sell, 4),
             round(r.sell_pressure, 4)) for r in rows]
     assert got == [("07-31", 40.0, 4000.0, 133.3333, 0.3), ("08-01", 25.0, 3000.0, 100.0, 0.25),
