@@ -27,6 +27,8 @@ from deskflow.llm.bpe import batches, once_per_worker, read_tokenizer
 from deskflow.llm.text_chunks import IDS, ChunkEncoder, pack
 from deskflow.session import ship_package
 
+#: Text chunks that a Python worker holds while writing, up to about 200 MB.
+CACHED = 1_000_000
 #: Documents that one reading task takes from a part.
 READ_DOCUMENTS = 20_000
 
@@ -47,7 +49,8 @@ class _LibraryEncoder(ChunkEncoder):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        super().__init__(lambda chunks: (pack(e.ids) for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)))
+        super().__init__(lambda chunks: (pack(e.ids) for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)),
+                         cached=CACHED)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
