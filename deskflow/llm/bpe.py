@@ -26,8 +26,8 @@ from deskflow.session import ship_package
 #: Stands for the end-of-word suffix; byte-level text never holds a line break.
 END = "\n"
 #: Answers on token pairs, and encoded words, that a Python worker keeps before it starts afresh.
-PAIRS = 500_000
-WORDS = 500_000
+PAIRS = 200_000
+WORDS = 200_000
 #: Bytes of text or tokens in one batch between Python and Spark.
 BATCH_BYTES = 16 << 20
 

@@ -35,13 +35,13 @@ COMMON_SHARE, LEAST_WEIGHT = 0.1, 0.5
 ASSUMED_DOCUMENTS = 1000
 #: Rows of the tables of random numbers, and shingles whose draws are compared at once.
 TABLE_ROWS, CHUNK = 4096, 1024
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _WordHashes(dict):
-    """A 64-bit hash of every word asked for."""
+    """A 64-bit hash of every word asked for; tasks leave it empty, as their Python worker may live on."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > CACHED_WORDS:
@@ -86,6 +86,7 @@ def document_counts(texts: DataFrame) -> np.ndarray:
         for table in tables:
             for text in table.iloc[:, 0]:
                 total[np.unique(_counter(shingles(text)[0]))] += 1
+        _HASHES.clear()
         yield pd.DataFrame({"slice": range(slices), "counts": [part.tobytes() for part in np.split(total, slices)]})
 
     def add(key: tuple[int], parts: pd.DataFrame) -> pd.DataFrame:
@@ -169,6 +170,7 @@ def _sketches(texts: DataFrame, weights) -> DataFrame:
                     draws.append((drawn >> np.uint64(56)).astype(np.uint8).tobytes())
             if ids:
                 yield pd.DataFrame({"text_id": ids, "bands": bands, "draws": draws})
+        _HASHES.clear()
 
     return texts.mapInPandas(sketch, "text_id bigint, bands array<bigint>, draws binary")
 
