@@ -1,10 +1,13 @@
 """Near-duplicate detection by consistent weighted sampling.
 
-A document is a set of five-word shingles, each weighted by its count and by how few
-documents share it. Improved consistent weighted sampling draws shingles so that two
-documents draw the same one with a probability equal to their weighted Jaccard
-similarity. Draws are banded to find candidate pairs, the weighted Jaccard similarity
-of every candidate pair is computed from the texts, and similar texts form groups.
+A document is a set of five-word shingles, each weighted by its count. A second weight
+also falls with the share of documents that hold the shingle, so that texts are alike
+if they differ only in common passages. Two texts are similar if their weighted Jaccard
+similarity is high enough by either weight: copies of one text are found however many
+there are. Improved consistent weighted sampling draws shingles so that two documents
+draw the same one with a probability equal to that similarity. Draws are banded to find
+candidate pairs, the similarity of every candidate pair is computed from the texts, and
+similar texts form groups.
 """
 
 from __future__ import annotations
@@ -138,9 +141,11 @@ class WeightedSampler:
         return drawn
 
 
-def _weighted(text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _weighted(text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of a text, their counts, and their counts times the weights of their counters."""
     found, times = shingles(text)
-    return found, weights[_counter(found)] * times.astype(np.float32)
+    times = times.astype(np.float32)
+    return found, times, weights[_counter(found)] * times
 
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -151,23 +156,42 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return shared / total if total else 0.0
 
 
+def text_similarity(a: str | None, b: str | None, weights: np.ndarray) -> float:
+    """The larger weighted Jaccard similarity of two texts: by counts alone, or also by the weights of common shingles."""
+    (a_found, *of_a), (b_found, *of_b) = _weighted(a, weights), _weighted(b, weights)
+    return max(weighted_jaccard((a_found, x), (b_found, y)) for x, y in zip(of_a, of_b))
+
+
+def _band_keys(drawn: np.ndarray) -> np.ndarray:
+    key = np.arange(BANDS, dtype=np.uint64)
+    for column in drawn.reshape(BANDS, BAND_DRAWS).T:
+        key = (key ^ column) * _MIX
+        key ^= key >> np.uint64(31)
+    return key.view(np.int64)
+
+
+def _agreement(a: bytes, b: bytes) -> float:
+    """Share of equal draws of two texts, by the weight for which it is larger."""
+    x, y = (np.resize(np.frombuffer(draws, np.uint8), (2, DRAWS)) for draws in (a, b))
+    return float((x == y).mean(axis=1).max())
+
+
 def _sketches(texts: DataFrame, weights) -> DataFrame:
-    """(text_id, bands, draws): band keys for the search, one byte of each draw for the estimate."""
+    """(text_id, bands, draws): band keys for the search, one byte of each draw for the estimate.
+
+    Texts with common shingles are drawn from by both weights; for others the two are the same.
+    """
     def sketch(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = WeightedSampler()
         for table in tables:
             ids, bands, draws = [], [], []
             for text_id, text in zip(table["text_id"], table["text"]):
-                found, weight = _weighted(text, weights.value)
+                found, times, weight = _weighted(text, weights.value)
                 if len(found):
-                    drawn = sampler.draw(found, weight)
-                    key = np.arange(BANDS, dtype=np.uint64)
-                    for column in drawn.reshape(BANDS, BAND_DRAWS).T:
-                        key = (key ^ column) * _MIX
-                        key ^= key >> np.uint64(31)
+                    drawn = [sampler.draw(found, w) for w in ([times] if np.array_equal(times, weight) else [times, weight])]
                     ids.append(text_id)
-                    bands.append(key.view(np.int64))
-                    draws.append((drawn >> np.uint64(56)).astype(np.uint8).tobytes())
+                    bands.append(np.concatenate([_band_keys(d) for d in drawn]))
+                    draws.append((np.concatenate(drawn) >> np.uint64(56)).astype(np.uint8).tobytes())
             if ids:
                 yield pd.DataFrame({"text_id": ids, "bands": bands, "draws": draws})
         _HASHES.clear()
@@ -183,9 +207,9 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     original has. Narrow buckets of two neighbouring bands add a nearby centre each.
     That gives at most two pairs per text and band, however large a bucket is.
     """
-    wide = sketches.select("text_id", F.explode("bands").alias("bucket"))
-    narrow = sketches.select("text_id", F.explode(F.expr(
-        f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(bands[i], bands[(i + 1) % {BANDS}]))")).alias("bucket"))
+    wide = sketches.select("text_id", F.explode(F.array_distinct("bands")).alias("bucket"))
+    narrow = sketches.select("text_id", F.explode(F.array_distinct(F.expr(
+        f"transform(bands, (band, i) -> xxhash64(band, bands[if(i % {BANDS} = {BANDS - 1}, i - {BANDS - 1}, i + 1)]))"))).alias("bucket"))
     sizes = wide.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     company = wide.join(sizes, "bucket").groupBy("text_id").agg(F.sum("n").alias("company")).checkpoint()
     buckets = wide.union(narrow).join(company, "text_id")
@@ -208,10 +232,10 @@ def similar_pairs(texts: DataFrame, leaders: DataFrame) -> DataFrame:
     draws = sketches.select("text_id", "draws")
 
     def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([float(np.mean(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8))) for x, y in zip(a, b)], dtype=float)
+        return pd.Series([_agreement(x, y) for x, y in zip(a, b)], dtype=float)
 
     def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([weighted_jaccard(_weighted(x, weights.value), _weighted(y, weights.value)) for x, y in zip(a, b)], dtype=float)
+        return pd.Series([text_similarity(x, y, weights.value) for x, y in zip(a, b)], dtype=float)
 
     def with_both(pairs: DataFrame, side: DataFrame, value: str) -> DataFrame:
         return (pairs.join(side.select(F.col("text_id").alias("a"), F.col(value).alias("of_a")), "a")

@@ -65,6 +65,25 @@ def test_planted_copies_are_grouped_and_others_left_alone(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, r in rows.items() if r.kept}
 
 
+def test_copies_that_fill_half_a_large_table_are_grouped(spark):
+    original = prose(0, 150)
+    crowd = [edited(original, 0.03, i) for i in range(1500)]
+    docs = documents(spark, crowd + [prose(i, 20) for i in range(1, 1501)])
+    rows = {r.doc_id: r for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert {rows[i].group_id for i in range(1500)} == {1499}
+    assert all(rows[i].kept for i in range(1500, 3000))
+
+
+def test_common_text_counts_less_but_never_parts_copies():
+    weights = np.full(near_dedup.COUNTERS, 0.5, np.float32)
+    a, b = "a b c d e " + prose(1, 100), prose(1, 100) + " v w x y z"
+    for text in (a, b):
+        weights[near_dedup._counter(np.setdiff1d(near_dedup.shingles(text)[0], near_dedup.shingles(prose(1, 100))[0]))] = 1
+    plain = near_dedup.text_similarity(a, b, np.ones_like(weights))
+    assert 0.8 <= plain < 0.95 and near_dedup.text_similarity(a, b, weights) == plain
+    assert near_dedup.text_similarity(a, b, 1.5 - weights) > plain
+
+
 def test_near_groups_of_rows_without_ids_and_of_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e f", "en", "s", 1), (3, None, None, None, None), (3, None, None, None, None)], SCHEMA)
     rows = near_dedup.near_duplicate_groups(docs).collect()
