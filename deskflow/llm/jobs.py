@@ -33,10 +33,10 @@ def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id")
 
 
-def encoded_digests(decoded: DataFrame) -> DataFrame:
-    """Token counts, and SHA-256 digests of the ids and of the decoded text."""
+def encoded_digests(decoded: DataFrame, *others: str) -> DataFrame:
+    """Token counts, SHA-256 digests of the ids and of the decoded text, and the columns named in ``others``."""
     return decoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+                          F.sha2("text", 256).alias("decoded_sha256"), *others)
 
 
 def shard_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

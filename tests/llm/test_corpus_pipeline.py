@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import hashlib
+
 import corpus_pipeline
 from corpus import ODD_TEXTS, documents, prose
 
@@ -18,4 +20,7 @@ def test_stages_follow_on_from_each_other(spark, tmp_path):
     assert counts[:3] == [110, 90, 80]
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.count() == counts[3]
-    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "tokens"]
+    for row in result.collect():
+        assert len(row.tokens) == 4 * row.n_tokens > 0
+        assert hashlib.sha256(row.tokens).hexdigest() == row.ids_sha256
