@@ -39,6 +39,8 @@ ASSUMED_DOCUMENTS = 1000
 #: Rows of the tables of random numbers, and shingles whose draws are compared at once.
 TABLE_ROWS, CHUNK = 4096, 1024
 CACHED_WORDS = 250_000
+#: Texts on each side of a block in which all are compared with all, and shingles taken into account at once.
+BLOCK, BLOCK_SHINGLES = 256, 8192
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -199,30 +201,122 @@ def _sketches(texts: DataFrame, weights) -> DataFrame:
     return texts.mapInPandas(sketch, "text_id bigint, bands array<bigint>, draws binary")
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts to compare: every text with the centre of each bucket it is in.
+def _buckets(sketches: DataFrame) -> DataFrame:
+    """(bucket, wide, text_id, centre) for every bucket of at least two texts.
 
     Copies of one original can differ from each other more than from the original. So
     the centre of a bucket is its text with the most company over all bands, which an
-    original has. Narrow buckets of two neighbouring bands add a nearby centre each.
-    That gives at most two pairs per text and band, however large a bucket is.
+    original has. Wide buckets hold the texts that share a band. Narrow ones, of two
+    neighbouring bands, add a nearby centre each.
     """
-    wide = sketches.select("text_id", F.explode(F.array_distinct("bands")).alias("bucket"))
+    wide = sketches.select("text_id", F.explode(F.array_distinct("bands")).alias("bucket"), F.lit(True).alias("wide"))
     narrow = sketches.select("text_id", F.explode(F.array_distinct(F.expr(
-        f"transform(bands, (band, i) -> xxhash64(band, bands[if(i % {BANDS} = {BANDS - 1}, i - {BANDS - 1}, i + 1)]))"))).alias("bucket"))
+        f"transform(bands, (band, i) -> xxhash64(band, bands[if(i % {BANDS} = {BANDS - 1}, i - {BANDS - 1}, i + 1)]))"))).alias("bucket"),
+        F.lit(False).alias("wide"))
     sizes = wide.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     company = wide.join(sizes, "bucket").groupBy("text_id").agg(F.sum("n").alias("company")).checkpoint()
     buckets = wide.union(narrow).join(company, "text_id")
-    centres = (buckets.groupBy("bucket").agg(F.max(F.struct("company", "text_id")).alias("centre"), F.count("*").alias("n"))
-               .filter("n > 1").select("bucket", F.col("centre.text_id").alias("b")))
-    return (buckets.join(centres, "bucket").filter("text_id <> b")
-            .select(F.least("text_id", "b").alias("a"), F.greatest("text_id", "b").alias("b")).distinct())
+    centres = (buckets.groupBy("bucket", "wide").agg(F.max(F.struct("company", "text_id")).alias("centre"), F.count("*").alias("n"))
+               .filter("n > 1").select("bucket", "wide", F.col("centre.text_id").alias("centre")))
+    return buckets.join(centres, ["bucket", "wide"]).select("bucket", "wide", "text_id", "centre")
+
+
+def _open_blocks(buckets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(bucket, i, j, part, text_id, component): the texts that a comparison with centres leaves open, in blocks.
+
+    Texts that a chain of similar ``pairs`` joins are settled among themselves. In each
+    wide bucket the others are still to be compared with each other and with the group
+    of the centre. Both are dealt into parts of about BLOCK texts, and block (i, j) holds
+    parts i and j, so every open pair of a bucket meets in one block of bounded size.
+    """
+    components = connected_components(pairs.select("a", "b")).withColumnRenamed("node", "text_id")
+    placed = (buckets.filter("wide").join(components, "text_id", "left")
+              .join(components.select(F.col("text_id").alias("centre"), F.col("component").alias("home")), "centre", "left")
+              .select("bucket", "text_id", F.coalesce("component", "text_id").alias("component"),
+                      (F.coalesce("component", "text_id") == F.coalesce("home", "centre")).alias("at_home")))
+    away = F.when(~F.col("at_home"), F.col("component"))
+    parts = (placed.groupBy("bucket").agg(F.count(away).alias("n_away"), F.count("*").alias("n"), F.min(away).alias("first"), F.max(away).alias("last"))
+             .filter("n_away > 0 and (n - n_away > 1 or first <> last)")
+             .selectExpr("bucket", f"cast(ceil(n_away / {BLOCK}) as int) as p", f"cast(ceil((n - n_away) / {BLOCK}) as int) as q"))
+    return (placed.join(parts, "bucket")
+            .withColumn("part", F.expr("cast(if(at_home, p + pmod(xxhash64(text_id), q), pmod(xxhash64(text_id), p)) as int)"))
+            .withColumn("other", F.explode(F.expr("sequence(0, if(at_home, p, p + q) - 1)")))
+            .select("bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "text_id", "component"))
+
+
+def _sides(key: tuple, block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of both parts of a block, and which pairs between them are open."""
+    part, component = block["part"].to_numpy(), block["component"].to_numpy()
+    left, right = np.flatnonzero(part == key[1]), np.flatnonzero(part == key[2])
+    return left, right, component[left][:, None] != component[right]
+
+
+def block_similarities(texts: list[str], left: np.ndarray, right: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``text_similarity`` of every text numbered in ``left`` with every other text numbered in ``right``."""
+    found, rows = [], []
+    for row, text in enumerate(texts):
+        shingle, times = shingles(text)
+        again = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        found.append(np.rec.fromarrays([np.repeat(shingle, times), again.astype(np.uint64)]))
+        rows.append(np.full(len(again), row))
+    found, rows = np.concatenate(found), np.concatenate(rows)
+    order = np.lexsort((found["f1"], found["f0"]))
+    found, rows = found[order], rows[order]
+    column = np.cumsum(np.concatenate([[0], (found[1:] != found[:-1]).astype(np.int64)])) if len(found) else rows
+    weight = weights[_counter(found["f0"])]
+    best = np.zeros((len(left), len(right)))
+    for of_each in ([np.ones_like(weight)] if (weight == 1).all() else [np.ones_like(weight), weight]):
+        total = np.bincount(rows, of_each, len(texts))
+        shared = np.zeros_like(best)
+        common = np.bincount(column)[column] > 1
+        at, row, value = np.unique(column[common], return_inverse=True)[1], rows[common], np.sqrt(of_each[common])
+        n = int(at.max(initial=-1)) + 1
+        for start in range(0, n, BLOCK_SHINGLES):
+            some = slice(*np.searchsorted(at, [start, start + BLOCK_SHINGLES]))
+            table = np.zeros((len(texts), min(n - start, BLOCK_SHINGLES)), np.float32)
+            table[row[some], at[some] - start] = value[some]
+            shared += table[left] @ table[right].T
+        every = total[left][:, None] + total[right] - shared
+        best = np.maximum(best, np.divide(shared, every, out=np.zeros_like(best), where=every > 0))
+    return best
+
+
+def _pairs_in_blocks(blocks: DataFrame, draws: DataFrame, texts: DataFrame, weights) -> DataFrame:
+    """(a, b, similarity) of the open pairs in blocks that reach SIMILARITY.
+
+    Draws are compared first, and only texts with a likely partner are read.
+    """
+    def likely(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        left, right, unsettled = _sides(key, block)
+        drawn = np.stack([np.resize(np.frombuffer(d, np.uint8), (2, DRAWS)) for d in block["draws"]])
+        hit = np.zeros(len(block), bool)
+        for i, row in enumerate(left):
+            near = unsettled[i] & ((drawn[right] == drawn[row]).mean(axis=2).max(axis=1) >= LEAST_AGREEMENT)
+            hit[right[near]] = True
+            hit[row] |= near.any()
+        return block.loc[hit, ["bucket", "i", "j", "part", "text_id", "component"]]
+
+    def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        left, right, unsettled = _sides(key, block)
+        found = block_similarities(list(block["text"]), left, right, weights.value)
+        _HASHES.clear()
+        i, j = np.nonzero(unsettled & (found >= SIMILARITY))
+        a, b = block["text_id"].to_numpy()[left[i]], block["text_id"].to_numpy()[right[j]]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "similarity": found[i, j]})
+
+    key = ["bucket", "i", "j"]
+    close = blocks.join(draws, "text_id").groupBy(*key).applyInPandas(likely, blocks.schema)
+    return (close.join(texts, "text_id").groupBy(*key).applyInPandas(compare, "a bigint, b bigint, similarity double")
+            .dropDuplicates(["a", "b"]))
 
 
 def similar_pairs(texts: DataFrame, leaders: DataFrame) -> DataFrame:
-    """(a, b, similarity) of candidate pairs that reach SIMILARITY, from texts (text_id, text).
+    """(a, b, similarity) of pairs that reach SIMILARITY, from texts (text_id, text).
 
     Only texts named in ``leaders`` (text_id) are compared, so that of equal texts one is.
+    Every text is compared with the centres of its buckets, which settles groups of copies
+    at a cost in proportion to their size. Texts that share a band and are not joined by
+    then are compared with each other.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -241,11 +335,16 @@ def similar_pairs(texts: DataFrame, leaders: DataFrame) -> DataFrame:
         return (pairs.join(side.select(F.col("text_id").alias("a"), F.col(value).alias("of_a")), "a")
                 .join(side.select(F.col("text_id").alias("b"), F.col(value).alias("of_b")), "b"))
 
-    likely = (with_both(_candidates(sketches), draws, "draws")
+    buckets = _buckets(sketches).checkpoint()
+    candidates = (buckets.filter("text_id <> centre")
+                  .select(F.least("text_id", "centre").alias("a"), F.greatest("text_id", "centre").alias("b")).distinct())
+    likely = (with_both(candidates, draws, "draws")
               .filter(F.pandas_udf(agreement, "double")("of_a", "of_b") >= LEAST_AGREEMENT).select("a", "b").checkpoint())
-    return (with_both(likely, texts, "text")
-            .select("a", "b", F.pandas_udf(similarity, "double")("of_a", "of_b").alias("similarity"))
-            .filter(F.col("similarity") >= SIMILARITY))
+    pairs = (with_both(likely, texts, "text")
+             .select("a", "b", F.pandas_udf(similarity, "double")("of_a", "of_b").alias("similarity"))
+             .filter(F.col("similarity") >= SIMILARITY).checkpoint())
+    one_each = texts.join(leaders, "text_id", "left_semi").dropDuplicates(["text_id"])
+    return pairs.union(_pairs_in_blocks(_open_blocks(buckets, pairs), draws, one_each, weights))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -74,6 +74,29 @@ def test_copies_that_fill_half_a_large_table_are_grouped(spark):
     assert all(rows[i].kept for i in range(1500, 3000))
 
 
+def template_family(n: int) -> list[str]:
+    """Texts on one template, of similarity 0.75 to 0.78; each two neighbours share half of their own words and reach 0.83."""
+    template = prose(7, 440).split()
+    return [" ".join(template + [f"both{i // 2}x{k}" for k in range(22)] + [f"own{i}x{k}" for k in range(42)]) for i in range(n)]
+
+
+def test_similar_pairs_on_one_template_are_all_found(spark):
+    texts = template_family(600)
+    ones = np.ones(near_dedup.COUNTERS, np.float32)
+    assert near_dedup.text_similarity(texts[0], texts[1], ones) >= 0.8 > 0.79 > near_dedup.text_similarity(texts[0], texts[2], ones) > 0.74
+    rows = {r.doc_id: r.group_id for r in near_dedup.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert rows == {i: i | 1 for i in range(600)}
+
+
+def test_blocks_give_the_similarity_of_each_pair():
+    texts = ["a b c d e " * 9, "a b c d e " * 5 + "f", *template_family(6), None, "", prose(3, 40)]
+    weights = np.random.default_rng(2).choice([0.5, 0.8, 1], near_dedup.COUNTERS).astype(np.float32)
+    left, right = np.array([0, 2, 5, 8]), np.array([1, 3, 4, 6, 7, 9, 10])
+    found = near_dedup.block_similarities(texts, left, right, weights)
+    expected = [[near_dedup.text_similarity(texts[i], texts[j], weights) for j in right] for i in left]
+    assert np.allclose(found, expected, atol=1e-5)
+
+
 def test_common_text_counts_less_but_never_parts_copies():
     weights = np.full(near_dedup.COUNTERS, 0.5, np.float32)
     a, b = "a b c d e " + prose(1, 100), prose(1, 100) + " v w x y z"
