@@ -18,8 +18,6 @@ from deskflow.llm.words import WORD, words
 BUCKETS = 65536
 #: Words and word pairs that the trusted counts start with.
 PRIOR_NGRAMS = 4 * BUCKETS
-#: Most trusted documents that are counted, chosen by a hash of their id.
-TRUSTED_LIMIT = 20_000
 #: Mean log ratio below which a document is rejected.
 THRESHOLD = -0.2
 #: Documents with fewer words, or a larger share of words in repeated three-word windows, fail outright.
@@ -76,16 +74,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """One row with ``ratios``: the log ratio of every counter, in order.
 
-    Raw counts cover every document. Trusted counts cover the documents named by at
-    most TRUSTED_LIMIT of the doc_ids in ``trusted_ids``, which bounds the broadcast.
+    Raw counts cover every document, trusted counts all those named in ``trusted_ids``.
     Raw counters start at one. Trusted counters start at PRIOR_NGRAMS in total, spread like
     the raw text, so little trusted text moves the ratios little and none leaves them at 0.
     """
     trusted = (trusted_ids.select("doc_id").filter("doc_id is not null").distinct()
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT)
                .withColumn("trusted", F.lit(1)))
     counts = (docs.select("doc_id", words(F.col("text")).alias("words"))
-              .join(F.broadcast(trusted), "doc_id", "left")
+              .join(trusted, "doc_id", "left")
               .select("trusted", F.explode(F.expr(NGRAMS)).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")))
     buckets = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))

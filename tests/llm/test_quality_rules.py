@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
-from deskflow.llm.quality_rules import drop_poor_documents, judge_quality, text_statistics
+from deskflow.llm.quality_rules import drop_poor_documents, judge_quality, log_ratios, text_statistics
 from corpus import ODD_TEXTS, documents, prose
 
 
@@ -35,6 +37,16 @@ def test_text_unlike_the_trusted_is_rejected(spark):
     assert kept.columns == docs.columns and kept.count() == 120
 
 
+def test_all_trusted_documents_are_counted(spark):
+    docs = spark.range(25_000).selectExpr("id as doc_id", "concat('word', id % 5000) as text")
+    ratios = log_ratios(docs, docs.select("doc_id")).first().ratios
+    trusted, raw, prior = 25_000, 25_000, 4 * 65536
+    counts = Counter(r.bucket for r in docs.selectExpr("cast(pmod(xxhash64(text), 65536) as int) as bucket").collect())
+    for bucket, n in counts.items():
+        share = (n + 1) / (raw + 65536)
+        assert abs(ratios[bucket] - math.log((n + prior * share) / ((trusted + prior) * share))) < 1e-9
+
+
 def test_without_trusted_text_or_documents(spark):
     docs = documents(spark, [prose(1, 100), None])
     nobody = docs.filter("false").select("doc_id")
