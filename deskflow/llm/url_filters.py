@@ -88,13 +88,16 @@ def judge_pages(pages: DataFrame, redirects: DataFrame, rules: Sequence[Rule]) -
     """
     links = redirects.select("source", "target").union(page_links(pages))
     ends = links.select(address(F.col("source")).alias("a"), address(F.col("target")).alias("b"))
-    named = connected_components(ends).withColumn("host", F.regexp_extract("node", r"^[^/?]*", 0)).withColumn(
-        "path", F.regexp_extract("node", r"(?s)^[^/?]*([^?]*)", 1))
-    said = _of_rule(matching_rule(F.col("host"), F.col("path"), rules), [r.verdict for r in rules])
-    blocked = (named.withColumn("said", said).groupBy("component")
+    url = F.col("url")
+    said = _of_rule(matching_rule(url_host(url), url_path(url), rules), [r.verdict for r in rules])
+    named = (links.select(F.explode(F.array("source", "target")).alias("url"))
+             .select(address(url).alias("node"), said.alias("said")).filter("node is not null")
+             .join(connected_components(ends), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    blocked = (named.groupBy("component")
                .agg(F.bool_or(F.col("said") == "block").alias("block"), F.bool_or(F.col("said") == "allow").alias("allow"))
                .filter("block and not coalesce(allow, false)").select("component"))
-    aliases = named.join(blocked, "component", "left_semi").select(F.col("node").alias("address"), F.lit(True).alias("alias_blocked"))
+    aliases = (named.join(blocked, "component", "left_semi").select(F.col("node").alias("address")).distinct()
+               .withColumn("alias_blocked", F.lit(True)))
     judged = (pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                            address(F.col("url")).alias("address"))
               .withColumn("number", matching_rule(F.col("host"), F.col("path"), rules))

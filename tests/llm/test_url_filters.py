@@ -62,6 +62,13 @@ def test_blocks_reach_aliases_and_allows_come_first(spark):
     assert all(r.rule is None for r in rows if r.by_alias)
 
 
+def test_rules_with_a_closing_slash_reach_aliases(spark):
+    rows = judged(spark, ["http://a.net/1", "http://b.net/2"], [
+        ("http://a.net/1", "http://k.com/ads/"),
+        ("http://b.net/2", "http://k.com/ads/3"), ("http://b.net/2", "http://x.org/")])
+    assert [(r.verdict, r.by_alias) for r in rows] == [("block", True), ("allow", False)]
+
+
 def test_links_that_pages_declare(spark):
     pages = spark.createDataFrame([
         ("http://a.net/p", '<link rel="icon" href="/i.png"><link rel="canonical" href="/q">'),
