@@ -15,6 +15,7 @@ from deskflow.llm import (
     quality_classifier,
     quality_rules,
     sharding,
+    simhash,
     token_files,
     toxicity,
 )
@@ -68,6 +69,11 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
 
 
+def fingerprint_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with their SimHash fingerprint and the group it links them to."""
+    return simhash.fingerprint_groups(read_table(spark, tables_dir, "documents"))
+
+
 def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents encoded and decoded again, as digests of the ids and of the decoded text."""
     encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
