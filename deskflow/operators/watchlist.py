@@ -293,54 +293,55 @@ def scheduled_tick_statuses(snapshots: DataFrame) -> DataFrame:
     return order_status(order_snapshot_scan(latest, keep=("tick",)), keep=("tick",))
 
 
-def watchlist_replay(watch: DataFrame, admitted: DataFrame, statuses: DataFrame,
-                     tick_statuses: DataFrame) -> DataFrame:
-    """The watch table after a period's registrations and scheduled sweeps, in time order.
+def _replayed_events(watch: DataFrame, admitted: DataFrame, statuses: DataFrame, tick_statuses: DataFrame) -> DataFrame:
+    """Requests and scheduled polls, each with whether its order was active before and whether it registers the order.
 
     Events of one order never touch another order, so each order's events are
     ordered on their own (requests before ticks at equal times). The active or
     inactive state before an event is the last state-setting event before it:
     an open fetchable request activates, a fetched complete tick deactivates;
-    nothing else changes the state. The final row is the last registration
-    (or the starting row) updated by the ticks of its active span.
+    nothing else changes the state.
     """
     requests = admitted.join(statuses.drop("order_id"), "request_id", "left").select(
         "order_id", F.col("requested_at").alias("at"), F.lit(0).alias("kind"), "request_id",
         F.col("snapshot_id").isNotNull().alias("fetched"), F.coalesce("is_complete", F.lit(False)).alias("complete"),
         "polled_at", "channel_id", "user_id")
-    lo = admitted.agg(F.min("requested_at")).scalar()
-    hi = admitted.agg(F.max("requested_at")).scalar()
-    ticks = (tick_statuses.where(F.col("tick").between(lo, hi))
+    ticks = (tick_statuses
              .select("order_id", F.col("tick").alias("at"), F.lit(1).alias("kind"),
                      F.lit(None).cast("bigint").alias("request_id"), F.lit(True).alias("fetched"),
                      F.col("is_complete").alias("complete"), F.lit(None).cast("timestamp").alias("polled_at"),
                      F.lit(None).cast("string").alias("channel_id"), F.lit(None).cast("string").alias("user_id")))
-    events = requests.unionByName(ticks)
     setting = (F.when((F.col("kind") == 0) & F.col("fetched") & ~F.col("complete"), F.lit(True))
                .when((F.col("kind") == 1) & F.col("complete"), F.lit(False)))
+    initial = watch.select("order_id", (F.col("status") == ACTIVE).alias("initially_active"))
+    prior = Window.partitionBy("order_id").orderBy("at", "kind", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (requests.unionByName(ticks).join(initial, "order_id", "left")
+            .select("*", F.last(setting, ignorenulls=True).over(prior).alias("_prev"))
+            .select("*", F.coalesce("_prev", "initially_active", F.lit(False)).alias("active_before"))
+            .select("*", ((F.col("kind") == 0) & F.col("fetched") & ~F.col("active_before")).alias("registers")))
+
+
+def replayed_table(watch: DataFrame, admitted: DataFrame, statuses: DataFrame, tick_statuses: DataFrame) -> DataFrame:
+    """The watch table after all given requests and polls, with ``registered_at``, the time of the last registration among them.
+
+    The final row is the last registration (or the starting row) updated by the
+    ticks of its active span. Live state is not part of it.
+    """
     start = watch_rows(watch)
-    initial = start.select("order_id", (F.col("status") == ACTIVE).alias("initially_active"))
-    order = Window.partitionBy("order_id").orderBy("at", "kind", "request_id")
-    prior = order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("order_id")
+    state = _replayed_events(start, admitted, statuses, tick_statuses)
     key = F.struct("at", "kind", "request_id")
-    state = (events.join(initial, "order_id", "left")
-             .select("*", F.last(setting, ignorenulls=True).over(prior).alias("_prev"))
-             .select("*", F.coalesce("_prev", "initially_active", F.lit(False)).alias("active_before")))
-    is_reg = (F.col("kind") == 0) & F.col("fetched") & ~F.col("active_before")
-    marked = state.select("*", is_reg.alias("_reg"),
-                          F.max(F.when(is_reg, key)).over(whole).alias("_base_key"))
+    marked = state.select("*", F.max(F.when(F.col("registers"), key)).over(Window.partitionBy("order_id")).alias("_base_key"))
     after_base = ((F.col("kind") == 1) & F.col("active_before")
                   & (F.col("_base_key").isNull() | (key > F.col("_base_key"))))
     per_order = marked.groupBy("order_id").agg(
         F.max_by(F.struct("channel_id", "user_id", F.col("complete").alias("is_complete"), "polled_at"),
-                 F.when(F.col("_reg"), key)).alias("r"),
-        F.max(F.col("_reg")).alias("_registered"),
+                 F.when(F.col("registers"), key)).alias("r"),
+        F.max(F.when(F.col("registers"), F.col("at"))).alias("registered_at"),
         F.max(F.when(after_base & ~F.col("complete"), F.col("at"))).alias("_checked"),
         F.min(F.when(after_base & F.col("complete"), F.col("at"))).alias("_completed"),
     )
     merged = start.join(per_order, "order_id", "full")
-    reg = F.coalesce("_registered", F.lit(False))
+    reg = F.col("registered_at").isNotNull()
     r = F.col("r")
     base_status = F.when(reg, F.when(r["is_complete"], F.lit(COMPLETED)).otherwise(F.lit(ACTIVE))) \
         .otherwise(F.col("status"))
@@ -355,5 +356,68 @@ def watchlist_replay(watch: DataFrame, admitted: DataFrame, statuses: DataFrame,
         F.when(done, F.col("_completed"))
         .otherwise(F.when(reg, F.when(r["is_complete"], r["polled_at"])).otherwise(F.col("completion_time")))
         .alias("completion_time"),
+        "registered_at",
     )
     return final.where(F.col("status").isNotNull())
+
+
+def watchlist_replay(watch: DataFrame, admitted: DataFrame, statuses: DataFrame,
+                     tick_statuses: DataFrame) -> DataFrame:
+    """The watch table after a period's registrations and scheduled sweeps, in time order.
+
+    The period goes from the first to the last admitted request.
+    """
+    lo = admitted.agg(F.min("requested_at")).scalar()
+    hi = admitted.agg(F.max("requested_at")).scalar()
+    return replayed_table(watch, admitted, statuses, tick_statuses.where(F.col("tick").between(lo, hi))).drop("registered_at")
+
+
+def watch_history(watch: DataFrame, admitted: DataFrame, statuses: DataFrame, tick_statuses: DataFrame) -> DataFrame:
+    """(order_id, channel_id, status, valid_from, valid_to): every state of every row of the watch table over time.
+
+    A state holds from valid_from until before valid_to. The starting rows have no
+    valid_from, the latest states no valid_to.
+    """
+    start = watch_rows(watch)
+    events = _replayed_events(start, admitted, statuses, tick_statuses)
+    completes = (F.col("kind") == 1) & F.col("active_before") & F.col("complete")
+    written = F.when(F.col("registers"), F.struct("channel_id"))
+    changes = events.where(F.col("registers") | completes).select(
+        "order_id", F.col("at").alias("valid_from"), "kind", "request_id", written.alias("row"),
+        F.when(F.col("complete"), F.lit(COMPLETED)).otherwise(F.lit(ACTIVE)).alias("status"))
+    first = start.select("order_id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(0).alias("kind"),
+                         F.lit(None).cast("bigint").alias("request_id"), F.struct("channel_id").alias("row"), "status")
+    order = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("valid_from"), "kind", "request_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    return first.unionByName(changes).select(
+        "order_id", F.last("row", ignorenulls=True).over(upto)["channel_id"].alias("channel_id"), "status", "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"))
+
+
+def followed_from(history: DataFrame, minutes: int = 5) -> DataFrame:
+    """(order_id, since): when the feed begins to follow each order of a watch table's history.
+
+    The feed rereads the table's order ids, whatever their status, at every clock minute
+    that ``minutes`` divides. Orders of the starting table have no ``since``.
+    """
+    step = minutes * 60_000_000
+    reread = F.timestamp_micros((F.ceil(F.unix_micros("valid_from") / step) * step).cast("bigint"))
+    return history.groupBy("order_id").agg(F.when(F.count("valid_from") == F.count("*"), F.min(reread)).alias("since"))
+
+
+def with_live_state(table: DataFrame, recorded: DataFrame, changes: DataFrame) -> DataFrame:
+    """The watch table of ``replayed_table`` with each order's last change-bearing update.
+
+    ``recorded`` holds live state from before, ``changes`` newer change-bearing updates. What
+    came before an order's last registration is left out, as registering writes a row anew.
+    """
+    registered = table.select("order_id", "registered_at")
+    current = lambda time: F.col("registered_at").isNull() | (F.col(time) >= F.col("registered_at"))
+    new = (changes.join(registered, "order_id").where(current("received_at")).groupBy("order_id")
+           .agg(F.max_by(F.struct(F.col("received_at").alias("last_update"), F.col("status").alias("last_status"),
+                                  F.col("fill_pct").alias("last_fill_pct")), F.struct("seq", "pos")).alias("new")))
+    old = recorded.join(registered, "order_id").where(current("last_update")).select(
+        "order_id", F.struct("last_update", "last_status", "last_fill_pct").alias("old"))
+    live = F.coalesce("new", "old")
+    return (table.join(old, "order_id", "left").join(new, "order_id", "left")
+            .select(*WATCH_COLUMNS[:7], *[live[c].alias(c) for c in WATCH_COLUMNS[7:]]))

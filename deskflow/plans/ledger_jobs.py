@@ -236,8 +236,8 @@ def _booking_date(x: str) -> str:
 _CLEAN_ALL = f"""
 SELECT * FROM (
   SELECT
-    CASE WHEN regexp_full_match({_trim('order_id')}, '[0-9]+(\\.0+)?')
-         THEN TRY_CAST(regexp_extract({_trim('order_id')}, '^[0-9]+') AS BIGINT) END AS order_id,
+    CASE WHEN regexp_full_match({_trim('order_id')}, '[+-]?[0-9]+(\\.0+)?')
+         THEN TRY_CAST(regexp_extract({_trim('order_id')}, '^[+-]?[0-9]+') AS BIGINT) END AS order_id,
     nullif({_trim('client_name')}, '') AS client_name,
     {_booking_date('booking_date')} AS booking_date,
     nullif({_trim('client_leg_1')}, '') AS token,

@@ -19,7 +19,7 @@ from deskflow.operators import feed as FD
 from deskflow.operators import snapshots as SN
 from deskflow.operators import watchlist as W
 from deskflow.session import job_dir, read_table, table_path, use_utc
-from deskflow.sources.watchlist import latest_version, watchlist_scan, write_version
+from deskflow.sources.watchlist import latest_version, update_table, watchlist_scan, write_version
 
 SWEEP_TICK = dt.datetime(2025, 3, 14, 10, 30, tzinfo=dt.timezone.utc)
 
@@ -121,21 +121,33 @@ def _watch_table(spark: SparkSession, tables_dir: str, watch_dir: str | None) ->
     return landed if shared is None else shared
 
 
+def _update_watch_table(spark: SparkSession, tables_dir: str, watch_dir: str | None, change) -> DataFrame:
+    """Commit a change of the watch table under ``watch_dir``, or of the landed table in a folder of its own."""
+    (landed,) = _tables(spark, tables_dir, "watch_entries")
+    return update_table(spark, watch_dir or job_dir(spark, "watch_table", fresh=True),
+                        lambda latest: change(landed if latest is None else latest))
+
+
 def register_watches_job(spark: SparkSession, tables_dir: str, watch_dir: str | None = None) -> DataFrame:
     """New watch-table version after registering all admitted watch requests as one batch."""
     (snapshots,) = _tables(spark, tables_dir, "order_snapshots")
-    table = W.register_watches(_watch_table(spark, tables_dir, watch_dir), admit_requests_job(spark, tables_dir),
-                               W.request_statuses(snapshots))
-    return write_version(table, watch_dir or job_dir(spark, "watch_table", fresh=True))
+    admitted, statuses = admit_requests_job(spark, tables_dir), W.request_statuses(snapshots)
+    return _update_watch_table(spark, tables_dir, watch_dir, lambda watch: W.register_watches(watch, admitted, statuses))
 
 
 def watch_registration_job(spark: SparkSession, tables_dir: str, watch_dir: str | None = None) -> DataFrame:
     """Outcome of each admitted watch request; the new watch table is stored as a version."""
     (snapshots,) = _tables(spark, tables_dir, "order_snapshots")
-    report, table = W.watch_registration(_watch_table(spark, tables_dir, watch_dir), admit_requests_job(spark, tables_dir),
-                                         W.request_statuses(snapshots))
-    write_version(table, watch_dir or job_dir(spark, "watch_table", fresh=True))
-    return report
+    admitted, statuses = admit_requests_job(spark, tables_dir), W.request_statuses(snapshots)
+    reports = []
+
+    def register(watch: DataFrame) -> DataFrame:
+        report, table = W.watch_registration(watch, admitted, statuses)
+        reports.append(report)
+        return table
+
+    _update_watch_table(spark, tables_dir, watch_dir, register)
+    return reports[-1]
 
 
 def poll_watchlist_job(spark: SparkSession, tables_dir: str, tick: dt.datetime = SWEEP_TICK,
@@ -148,9 +160,20 @@ def poll_watchlist_job(spark: SparkSession, tables_dir: str, tick: dt.datetime =
 def sweep_watchlist_job(spark: SparkSession, tables_dir: str, tick: dt.datetime = SWEEP_TICK,
                         watch_dir: str | None = None) -> DataFrame:
     """New watch-table version after the scheduled check at the tick."""
-    poll = poll_watchlist_job(spark, tables_dir, tick, watch_dir)
-    table = W.sweep_watchlist(_watch_table(spark, tables_dir, watch_dir), poll, _tick(tick))
-    return write_version(table, watch_dir or job_dir(spark, "watch_table", fresh=True))
+    return _swept(spark, tables_dir, tick, watch_dir)[1]
+
+
+def _swept(spark: SparkSession, tables_dir: str, tick: dt.datetime, watch_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The polled orders of the scheduled check at the tick, and the new watch-table version after it."""
+    (snapshots,) = _tables(spark, tables_dir, "order_snapshots")
+    statuses, polls = W.scheduled_statuses(snapshots, _tick(tick)), []
+
+    def sweep(watch: DataFrame) -> DataFrame:
+        polls.append(W.poll_watchlist(watch, statuses))
+        return W.sweep_watchlist(watch, polls[-1], _tick(tick))
+
+    table = _update_watch_table(spark, tables_dir, watch_dir, sweep)
+    return polls[-1], table
 
 
 def channel_digest_job(spark: SparkSession, tables_dir: str, tick: dt.datetime = SWEEP_TICK) -> DataFrame:
@@ -161,9 +184,7 @@ def channel_digest_job(spark: SparkSession, tables_dir: str, tick: dt.datetime =
 def watch_sweep_job(spark: SparkSession, tables_dir: str, tick: dt.datetime = SWEEP_TICK,
                     watch_dir: str | None = None) -> DataFrame:
     """Scheduled check: digest message per channel; the swept table is stored as a version."""
-    watch = _watch_table(spark, tables_dir, watch_dir)
-    poll = poll_watchlist_job(spark, tables_dir, tick, watch_dir)
-    write_version(W.sweep_watchlist(watch, poll, _tick(tick)), watch_dir or job_dir(spark, "watch_table", fresh=True))
+    poll, _ = _swept(spark, tables_dir, tick, watch_dir)
     return W.digest_message(W.channel_digest(poll, _tick(tick)))
 
 

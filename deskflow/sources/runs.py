@@ -9,6 +9,7 @@ earlier copy without removing it.
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
@@ -33,6 +34,47 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    _, hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    _, hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with all its text at once; false if the file exists already.
+
+    Of several jobs that try, one succeeds. The text goes to a file of its own first, which
+    then takes the final name. Shared storage must rename files atomically, as HDFS does.
+    """
+    jvm, hpath, fs = _fs(spark, path)
+    own = jvm.org.apache.hadoop.fs.Path(f"{path}.{new_run_id()}")
+    fs.mkdirs(hpath.getParent())
+    stream = fs.create(own, False)
+    stream.write(text.encode())
+    stream.close()
+    if fs.getUri().getScheme() != "file":
+        created = not fs.exists(hpath) and fs.rename(own, hpath)
+    else:  # renaming would replace an existing local file, linking never does
+        try:
+            os.link(own.toUri().getPath(), hpath.toUri().getPath())
+            created = True
+        except FileExistsError:
+            created = False
+    if fs.exists(own):
+        fs.delete(own, False)
+    return created
+
+
 def subfolders(spark: SparkSession, base: str, prefix: str) -> list[str]:
     """Names of the folders under ``base`` that start with ``prefix``."""
     _, hpath, fs = _fs(spark, base)

@@ -1,21 +1,21 @@
-"""The watch table on shared storage: reading it and writing new versions.
-
-Plain Parquet has no in-place update, so every change writes a whole new
-version (``version=000001``, ``version=000002``, ...) from a single writer.
-Nothing is overwritten: each write lands in its own ``attempt=`` folder inside
-the version, and a version counts once one of its attempts committed, so a
-retried write adds an attempt instead of replacing files. Earlier versions
-stay readable for audit and replay.
+"""The watch table on shared storage: reading it, and changing it while others do.
+
+Plain Parquet has no in-place update, so every change writes a whole new version.
+Several jobs may change the table at once. Each writes its rows to a folder of its own
+and then claims the next version number with a small file that names the folder. A
+number can be claimed once. Whoever comes second works its change out again from the
+version that was faster, so no change is lost. Versions are never overwritten or
+deleted and stay readable for audit and replay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.sources.runs import attempt_path, committed_per_key, latest_committed, subfolders
-
-VERSION_PREFIX = "version="
+from deskflow.sources.runs import attempt_path, create_once, file_exists, read_text
 
 
 def watchlist_scan(spark: SparkSession, path: str, active_only: bool = False) -> DataFrame:
@@ -27,51 +27,59 @@ def watchlist_scan(spark: SparkSession, path: str, active_only: bool = False) ->
     return table.where(F.col("status") == "active") if active_only else table
 
 
-def _numbers(names: list[str]) -> list[int]:
-    return sorted(int(n[len(VERSION_PREFIX):]) for n in names if n[len(VERSION_PREFIX):].isdigit())
+def _claim(base: str, version: int) -> str:
+    return f"{base.rstrip('/')}/versions/{version:09d}"
 
 
-def version_folder(base: str, version: int) -> str:
-    return f"{base.rstrip('/')}/{VERSION_PREFIX}{version:06d}"
+def latest_number(spark: SparkSession, base: str) -> int:
+    """The latest version's number, or 0; numbers have no gaps, so a few look-ups find it among any number of versions."""
+    step = 1
+    while file_exists(spark, _claim(base, step)):
+        step *= 2
+    last = step // 2
+    while step > 1:
+        step //= 2
+        if file_exists(spark, _claim(base, last + step)):
+            last += step
+    return last
 
 
 def list_versions(spark: SparkSession, base: str) -> list[int]:
-    """Committed version numbers stored under ``base``, ascending."""
-    return [int(v) for v in committed_per_key(spark, base, VERSION_PREFIX)]
+    """Version numbers stored under ``base``, ascending."""
+    return list(range(1, latest_number(spark, base) + 1))
 
 
-def write_version_at(table: DataFrame, base: str, version: int) -> DataFrame:
-    """Write ``table`` as version ``version`` (a new attempt of it) and return it read back."""
-    path = attempt_path(version_folder(base, version))
-    table.write.mode("errorifexists").parquet(path)
-    return table.sparkSession.read.parquet(path)
+def update_table(spark: SparkSession, base: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Commit ``change`` of the latest version as the next one and return it read back.
+
+    ``change`` gets None while there is no version. It is called again whenever another
+    job committed a version in the meantime.
+    """
+    while True:
+        number = latest_number(spark, base)
+        folder = attempt_path(f"{base.rstrip('/')}/rows")
+        change(read_version(spark, base, number) if number else None).write.mode("errorifexists").parquet(folder)
+        if create_once(spark, _claim(base, number + 1), folder):
+            return spark.read.parquet(folder)
 
 
 def write_version(table: DataFrame, base: str) -> DataFrame:
-    """Write ``table`` as the next version under ``base`` and return it read back.
+    """Write ``table`` as the next version, whatever the latest holds, and return it read back.
 
-    The next number follows every version folder present, committed or not,
-    so a version left unfinished by a failed run is never reused. Reading the
-    written files back also cuts the lineage of the new version.
+    For rows that come from a stored version use ``update_table``.
     """
-    existing = _numbers(subfolders(table.sparkSession, base, VERSION_PREFIX))
-    return write_version_at(table, base, (existing[-1] + 1) if existing else 1)
+    return update_table(table.sparkSession, base, lambda latest: table)
 
 
 def latest_version(spark: SparkSession, base: str) -> DataFrame | None:
-    """The latest committed version, or None while there is none."""
-    stored = list(committed_per_key(spark, base, VERSION_PREFIX).values())
-    return spark.read.parquet(stored[-1]) if stored else None
+    """The latest version, or None while there is none."""
+    number = latest_number(spark, base)
+    return read_version(spark, base, number) if number else None
 
 
 def read_version(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
-    """A stored version (the latest committed one by default)."""
-    if version is None:
-        versions = list_versions(spark, base)
-        if not versions:
-            raise FileNotFoundError(f"no watch-table version under {base}")
-        version = versions[-1]
-    path = latest_committed(spark, version_folder(base, version))
-    if path is None:
-        raise FileNotFoundError(f"version {version} under {base} has not been committed")
-    return spark.read.parquet(path)
+    """A stored version (the latest one by default)."""
+    number = latest_number(spark, base) if version is None else version
+    if not number or not file_exists(spark, _claim(base, number)):
+        raise FileNotFoundError(f"no version {version or ''} of the watch table under {base}")
+    return spark.read.parquet(read_text(spark, _claim(base, number)))

@@ -9,11 +9,15 @@ ends up equal to the replay.
 
 Everything is stored per batch id. A batch repeated after a failure writes new attempts
 of the same folders and readers take one committed attempt per batch, so a restart
-neither loses nor repeats an alert.
+neither loses nor repeats an alert. A batch looks at what the one before it left, not at
+all earlier ones, and rewrites the last updates of only those buckets of orders that it
+touches.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +25,47 @@ from deskflow.operators import feed as FD
 from deskflow.operators import watchlist as W
 from deskflow.session import job_dir, read_table, table_path, use_utc
 from deskflow.sources.feed import order_stream_scan
-from deskflow.sources.runs import attempt_path, committed_per_key, read_latest_per_key
-from deskflow.sources.watchlist import latest_version, write_version
+from deskflow.sources.runs import attempt_path, committed_per_key, latest_committed, read_latest_per_key
+from deskflow.sources.watchlist import latest_version, update_table
 
 ALERT_COLUMNS = ["seq", "pos", "order_id", "channel_id", "changes", "text"]
 BATCH = "batch="
+#: Orders are dealt into so many buckets, whose last updates are stored apart.
+BUCKETS = 256
+
 
+def _folder(base: str, batch_id: int) -> str:
+    return f"{base}/{BATCH}{batch_id:09d}"
 
-def _store(table: DataFrame, folder: str, batch_id: int) -> DataFrame:
+
+def _store(table: DataFrame, base: str, batch_id: int) -> DataFrame:
     """Write one batch's part of a stored table and return it read back."""
-    path = attempt_path(f"{folder}/{BATCH}{batch_id:09d}")
+    path = attempt_path(_folder(base, batch_id))
     table.write.mode("errorifexists").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def _stored_before(spark: SparkSession, folder: str, batch_id: int) -> list[str]:
-    return [path for key, path in committed_per_key(spark, folder, BATCH).items() if int(key) < batch_id]
+class WatchTable:
+    """What a batch sees of the watch table that registrations and sweeps share: its latest version."""
+
+    extra_columns: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, folder: str, start: DataFrame):
+        self._spark, self._folder, self._start = spark, folder, W.watch_rows(start)
+        latest = latest_version(spark, folder)
+        self._table = self._start if latest is None else latest
+
+    def watched(self, updates: DataFrame) -> DataFrame:
+        """The updates of watched orders."""
+        return FD.watched_updates(updates, W.watched_order_ids(self._table))
+
+    def routed(self, changes: DataFrame) -> DataFrame:
+        """The changes of orders with a channel, with that channel."""
+        return FD.route_alerts(changes, self._table)
+
+    def record(self, changes: DataFrame, late: DataFrame) -> None:
+        """Add the live state to the table as it is by then, so that registrations made meanwhile stay."""
+        update_table(self._spark, self._folder, lambda latest: W.record_live_state(self._start if latest is None else latest, changes))
 
 
 def run_order_alert_stream(spark: SparkSession, frames_path: str, watch: DataFrame, out_dir: str,
@@ -45,46 +74,71 @@ def run_order_alert_stream(spark: SparkSession, frames_path: str, watch: DataFra
 
     ``watch_dir`` holds the versions of the watch table that registrations and
     sweeps share; every batch reads the latest one, so orders registered meanwhile
-    get their alerts, and writes the next with the live state. While it has no
-    version, ``watch`` is the table to start from. Running again with the same
-    checkpoint resumes after the last committed batch.
+    get their alerts, and adds the live state to it. While it has no version,
+    ``watch`` is the table to start from. Running again with the same checkpoint
+    resumes after the last committed batch.
     """
+    watching = partial(WatchTable, folder=watch_dir or f"{out_dir}/watch_table", start=watch)
+    run_alert_sink(spark, frames_path, alert_sink(out_dir, watching), checkpoint, max_files_per_trigger)
+
+
+def run_alert_sink(spark: SparkSession, frames_path: str, sink, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+    """Feed every frame file available now to a micro-batch writer, as typed updates, then stop."""
     frames = order_stream_scan(spark, frames_path, max_files_per_trigger)
     updates = FD.normalize_updates(FD.decode_order_messages(frames))
-    query = (updates.writeStream.foreachBatch(alert_sink(out_dir, watch, watch_dir or f"{out_dir}/watch_table"))
+    query = (updates.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def alert_sink(out_dir: str, start: DataFrame, watch_dir: str):
+def _last_update_folders(spark: SparkSession, out_dir: str, batch_id: int) -> dict[int, str]:
+    """Where each bucket's last updates are after the batch before; at most BUCKETS entries."""
+    stored = latest_committed(spark, _folder(f"{out_dir}/buckets", batch_id - 1))
+    return {r.bucket: r.folder for r in spark.read.parquet(stored).collect()} if stored else {}
+
+
+def _store_last_updates(updates: DataFrame, folders: dict[int, str], out_dir: str, batch_id: int) -> None:
+    """Write the last updates of the buckets in ``updates``, and where to find those of all buckets."""
+    path = attempt_path(_folder(f"{out_dir}/last", batch_id))
+    FD.last_updates(updates).repartition("bucket").write.partitionBy("bucket").parquet(path)
+    touched = {r.bucket: f"{path}/bucket={r.bucket}" for r in updates.select("bucket").distinct().collect()}
+    table = updates.sparkSession.createDataFrame(list((folders | touched).items()), "bucket int, folder string")
+    _store(table.coalesce(1), f"{out_dir}/buckets", batch_id)
+
+
+def alert_sink(out_dir: str, watching):
     """The micro-batch writer of the alert stream.
 
-    Stored per batch under ``out_dir``: ``updates`` (typed updates of watched orders),
-    ``last`` (the last update of every order so far), ``late`` (orders with updates
-    older than ones compared before, whose alerts are replaced) and ``outbox``.
+    ``watching`` gives what a batch sees of the watch table, see ``WatchTable``. Stored per
+    batch under ``out_dir``: ``updates`` (typed updates of watched orders), ``last`` (the
+    last update of the orders in touched buckets), ``buckets`` (the folder of every
+    bucket's last updates), ``late`` (orders with updates older than ones compared before,
+    whose alerts are replaced) and ``outbox``.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        watch = latest_version(spark, watch_dir)
-        watch = W.watch_rows(start) if watch is None else watch
-        new = _store(FD.watched_updates(batch, W.watched_order_ids(watch)), f"{out_dir}/updates", batch_id)
-        earlier = _stored_before(spark, f"{out_dir}/last", batch_id)
-        last = spark.read.schema(new.schema).parquet(earlier[-1]) if earlier else new.limit(0)
+        watch = watching(spark)
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        new = _store(watch.watched(batch), f"{out_dir}/updates", batch_id).select("*", bucket)
+        folders = _last_update_folders(spark, out_dir, batch_id)
+        touched = [folders[r.bucket] for r in new.select("bucket").distinct().collect() if r.bucket in folders]
+        last = spark.read.schema(new.drop("bucket").schema).parquet(*touched).select("*", bucket) if touched else new.limit(0)
         first = new.groupBy("order_id").agg(F.min(F.struct("seq", "pos")).alias("first"))
         late = _store(last.join(first, "order_id").where("struct(seq, pos) > first").select("order_id"), f"{out_dir}/late", batch_id)
 
         compared = new.select("*", F.lit(True).alias("emit"))
-        if earlier:
+        if touched:
             context = last.join(first, "order_id", "left_semi").join(late, "order_id", "left_anti")
             compared = compared.unionByName(context.select("*", F.lit(False).alias("emit")))
         if not late.isEmpty():
-            landed = spark.read.schema(new.schema).parquet(*_stored_before(spark, f"{out_dir}/updates", batch_id))
+            before = [path for key, path in committed_per_key(spark, f"{out_dir}/updates", BATCH).items() if int(key) < batch_id]
+            landed = spark.read.schema(new.drop("bucket").schema).parquet(*before).select("*", bucket)
             compared = compared.unionByName(landed.join(late, "order_id", "left_semi").select("*", F.lit(True).alias("emit")))
         changes = FD.order_changes(compared, keep=("emit", *[c for c in new.columns if c not in ("seq", "pos", "order_id")])).where("emit")
-        routed = FD.route_alerts(changes, watch)
-        _store(routed.select(*ALERT_COLUMNS[:-1], FD.alert_text_column().alias("text"), "received_at"), f"{out_dir}/outbox", batch_id)
-        write_version(W.record_live_state(watch, changes), watch_dir)
-        _store(FD.last_updates(last.unionByName(new)), f"{out_dir}/last", batch_id)
+        _store(watch.routed(changes).select(*ALERT_COLUMNS[:-1], FD.alert_text_column().alias("text"), "received_at", *watch.extra_columns),
+               f"{out_dir}/outbox", batch_id)
+        watch.record(changes, late)
+        _store_last_updates(last.unionByName(new), folders, out_dir, batch_id)
 
     return land
 

@@ -249,3 +249,30 @@ def test_window_counts_over_several_micro_batches(spark, tmp_path):
     frames = spark.createDataFrame(rows, "seq bigint, received_at timestamp, payload string")
     batch = sorted(tuple(r) for r in metrics.window_counts(frames).collect())
     assert streamed == batch
+
+
+def test_an_order_registered_during_a_batch_stays(spark, tmp_path, watch, monkeypatch):
+    # Order c is registered after the batch has read the watch table and before it records live state.
+    rows, flat, out, shared = frames_rows(), tmp_path / "flat", str(tmp_path / "out"), str(tmp_path / "shared")
+    land(spark, flat, tmp_path, {"a": rows[:5]}, {"a": 1000})
+    routed = A.WatchTable.routed
+
+    def register_meanwhile(self, changes):
+        write_version(watch.union(watch.limit(1).selectExpr("'c'", "'C9'", *watch.columns[2:])), shared)
+        return routed(self, changes)
+
+    monkeypatch.setattr(A.WatchTable, "routed", register_meanwhile)
+    A.run_order_alert_stream(spark, str(flat), watch, out, f"{out}/checkpoint", watch_dir=shared)
+    assert {r.order_id: r.last_status for r in latest_version(spark, shared).collect()} == {"a": "Filled", "b": None, "c": None}
+
+
+def test_a_batch_reads_no_earlier_one_but_the_last_and_rewrites_touched_buckets(spark, tmp_path, watch, monkeypatch):
+    rows, flat, out = frames_rows(), tmp_path / "flat", str(tmp_path / "out")
+    listed = []
+    monkeypatch.setattr(A, "committed_per_key", lambda spark, base, prefix: listed.append(base) or {})
+    land(spark, flat, tmp_path, {"a": rows[:2], "b": rows[2:4], "c": rows[5:6]}, {"a": 1000, "b": 2000, "c": 3000})
+    A.run_order_alert_stream(spark, str(flat), watch, out, f"{out}/checkpoint")
+    assert not listed
+    buckets = [{b.name for b in (tmp_path / "out" / "last").glob(f"batch=*{i}/*/bucket=*")} for i in range(3)]
+    assert buckets[0] == buckets[1] and len(buckets[2]) == 1 and buckets[2] != buckets[1]
+    assert len(A._last_update_folders(spark, out, 3)) == 2

@@ -29,10 +29,10 @@ def py_id(text: str | None) -> int | None:
     if text is None:
         return None
     t = text.strip(SPACE)
-    if not re.fullmatch(r"[0-9]+(\.0+)?", t):
+    if not re.fullmatch(r"[+-]?[0-9]+(\.0+)?", t):
         return None
     value = int(t.split(".")[0])
-    return value if value < 2 ** 63 else None
+    return value if -2 ** 63 <= value < 2 ** 63 else None
 
 
 def random_texts(seed: int, n: int = 800) -> list[str | None]:

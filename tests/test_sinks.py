@@ -30,14 +30,13 @@ def test_watch_table_versions_stay_readable(spark, tmp_path):
     base = str(tmp_path / "watch")
     write_version(spark.createDataFrame([("a", "active")], "order_id string, status string"), base)
     write_version(spark.createDataFrame([("a", "completed")], "order_id string, status string"), base)
-    # An unfinished attempt (no commit marker) does not count as a version.
-    (tmp_path / "watch" / "version=000003").mkdir()
+    # Rows that a stopped job wrote without claiming a number do not count as a version.
+    (tmp_path / "watch" / "rows" / "attempt=unfinished").mkdir()
     assert list_versions(spark, base) == [1, 2]
     assert read_version(spark, base, 1).first().status == "active"
     assert read_version(spark, base).first().status == "completed"
     write_version(spark.createDataFrame([("a", "active")], "order_id string, status string"), base)
-    # The unfinished number is never reused, so nothing left behind is overwritten.
-    assert list_versions(spark, base) == [1, 2, 4]
+    assert list_versions(spark, base) == [1, 2, 3]
 
 
 def test_landed_json_responses_read_with_declared_schema(spark, tmp_path):
