@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.dates import parse_iso_datetime, trading_date
 from deskflow.functions.formats import fixed
-from deskflow.functions.text import has_text, number_or_zero, trim_space
+from deskflow.functions.text import has_text, number_or_zero, parse_number, trim_space
+from deskflow.session import shared_dir
 
 PAIR = ["request_id", "order_id"]
 PAGE = ["request_id", "order_id", "page_no"]
@@ -128,6 +129,62 @@ def total_executed_quantity(requests: DataFrame, executions: DataFrame) -> DataF
             .select("request_id", F.coalesce("total_quantity", F.lit(0.0)).alias("total_quantity")))
 
 
+def fill_reconciliation(pages: DataFrame, entries: DataFrame, bucket: str = "DAY") -> DataFrame:
+    """Fetched against reported quantity of every order of every request.
+
+    ``entries`` are decoded feed entries. The reported quantity is the highest that the
+    feed had told by the time of the fetch, which stale and repeated messages don't
+    change. A long-running order has entries and fetches in many buckets of time: the
+    running maximum is taken within each, and only the buckets' own maxima are carried on.
+    """
+    pairs = pages.groupBy(*PAIR).agg(F.max("fetched_at").alias("fetched_at"))
+    kept = valid_page_prefix(pages)
+    executed = normalize_executions(union_executions(pages, kept)).groupBy(*PAIR).agg(F.sum("quantity").alias("executed"))
+    ended = kept.groupBy(*PAIR).agg(F.bool_or("truncated").alias("cut"))
+
+    reported = (entries.join(pages.select("order_id").distinct(), "order_id", "left_semi")
+                .select("order_id", F.col("received_at").alias("at"), parse_number("cum_qty").alias("reported"), F.lit(None).cast("bigint").alias("request_id"))
+                .where("reported IS NOT NULL"))
+    asked = pairs.select("order_id", F.col("fetched_at").alias("at"), F.lit(None).cast("double").alias("reported"), "request_id")
+    shared_dir(pages.sparkSession)
+    both = reported.union(asked).withColumn("bucket", F.date_trunc(bucket, "at")).checkpoint()
+    carried = both.groupBy("order_id", "bucket").agg(F.max("reported").alias("top"))
+    earlier = Window.partitionBy("order_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = carried.select("order_id", "bucket", F.max("top").over(earlier).alias("before"))
+    upto = Window.partitionBy("order_id", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (both.select("*", F.max("reported").over(upto).alias("within")).where("request_id IS NOT NULL")
+             .join(carried, ["order_id", "bucket"])
+             .select(*PAIR, F.greatest("before", "within").alias("reported_quantity")))
+
+    quantity = F.coalesce("executed", F.lit(0.0))
+    return (pairs.join(known, PAIR).join(executed, PAIR, "left").join(ended, PAIR, "left")
+            .select(*PAIR, "fetched_at", quantity.alias("executed_quantity"), "reported_quantity",
+                    F.when(F.col("reported_quantity") != 0, quantity / F.col("reported_quantity")).alias("coverage"),
+                    F.coalesce("cut", F.lit(True)).alias("truncated")))
+
+
+def execution_vs_market(executions: DataFrame, charts: DataFrame) -> DataFrame:
+    """Average price of each request's fills per day and side, and how far it lies above the market's price.
+
+    ``executions`` carry the fill's ``price``, ``side`` and ``symbol``. Fills in another
+    currency or asset than the request's chart don't count. The market's price of a date is
+    its last point in the chart.
+    """
+    priced = (with_trading_date(executions).withColumn("price", parse_number("price"))
+              .where("quantity > 0 AND price > 0 AND side IN ('Buy', 'Sell')"))
+    pair = charts.select("request_id", F.lower(F.concat_ws("-", "asset", "vs_currency")).alias("pair"))
+    days = (priced.join(pair, "request_id").where(F.lower("symbol") == F.col("pair"))
+            .groupBy("request_id", "trading_date", "side")
+            .agg(F.sum("quantity").alias("quantity"), (F.sum(F.col("quantity") * F.col("price")) / F.sum("quantity")).alias("avg_price")))
+    last = (market_points(charts).where("point_time IS NOT NULL")
+            .groupBy("request_id", F.to_date("point_time").alias("trading_date"))
+            .agg(F.max_by(F.struct("price"), "pos")["price"].alias("price")))
+    market = last.select("request_id", "trading_date", F.when(F.col("price") > 0, F.col("price")).alias("market_price"))
+    return (days.join(market, ["request_id", "trading_date"], "left")
+            .select("request_id", "trading_date", "side", "quantity", "avg_price", "market_price",
+                    ((F.col("avg_price") / F.col("market_price") - 1) * 100).alias("gap_pct")))
+
+
 def market_points(charts: DataFrame) -> DataFrame:
     """Each price point of each chart with the volume at the same array position."""
     points = charts.select("request_id", "total_volumes", F.posexplode("prices").alias("pos0", "pair"))

@@ -22,7 +22,7 @@ from deskflow.functions.text import first_word
 from deskflow.operators import ledger as L
 from deskflow.operators import pnl as P
 from deskflow.session import job_dir, read_table, use_utc
-from deskflow.sources.ledger import ledger_export
+from deskflow.sources.ledger import ledger_export, ledger_scan
 from deskflow.sources.runs import attempt_path
 
 REPORT_CUTOFF = dt.date(2025, 8, 1)
@@ -43,6 +43,12 @@ def clean_ledger_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = REP
     return L.clean_ledger(raw_ledger(spark, tables_dir), cutoff)
 
 
+def sheet_import(spark: SparkSession, path: str, cutoff: dt.date = YEAR_END) -> DataFrame:
+    """Typed trades as of the cutoff, from a CSV download of the P&L sheet."""
+    use_utc(spark)
+    return L.clean_ledger(ledger_scan(spark, path), cutoff)
+
+
 def parse_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct P&L and revenue text with its parsed amount."""
     return L.distinct_amount_texts(raw_ledger(spark, tables_dir))
@@ -249,7 +255,7 @@ SELECT * FROM (
 
 CLEAN_LEDGER_SQL = f"SELECT * FROM ({_CLEAN_ALL}) WHERE booking_date <= DATE '2025-08-01'"
 
-_CLEAN_YEAR_END = f"SELECT * FROM ({_CLEAN_ALL}) WHERE booking_date <= DATE '2025-12-31'"
+CLEAN_LEDGER_YEAR_END_SQL = f"SELECT * FROM ({_CLEAN_ALL}) WHERE booking_date <= DATE '2025-12-31'"
 _EXCLUDED = f"SELECT * FROM ({CLEAN_LEDGER_SQL}) WHERE order_id <> 6315"
 
 PERIOD_TOTALS_SQL = f"""
@@ -298,7 +304,7 @@ GROUP BY token"""
 DAILY_TOTALS_SQL = f"""
 SELECT booking_date, CAST(coalesce(sum(pnl_usd), 0) AS DECIMAL(38,8)) AS pnl,
        CAST(coalesce(sum(volume_usd), 0) AS DECIMAL(38,8)) AS volume
-FROM ({_CLEAN_YEAR_END}) WHERE booking_date BETWEEN DATE '2024-07-01' AND DATE '2025-12-31'
+FROM ({CLEAN_LEDGER_YEAR_END_SQL}) WHERE booking_date BETWEEN DATE '2024-07-01' AND DATE '2025-12-31'
 GROUP BY booking_date"""
 
 CUMULATIVE_PNL_SQL = f"""
@@ -358,7 +364,7 @@ FROM (SELECT {_amount('total_pnl_usd')} AS p, {_amount('revenue_usd')} AS r, {_a
 VOLUME_PNL_RATIO_SQL = f"""
 SELECT order_id, booking_date, pnl_usd, volume_usd,
        CASE WHEN pnl_usd <> 0 THEN CAST(volume_usd AS DOUBLE) / CAST(pnl_usd AS DOUBLE) END AS ratio
-FROM ({_CLEAN_YEAR_END})"""
+FROM ({CLEAN_LEDGER_YEAR_END_SQL})"""
 
 PARSE_AMOUNT_SQL = f"""
 SELECT raw, {_amount('raw')} AS amount FROM (
@@ -388,4 +394,4 @@ FROM ledger_rows"""
 
 CLIENT_SHORT_NAME_SQL = f"""
 SELECT client_name, regexp_extract(client_name, '([^\\s\\v\\x{{85}}\\p{{Z}}]+)', 1) AS short_name
-FROM (SELECT DISTINCT client_name FROM ({_CLEAN_YEAR_END}) WHERE client_name IS NOT NULL)"""
+FROM (SELECT DISTINCT client_name FROM ({CLEAN_LEDGER_YEAR_END_SQL}) WHERE client_name IS NOT NULL)"""

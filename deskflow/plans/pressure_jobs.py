@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.dates import trading_date
 from deskflow.operators import pressure as S
+from deskflow.operators.feed import decode_order_messages
+from deskflow.plans.monitor_jobs import DECODE_ORDER_MESSAGES_SQL
 from deskflow.session import job_dir, read_table, shared_dir, use_utc
 from deskflow.sources.sinks import report_sink
 
@@ -139,6 +141,19 @@ def venue_fill_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.venue_fill_breakdown(S.executions_for_orders(fills, S.requested_order_ids(requests)))
 
 
+def fill_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched against feed-reported quantity of every order that a sell-pressure request asked for."""
+    pages, frames = _tables(spark, tables_dir, "fill_pages", "order_frames")
+    return S.fill_reconciliation(pages, decode_order_messages(frames))
+
+
+def execution_vs_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average fill price of each request per day and side against the market's price of the day."""
+    requests, pages, charts = _tables(spark, tables_dir, "slash_requests", "fill_pages", "market_charts")
+    fills = S.normalize_executions(S.union_executions(pages, extra=("Price", "Side", "Symbol")), keep=("price", "side", "symbol"))
+    return S.execution_vs_market(S.executions_for_orders(fills, S.requested_order_ids(requests)), charts)
+
+
 def format_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sell-pressure table as the report prints it."""
     requests, pages, charts = _tables(spark, tables_dir, "slash_requests", "fill_pages", "market_charts")
@@ -259,3 +274,34 @@ SELECT r.request_id, r.trading_date, r.quantity, r.volume_30d, r.avg_daily_sell,
 FROM (SELECT * FROM ({SELL_PRESSURE_SQL})
       QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY trading_date DESC) <= 5) r
 JOIN ({TOTAL_EXECUTED_QUANTITY_SQL}) t USING (request_id)"""
+
+FILL_RECONCILIATION_SQL = rf"""
+WITH pairs AS (SELECT request_id, order_id, max(fetched_at) AS fetched_at FROM fill_pages GROUP BY ALL),
+told AS (SELECT order_id, received_at, TRY_CAST(q AS DOUBLE) AS q
+         FROM (SELECT *, regexp_replace(cum_qty, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS q FROM ({DECODE_ORDER_MESSAGES_SQL}))
+         WHERE regexp_matches(q, '{_NUM}')),
+reported AS (SELECT request_id, order_id, max(q) AS q FROM pairs JOIN told USING (order_id) WHERE received_at <= fetched_at GROUP BY ALL),
+executed AS (SELECT request_id, order_id, sum(quantity) AS q FROM ({NORMALIZE_EXECUTIONS_SQL}) GROUP BY ALL),
+ended AS (SELECT request_id, order_id, bool_or(truncated) AS cut FROM ({VALID_PAGE_PREFIX_SQL}) GROUP BY ALL)
+SELECT request_id, order_id, fetched_at, coalesce(e.q, 0.0) AS executed_quantity, r.q AS reported_quantity,
+       coalesce(e.q, 0.0) / nullif(r.q, 0) AS coverage, coalesce(cut, true) AS truncated
+FROM pairs LEFT JOIN reported r USING (request_id, order_id) LEFT JOIN executed e USING (request_id, order_id)
+     LEFT JOIN ended USING (request_id, order_id)"""
+
+EXECUTION_VS_MARKET_SQL = rf"""
+WITH fills AS (
+  SELECT e.request_id, CAST(executed_at AS DATE) AS trading_date, e.quantity AS q, p.data[e.pos].Side AS side, p.data[e.pos].Symbol AS symbol,
+         regexp_replace(p.data[e.pos].Price, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS px
+  FROM ({EXECUTIONS_FOR_ORDERS_SQL}) e
+  JOIN (SELECT DISTINCT ON (request_id, order_id, page_no) * FROM fill_pages) p USING (request_id, order_id, page_no)
+  WHERE executed_at IS NOT NULL),
+days AS (
+  SELECT f.request_id, trading_date, side, sum(q) AS quantity, sum(q * px::DOUBLE) / sum(q) AS avg_price
+  FROM (SELECT * FROM fills WHERE regexp_matches(px, '{_NUM}')) f JOIN market_charts c USING (request_id)
+  WHERE q > 0 AND px::DOUBLE > 0 AND side IN ('Buy', 'Sell') AND lower(symbol) = lower(c.asset || '-' || c.vs_currency)
+  GROUP BY ALL),
+market AS (SELECT request_id, CAST(point_time AS DATE) AS trading_date, arg_max({{'price': price}}, pos).price AS price
+           FROM ({MARKET_POINTS_SQL}) WHERE point_time IS NOT NULL GROUP BY ALL)
+SELECT request_id, trading_date, side, quantity, avg_price, CASE WHEN price > 0 THEN price END AS market_price,
+       (avg_price / CASE WHEN price > 0 THEN price END - 1) * 100 AS gap_pct
+FROM days LEFT JOIN market USING (request_id, trading_date)"""

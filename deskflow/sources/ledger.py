@@ -7,24 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from deskflow.sources.runs import attempt_path, latest_committed
+from deskflow.sources.sheet import read_sheet
 
-# Sheet headers of the ledger export and the column name each one becomes.
-# The P&L header carries a trailing space in the sheet.
+# Headers of the P&L sheet that the clean ledger needs, and the column name each one
+# becomes. The P&L header carries a trailing space in the sheet.
 SHEET_HEADERS = {
     "Order ID": "order_id",
     "Client Name": "client_name",
     "Booking Date": "booking_date",
     "Client Leg 1": "client_leg_1",
-    "Client Leg 2": "client_leg_2",
-    "Side": "side",
-    "Quantity": "quantity",
-    "Price": "price",
     "Total P&L (USD) ": "total_pnl_usd",
     "Revenue Received from Counterparty (USD)": "revenue_usd",
-    "Costs (USD)": "costs_usd",
-    "Trade Type": "trade_type",
-    "Trader": "trader",
-    "Notes": "notes",
 }
 
 CLEAN_LEDGER_SCHEMA = StructType([
@@ -37,28 +30,9 @@ CLEAN_LEDGER_SCHEMA = StructType([
 ])
 
 
-def _canonical(name: str) -> str:
-    if name in SHEET_HEADERS:
-        return SHEET_HEADERS[name]
-    stripped = name.strip()
-    for header, canonical in SHEET_HEADERS.items():
-        if header.strip() == stripped:
-            return canonical
-    return name
-
-
-def ledger_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw ledger rows with every column as text, no type inference.
-
-    ``fmt`` is 'parquet' for landed tables or 'csv' for a sheet export with a
-    header row; sheet headers are renamed to the ledger's column names.
-    """
-    if fmt == "csv":
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .option("multiLine", True).option("escape", '"').csv(path))
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return raw.select(*[F.col(f"`{c}`").cast("string").alias(_canonical(c)) for c in raw.columns])
+def ledger_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger's columns of a CSV download of the P&L sheet, as text and found by their headers."""
+    return read_sheet(spark, path, SHEET_HEADERS)
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> str:

@@ -59,6 +59,8 @@ CASES = [
     (pressure_jobs.sell_pressure_job, pressure_jobs.SELL_PRESSURE_SQL),
     (pressure_jobs.recent_trading_days_job, pressure_jobs.RECENT_TRADING_DAYS_SQL),
     (pressure_jobs.sell_pressure_report_job, pressure_jobs.SELL_PRESSURE_REPORT_SQL),
+    (pressure_jobs.fill_reconciliation_job, pressure_jobs.FILL_RECONCILIATION_SQL),
+    (pressure_jobs.execution_vs_market_job, pressure_jobs.EXECUTION_VS_MARKET_SQL),
 ]
 
 
