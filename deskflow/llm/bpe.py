@@ -44,10 +44,15 @@ class BacktrackingEncoder:
         added = {t.content: i for i, t in self._splitter.get_added_tokens_decoder().items()}
         self._added = added
         self._added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+        #: How each token that merging can reach is built: rank of its last merge, left part, right part.
+        self._built: dict[str, tuple[int, str, str]] = {}
+        for (left, right), rank in self._ranks.items():
+            if self._reached(left) and self._reached(right) and self._undisturbed(left, right, rank):
+                self._built.setdefault(left + right, (rank, left, right))
         self._automaton = ahocorasick.Automaton()
         for token in self._ids:
-            if len(self._merge(token)) == 1:
-                self._automaton.add_word(token, token)
+            if self._reached(token):
+                self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
         self._compatible: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
@@ -55,22 +60,34 @@ class BacktrackingEncoder:
     def _mark(self, token: str) -> str:
         return token[: -len(self._suffix)] + END if self._suffix and token.endswith(self._suffix) else token
 
-    def _merge(self, text: str) -> list[str]:
-        """Merge the pairs of a short string in rank order."""
-        parts = re.findall(f".{END}?", text)
-        while len(parts) > 1:
-            rank, at = min((self._ranks.get(pair, len(self._ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self._ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _reached(self, token: str) -> bool:
+        """Whether merging gives this token: it is a single character, with or without the end mark, or built of such."""
+        return len(token) - token.endswith(END) == 1 or token in self._built
+
+    def _undisturbed(self, left: str, right: str, before: int) -> bool:
+        """Whether two neighbours come about as they are, with no merge across their border earlier than rank ``before``.
+
+        Goes back in time: of the two parts at the border the one built last is taken
+        apart. The pair that then meets at the border must not merge before that part is
+        built. Equal pairs merge from left to right.
+        """
+        while True:
+            if self._ranks.get((left, right), before) < before:
+                return False
+            of_left, of_right = self._built.get(left), self._built.get(right)
+            if of_left and (not of_right or of_left[0] > of_right[0]):
+                before, left = of_left[0], of_left[2]
+            elif of_right:
+                before, right = of_right[0] + 1, of_right[1]
+            else:
+                return True
 
     def _fits(self, left: str, right: str) -> bool:
         known = self._compatible.get((left, right))
         if known is None:
             if len(self._compatible) > PAIRS:
                 self._compatible.clear()
-            known = self._compatible[left, right] = self._merge(left + right) == [left, right]
+            known = self._compatible[left, right] = self._undisturbed(left, right, len(self._ranks))
         return known
 
     def encode_word(self, word: str) -> list[int]:
@@ -79,8 +96,8 @@ class BacktrackingEncoder:
         if not word:
             return []
         starting: list[list[str]] = [[] for _ in word]
-        for last, token in self._automaton.iter(word):
-            starting[last - len(token) + 1].append(token)
+        for last, (before, token) in self._automaton.iter(word):
+            starting[last - before].append(token)
         taken: list[str] = []
         at, failed = 0, set()
         while at < len(word):
@@ -98,24 +115,40 @@ class BacktrackingEncoder:
                 at -= len(taken.pop())
         return [self._ids[token] for token in taken]
 
+    def _word_ids(self, word: str) -> bytes:
+        """Packed ids of one byte-level word."""
+        ids = self._words.get(word)
+        if ids is None:
+            ids = pack(self.encode_word(word))
+            if len(word) <= CACHED_LENGTH:
+                if len(self._words) > WORDS:
+                    self._words.clear()
+                self._words[word] = ids
+        return ids
+
     def _encode_plain(self, text: str) -> Iterator[bytes]:
         """Packed ids of each word of a text without added tokens."""
-        if len(self._words) > WORDS:
-            self._words.clear()
         for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(self._splitter.normalizer.normalize_str(text)):
-            ids = self._words.get(word)
-            if ids is None:
-                ids = pack(self.encode_word(word))
-                if len(word) <= CACHED_LENGTH:
-                    self._words[word] = ids
-            yield ids
+            yield self._word_ids(word)
 
     def encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
         """Packed ids of each chunk; the strings of added tokens stand for those tokens."""
-        for chunk in chunks:
-            parts = self._added_pattern.split(chunk) if self._added_pattern else [chunk]
-            yield b"".join(ids for part in parts if part for ids in (
-                [pack([self._added[part]])] if part in self._added else self._encode_plain(part)))
+        joined = " ".join(chunks)
+        if joined.split() != chunks or (self._added_pattern and self._added_pattern.search(joined)):
+            for chunk in chunks:
+                parts = self._added_pattern.split(chunk) if self._added_pattern else [chunk]
+                yield b"".join(ids for part in parts if part for ids in (
+                    [pack([self._added[part]])] if part in self._added else self._encode_plain(part)))
+            return
+        text = self._splitter.normalizer.normalize_str(joined)
+        ends = [at for at, character in enumerate(text) if character == " "] + [len(text)]
+        found: list[list[bytes]] = [[] for _ in chunks]
+        at = 0
+        for word, (start, _) in self._splitter.pre_tokenizer.pre_tokenize_str(text):
+            while start >= ends[at]:
+                at += 1
+            found[at].append(self._word_ids(word))
+        yield from map(b"".join, found)
 
 
 class OffsetDecoder:
@@ -215,3 +248,24 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     return (encoded.select("doc_id", "n_tokens", "tokens")
             .mapInArrow(decode, "doc_id bigint, n_tokens bigint, tokens binary, text string"))
+
+
+def round_trip_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """What ``encode_documents`` and then ``decode_documents`` give, in one step, so that tokens cross to Python and back once."""
+    ship_package(docs.sparkSession)
+    content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("tokens", pa.binary()), ("text", pa.string())])
+
+    def convert(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = once_per_worker(_TextEncoder, content.value), OffsetDecoder(content.value)
+
+        def rows():
+            for table in tables:
+                for doc_id, text in zip(table["doc_id"].to_pylist(), table["text"]):
+                    packed = encoder.encode(text.as_py())
+                    decoded = decoder.decode(packed)
+                    yield len(decoded) + len(packed), (doc_id, len(packed) // IDS.itemsize, packed, decoded)
+        yield from batches(rows(), schema)
+
+    return (docs.selectExpr("cast(doc_id as bigint) as doc_id", "text")
+            .mapInArrow(convert, "doc_id bigint, n_tokens bigint, tokens binary, text string"))

@@ -76,8 +76,7 @@ def fingerprint_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents encoded and decoded again, as digests of the ids and of the decoded text."""
-    encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
-    return encoded_digests(bpe.decode_documents(encoded, tokenizer_path()))
+    return encoded_digests(bpe.round_trip_documents(read_table(spark, tables_dir, "documents"), tokenizer_path()))
 
 
 def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:

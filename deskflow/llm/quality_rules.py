@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.llm.words import WORD, words
+from deskflow.session import shared_dir
 
+#: Document ids in one bitmap, and bitmaps that are broadcast at most (256 MB, two billion ids).
+ID_RANGE, BROADCAST_RANGES = 32768, 65536
 #: Counters of each multinomial.
 BUCKETS = 65536
 #: Words and word pairs that the trusted counts start with.
@@ -71,6 +74,22 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))))
 
 
+def _with_trusted(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """(text, trusted) of every document; ``trusted`` is 1 for those named in ``trusted_ids``, else null.
+
+    Ids travel as bitmaps of 4 KB for each ID_RANGE of them, which are sent to the texts.
+    Past BROADCAST_RANGES bitmaps Spark joins them as it sees fit.
+    """
+    shared_dir(docs.sparkSession)
+    bit = F.expr(f"cast(doc_id as bigint) & {ID_RANGE - 1}")
+    part = F.expr(f"shiftright(cast(doc_id as bigint), {ID_RANGE.bit_length() - 1})")
+    bitmaps = trusted_ids.filter("doc_id is not null").groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits")).checkpoint()
+    side = F.broadcast(bitmaps) if bitmaps.count() <= BROADCAST_RANGES else bitmaps
+    byte = "cast(conv(hex(substring(bits, cast(bit div 8 + 1 as int), 1)), 16, 10) as int)"
+    return (docs.select("text", part.alias("part"), bit.alias("bit")).join(side, "part", "left")
+            .select("text", F.expr(f"nullif(shiftright({byte}, cast(bit % 8 as int)) & 1, 0)").alias("trusted")))
+
+
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """One row with ``ratios``: the log ratio of every counter, in order.
 
@@ -78,10 +97,8 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     Raw counters start at one. Trusted counters start at PRIOR_NGRAMS in total, spread like
     the raw text, so little trusted text moves the ratios little and none leaves them at 0.
     """
-    trusted = (trusted_ids.select("doc_id").filter("doc_id is not null").distinct()
-               .withColumn("trusted", F.lit(1)))
-    counts = (docs.select("doc_id", words(F.col("text")).alias("words"))
-              .join(trusted, "doc_id", "left")
+    counts = (_with_trusted(docs, trusted_ids)
+              .select("trusted", words(F.col("text")).alias("words"))
               .select("trusted", F.explode(F.expr(NGRAMS)).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")))
     buckets = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))

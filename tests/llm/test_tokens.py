@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -31,9 +32,19 @@ def test_round_trip_equals_the_library(spark, tokenizer_path):
         ids = library_ids(tokenizer, text)
         assert np.frombuffer(row.tokens, "<u4").tolist() == ids and row.n_tokens == len(ids)
         assert row.text == tokenizer.decode(ids, skip_special_tokens=False)
+    assert list(map(tuple, bpe.round_trip_documents(docs, tokenizer_path).orderBy("doc_id").collect())) == list(map(tuple, rows))
     assert bpe.encode_documents(docs.filter("false"), tokenizer_path).count() == 0
 
 
+def test_random_texts_are_encoded_as_the_library_does(tokenizer_path):
+    tokenizer, rng = Tokenizer.from_file(tokenizer_path), random.Random(8)
+    letters = "aaaabbeeettsss ''nrlidm  \t\n\u2000\xa0éǅİßΣσ12.,!?<|> 日本\U0001f600"
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(4000)] + ["the" * 100_000, "word " * 200_000]
+    encoder = bpe._TextEncoder(bpe.read_tokenizer(tokenizer_path))
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library_ids(tokenizer, text), text[:80]
+
+
 def test_token_files_read_back_in_order(spark, tokenizer_path, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     docs = documents(spark, TEXTS).union(spark.createDataFrame([(None, "no id", "en", "s", 5), (None, None, "en", "s", 0)], SCHEMA)).repartition(6)
