@@ -36,8 +36,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document of the mix and decode it again: packed token ids, their number, and digests of both."""
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, tokenizer_path()), tokenizer_path())
-    return encoded_digests(decoded, "tokens")
+    return encoded_digests(bpe.round_trip_documents(docs, tokenizer_path()), "tokens")
 
 
 STAGES = [
