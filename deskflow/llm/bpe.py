@@ -251,7 +251,10 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def round_trip_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """What ``encode_documents`` and then ``decode_documents`` give, in one step, so that tokens cross to Python and back once."""
+    """What ``encode_documents`` and then ``decode_documents`` give, in one step, so that tokens cross to Python and back once.
+
+    Tasks drop their encoder at the end: an idle Python worker would hold it while later stages need the memory.
+    """
     ship_package(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("tokens", pa.binary()), ("text", pa.string())])
@@ -266,6 +269,7 @@ def round_trip_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     decoded = decoder.decode(packed)
                     yield len(decoded) + len(packed), (doc_id, len(packed) // IDS.itemsize, packed, decoded)
         yield from batches(rows(), schema)
+        _MADE.clear()
 
     return (docs.selectExpr("cast(doc_id as bigint) as doc_id", "text")
             .mapInArrow(convert, "doc_id bigint, n_tokens bigint, tokens binary, text string"))
