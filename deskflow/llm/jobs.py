@@ -19,11 +19,21 @@ from deskflow.llm import (
     token_files,
     toxicity,
 )
+from deskflow.llm.url_filters import Rule, judge_pages
 from deskflow.session import job_dir, read_table
 
 #: Tokenizer file that the jobs use, in the folder named by TOKENIZER_DIR.
 TOKENIZER = "word_bpe_49k.json"
 
+#: Hosts and paths that the corpus takes or leaves.
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
 
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -74,6 +84,11 @@ def fingerprint_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.fingerprint_groups(read_table(spark, tables_dir, "documents"))
 
 
+def judge_pages_job(spark: SparkSession, tables_dir: str, redirects: DataFrame | None = None) -> DataFrame:
+    """The verdict on every page under URL_RULES, with the links that pages declare and any given ``redirects``."""
+    return judge_pages(read_table(spark, tables_dir, "pages"), redirects, URL_RULES)
+
+
 def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents encoded and decoded again, as digests of the ids and of the decoded text."""
     return encoded_digests(bpe.round_trip_documents(read_table(spark, tables_dir, "documents"), tokenizer_path()))

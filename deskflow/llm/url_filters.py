@@ -75,18 +75,20 @@ def page_links(pages: DataFrame) -> DataFrame:
             .filter("source is not null and target <> ''").withColumn("target", whole).filter(target.contains("://")))
 
 
-def judge_pages(pages: DataFrame, redirects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def judge_pages(pages: DataFrame, redirects: DataFrame | None, rules: Sequence[Rule]) -> DataFrame:
     """The verdict on every page's URL.
 
     Returns page_id, host, path, rule (host and path of the rule that names the URL,
     else null), verdict and by_alias, true where a block came from an alias.
-    ``redirects`` has (source, target) URLs; links that the pages declare are added.
+    ``redirects`` may hold (source, target) URLs; links that the pages declare are added.
 
     Without a rule a page is blocked if an alias is blocked and none is allowed by
     name. A null URL or one without :// has an empty host and path, no aliases, and
     is allowed. Repeated pages each get their row; an empty table gives none.
     """
-    links = redirects.select("source", "target").union(page_links(pages))
+    links = page_links(pages)
+    if redirects is not None:
+        links = links.union(redirects.select("source", "target"))
     ends = links.select(address(F.col("source")).alias("a"), address(F.col("target")).alias("b"))
     url = F.col("url")
     said = _of_rule(matching_rule(url_host(url), url_path(url), rules), [r.verdict for r in rules])
