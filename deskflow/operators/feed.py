@@ -258,11 +258,18 @@ def alert_text_column() -> Column:
     return expr(f"array_join({lines}, '\\n')")
 
 
-def alert_text(routed: DataFrame, updates: DataFrame) -> DataFrame:
-    """The chat message of each routed alert."""
-    state = updates.select("seq", "pos", "symbol", "status", "cum_qty", "avg_px", "fill_pct", "comments")
-    return routed.join(state, UPDATE_KEY).select("seq", "pos", "channel_id",
-                                                 alert_text_column().alias("text"))
+#: What the text of an alert tells of its update besides the changes.
+ALERT_STATE = ("symbol", "status", "cum_qty", "avg_px", "fill_pct", "comments")
+
+
+def alert_text(routed: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+    """The chat message of each routed alert.
+
+    Alerts that carry ALERT_STATE need no ``updates``, which saves reading the feed again.
+    """
+    if updates is not None:
+        routed = routed.join(updates.select(*UPDATE_KEY, *ALERT_STATE), UPDATE_KEY)
+    return routed.select("seq", "pos", "channel_id", alert_text_column().alias("text"))
 
 
 def alert_quantities(updates: DataFrame) -> DataFrame:

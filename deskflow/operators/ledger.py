@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.dates import date_sql, parse_booking_date
@@ -204,3 +204,27 @@ def repeated_bookings(raw: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("bookings"), F.sum(F.col("n") - 1).alias("copies"), *[total(a).alias(a) for a in amounts],
                  *[total(f"{a} - one_{a}").alias(f"copied_{a}") for a in amounts])
             .where("bookings > 1"))
+
+
+def quiet_clients(ledger: DataFrame, cutoff: str | dt.date) -> DataFrame:
+    """One row per client with how long it has been silent, and whether that is longer than ever before.
+
+    Names that differ only in case are one client, shown in its most frequent spelling.
+    Trades are added up per client and date first, so a client with a large share of the
+    ledger is a row per calendar day afterwards.
+    """
+    trades = as_of(ledger, cutoff).where("client_name IS NOT NULL").withColumn("client", F.lower("client_name"))
+    spelling = (trades.groupBy("client", "client_name").agg(F.count("*").alias("n"))
+                .groupBy("client").agg(F.min(F.struct(-F.col("n"), F.col("client_name").alias("client_name")))["client_name"].alias("client_name")))
+    client = Window.partitionBy("client")
+    days = (trades.groupBy("client", "booking_date").agg(F.sum("pnl_usd").alias("pnl"))
+            .select("*", F.max("booking_date").over(client).alias("last_trade"),
+                    F.date_diff("booking_date", F.lag("booking_date").over(client.orderBy("booking_date"))).alias("gap")))
+    silent = F.date_diff(expr(date_sql(cutoff)), F.col("last_trade"))
+    return (days.groupBy("client", "last_trade")
+            .agg(F.max("gap").alias("longest_gap"),
+                 F.sum(F.when(F.col("booking_date") >= F.date_sub("last_trade", 364), F.col("pnl"))).alias("pnl"))
+            .join(spelling, "client")
+            .select("client_name", "last_trade", silent.alias("days_silent"), "longest_gap",
+                    F.coalesce(silent > F.col("longest_gap"), F.lit(False)).alias("quiet"),
+                    F.coalesce("pnl", F.lit(0)).cast("decimal(38,8)").alias("year_pnl")))

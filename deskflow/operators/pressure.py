@@ -2,9 +2,8 @@
 
 Landed inputs are the chat requests (``/flr-report id,id,...``), the venue's
 paged fill responses and one market chart fetched per request. The plan
-reduces fills to (request, trading date) before it meets the market side, and
-turns the 30-day range join into an equi-join by expanding each trading date
-into the 30 market dates it covers.
+reduces fills to (request, trading date) before it meets the market side; the
+trailing 30 days are a range window over the dates of each request.
 """
 
 from __future__ import annotations
@@ -211,16 +210,16 @@ def trailing_market_volume(days: DataFrame, market: DataFrame, window_days: int
                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Market volume summed over each trading date and the days before it.
 
-    Each (request, trading date) expands into the ``window_days`` market dates
-    it covers, which turns the range condition into an equi-join on
-    (request_id, market_date); missing market dates simply add nothing. Columns of a
-    date named in ``keep`` go along, which saves joining the days again.
+    Market dates and trading dates of a request go through one window over its
+    calendar; missing market dates add nothing. Columns of a date named in ``keep``
+    go along, which saves joining the days again.
     """
-    day = ["request_id", "trading_date", *keep]
-    covered = days.select(*day).distinct().select(*day, F.explode(
-        F.sequence(F.date_sub("trading_date", window_days - 1), F.col("trading_date"))).alias("market_date"))
-    return (covered.join(market, ["request_id", "market_date"], "left")
-            .groupBy(*day).agg(F.coalesce(F.sum("volume_units"), F.lit(0.0)).alias("volume_30d")))
+    asked = days.select("request_id", "trading_date", *keep).distinct().withColumns(
+        {"_day": F.unix_date("trading_date"), "volume_units": F.lit(None).cast("double")})
+    both = asked.unionByName(market.select("request_id", F.unix_date("market_date").alias("_day"), "volume_units"), allowMissingColumns=True)
+    covered = Window.partitionBy("request_id").orderBy("_day").rangeBetween(1 - window_days, 0)
+    return (both.select("request_id", "trading_date", *keep, F.coalesce(F.sum("volume_units").over(covered), F.lit(0.0)).alias("volume_30d"))
+            .where("trading_date IS NOT NULL"))
 
 
 def sell_pressure(days: DataFrame, market: DataFrame, window_days: int = TRAILING_DAYS) -> DataFrame:

@@ -26,6 +26,7 @@ from deskflow.sources.ledger import ledger_export, ledger_scan
 from deskflow.sources.runs import attempt_path
 
 REPORT_CUTOFF = dt.date(2025, 8, 1)
+LAST_FRIDAY = dt.date(2025, 12, 26)
 YEAR_END = dt.date(2025, 12, 31)
 OPEN_END = dt.date(9999, 12, 31)
 RANGE_START = dt.date(2024, 7, 1)
@@ -49,6 +50,11 @@ def sheet_import(spark: SparkSession, path: str, cutoff: dt.date = YEAR_END) ->
     return L.clean_ledger(ledger_scan(spark, path), cutoff)
 
 
+def quiet_clients_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = LAST_FRIDAY) -> DataFrame:
+    """Clients with their silence up to the cutoff, and whether it is longer than ever before."""
+    return L.quiet_clients(L.clean_ledger(raw_ledger(spark, tables_dir)), cutoff)
+
+
 def parse_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct P&L and revenue text with its parsed amount."""
     return L.distinct_amount_texts(raw_ledger(spark, tables_dir))
@@ -395,3 +401,16 @@ FROM ledger_rows"""
 CLIENT_SHORT_NAME_SQL = f"""
 SELECT client_name, regexp_extract(client_name, '([^\\s\\v\\x{{85}}\\p{{Z}}]+)', 1) AS short_name
 FROM (SELECT DISTINCT client_name FROM ({CLEAN_LEDGER_YEAR_END_SQL}) WHERE client_name IS NOT NULL)"""
+
+QUIET_CLIENTS_SQL = f"""
+WITH trades AS (SELECT lower(client_name) AS client, * FROM ({_CLEAN_ALL}) WHERE client_name IS NOT NULL AND booking_date <= DATE '2025-12-26'),
+spelling AS (SELECT client, client_name FROM trades GROUP BY client, client_name
+             QUALIFY row_number() OVER (PARTITION BY client ORDER BY count(*) DESC, client_name) = 1),
+gaps AS (SELECT client, max(gap) AS longest_gap FROM (
+           SELECT client, booking_date - lag(booking_date) OVER (PARTITION BY client ORDER BY booking_date) AS gap
+           FROM (SELECT DISTINCT client, booking_date FROM trades)) GROUP BY client),
+last AS (SELECT client, max(booking_date) AS last_trade FROM trades GROUP BY client),
+year AS (SELECT client, sum(pnl_usd) AS pnl FROM trades JOIN last USING (client) WHERE booking_date >= last_trade - 364 GROUP BY client)
+SELECT client_name, last_trade, CAST(DATE '2025-12-26' - last_trade AS INTEGER) AS days_silent, CAST(longest_gap AS INTEGER) AS longest_gap,
+       coalesce(DATE '2025-12-26' - last_trade > longest_gap, false) AS quiet, CAST(coalesce(pnl, 0) AS DECIMAL(38,8)) AS year_pnl
+FROM last JOIN spelling USING (client) JOIN gaps USING (client) JOIN year USING (client)"""

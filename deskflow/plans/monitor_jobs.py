@@ -274,7 +274,7 @@ def alert_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chat message of each routed alert."""
     (watch,) = _tables(spark, tables_dir, "watch_entries")
     updates = normalize_updates_job(spark, tables_dir)
-    return FD.alert_text(FD.route_alerts(FD.order_changes(updates), watch), updates)
+    return FD.alert_text(FD.route_alerts(FD.order_changes(updates, keep=FD.ALERT_STATE), watch))
 
 
 def record_live_state_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

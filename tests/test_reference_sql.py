@@ -61,6 +61,7 @@ CASES = [
     (pressure_jobs.sell_pressure_report_job, pressure_jobs.SELL_PRESSURE_REPORT_SQL),
     (pressure_jobs.fill_reconciliation_job, pressure_jobs.FILL_RECONCILIATION_SQL),
     (pressure_jobs.execution_vs_market_job, pressure_jobs.EXECUTION_VS_MARKET_SQL),
+    (ledger_jobs.quiet_clients_job, ledger_jobs.QUIET_CLIENTS_SQL),
 ]
 
 
