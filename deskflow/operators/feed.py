@@ -49,14 +49,16 @@ def order_id_sql(entry: str) -> str:
     return f"CASE WHEN schema_of_variant({entry}.OrderID) = 'STRING' THEN try_variant_get({entry}.OrderID, '$', 'string') END"
 
 
-def decode_order_messages(frames: DataFrame) -> DataFrame:
+def decode_order_messages(frames: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per order entry of each 'Order' message; other messages give nothing.
 
     Broken JSON, other message types, empty data and entries without an
     order id are dropped. ``pos`` counts from 1 over all entries of a message.
+    ``extra`` names further text fields to carry along (as lower-case columns).
     """
+    schema = ENTRY_SCHEMA[:-1] + "".join(f", {field}: string" for field in extra) + ">"
     entries = (order_data(frames).select("seq", "received_at", F.posexplode("data").alias("pos0", "entry"))
-               .select("seq", "received_at", "pos0", expr(f"from_json(entry, '{ENTRY_SCHEMA}', {STRICT_JSON})").alias("e"))
+               .select("seq", "received_at", "pos0", expr(f"from_json(entry, '{schema}', {STRICT_JSON})").alias("e"))
                .select("*", expr(order_id_sql("e")).alias("order_id")).where("order_id <> ''"))
     return entries.select(
         "seq", (F.col("pos0") + 1).cast("int").alias("pos"), "received_at",
@@ -64,6 +66,7 @@ def decode_order_messages(frames: DataFrame) -> DataFrame:
         F.col("e.Symbol").alias("symbol"), F.col("e.OrderQty").alias("order_qty"),
         F.col("e.CumQty").alias("cum_qty"), F.col("e.LeavesQty").alias("leaves_qty"),
         F.col("e.AvgPx").alias("avg_px"), F.col("e.Comments").alias("comments"),
+        *[F.col(f"e.{field}").alias(field.lower()) for field in extra],
     )
 
 

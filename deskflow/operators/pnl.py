@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.dates import as_date, date_sql, weekday_position
 from deskflow.functions.formats import format_money, format_percent
 from deskflow.functions.text import expr, first_word
-from deskflow.operators.ledger import DEFAULT_EXCLUDED_ORDERS, exclude_orders, period_flag_sql
+from deskflow.operators.ledger import DEFAULT_EXCLUDED_ORDERS, LEDGER_COLUMNS, exclude_orders, period_flag_sql
 
 DEC = "decimal(38,8)"
 UNKNOWN_LABEL = "(unknown)"
@@ -241,13 +241,38 @@ def scorecard_history(ledger: DataFrame,
     return scorecards_at(ledger, cutoffs, excluded)
 
 
+#: The Friday that ends the week of a booking date.
+WEEK_END = "date_add(booking_date, (13 - dayofweek(booking_date)) % 7)"
+
+
+def changed_trades(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """Trades that only one of two clean ledgers holds: the trade, ``change`` (added or removed) and ``copies``.
+
+    All columns count and null equals null. Of repeated trades only the surplus is a change.
+    """
+    both = reported.select(*LEDGER_COLUMNS, F.lit(-1).alias("n")).union(current.select(*LEDGER_COLUMNS, F.lit(1)))
+    return (both.groupBy(*LEDGER_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0")
+            .select(*LEDGER_COLUMNS, expr("if(n > 0, 'added', 'removed')").alias("change"), F.abs("n").alias("copies")))
+
+
+def report_restatements(reported: DataFrame, current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Weekly P&L and volume of two clean ledgers, for the weeks that ``changed_trades`` touch."""
+    copies = lambda change: expr(f"coalesce(sum(copies) FILTER (WHERE change = '{change}'), 0L)").alias(change)
+    touched = changes.groupBy(expr(WEEK_END).alias("cutoff")).agg(copies("added"), copies("removed"))
+    both = reported.withColumn("ledger", F.lit("reported")).unionByName(current.withColumn("ledger", F.lit("current")))
+    sums = both.groupBy(expr(WEEK_END).alias("cutoff")).agg(*[
+        expr(f"CAST(coalesce(sum({c}_usd) FILTER (WHERE ledger = '{ledger}'), 0) AS {DEC})").alias(f"{ledger}_{c}")
+        for c in ("pnl", "volume") for ledger in ("reported", "current")])
+    return touched.join(sums, "cutoff")
+
+
 def pnl_change_drivers(ledger: DataFrame) -> DataFrame:
     """Each client's P&L of the week and of the week before, at every Friday the ledger covers.
 
     Trades are summed per client and week once; each sum then serves the Friday that
     ends its week and the Friday after.
     """
-    friday = expr("date_add(booking_date, (13 - dayofweek(booking_date)) % 7)")
+    friday = expr(WEEK_END)
     last_day = ledger.agg(F.max("booking_date")).scalar()
     weekly = (exclude_orders(ledger).groupBy(friday.alias("friday"), F.coalesce("client_name", F.lit("(unknown)")).alias("client_name"))
               .agg(F.sum("pnl_usd").alias("pnl")))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.dates import parse_iso_datetime, trading_date
 from deskflow.functions.formats import fixed
-from deskflow.functions.text import has_text, number_or_zero, parse_number, trim_space
+from deskflow.functions.orders import base_asset_sql
+from deskflow.functions.text import blank_to_null_sql, expr, has_text, number_or_zero, parse_number, trim_space
 from deskflow.session import shared_dir
 
 PAIR = ["request_id", "order_id"]
@@ -206,6 +207,35 @@ def market_daily_volume(points: DataFrame) -> DataFrame:
     return last.select("request_id", "market_date", units.alias("volume_units"))
 
 
+def chart_volumes(charts: DataFrame) -> DataFrame:
+    """The daily market volume of each chart, with the chart's asset in upper case and when it was fetched."""
+    about = charts.select("request_id", F.upper(trim_space("asset")).alias("asset"), "fetched_at")
+    return market_daily_volume(market_points(charts)).join(about, "request_id")
+
+
+def desk_market_share(pages: DataFrame, charts: DataFrame) -> DataFrame:
+    """The desk's executed quantity per asset and date, and its share of the market's volume.
+
+    Requests can ask for the same order again. Its fills are taken from one of them: a
+    complete fetch before a truncated one, then the latest. The market's volume of a date
+    comes from the latest chart fetched after that date, when the date was over.
+    """
+    kept = valid_page_prefix(pages)
+    fetches = (kept.join(unique_pages(pages).select(*PAGE, "fetched_at"), PAGE)
+               .groupBy(*PAIR).agg(F.bool_and(~F.col("truncated")).alias("whole"), F.max("fetched_at").alias("fetched_at")))
+    chosen = fetches.groupBy("order_id").agg(F.max(F.struct("whole", "fetched_at", "request_id"))["request_id"].alias("request_id"))
+    fills = normalize_executions(union_executions(pages, kept.join(chosen, PAIR, "left_semi"), extra=("Symbol",)), keep=("symbol",))
+    per_order = (fills.withColumn("asset", expr(f"upper({blank_to_null_sql(base_asset_sql('symbol'))})"))
+                 .where("executed_at IS NOT NULL AND quantity > 0 AND asset IS NOT NULL")
+                 .groupBy("asset", F.to_date("executed_at").alias("trading_date"), "order_id").agg(F.sum("quantity").alias("quantity")))
+    days = per_order.groupBy("asset", "trading_date").agg(F.count("*").alias("orders"), F.sum("quantity").alias("quantity"))
+    market = (chart_volumes(charts).where("volume_units > 0 AND to_date(fetched_at) > market_date")
+              .groupBy("asset", F.col("market_date").alias("trading_date"))
+              .agg(F.max_by("volume_units", F.struct("fetched_at", "request_id")).alias("market_volume")))
+    return (days.join(market, ["asset", "trading_date"], "left")
+            .select(*days.columns, "market_volume", (F.col("quantity") / F.col("market_volume")).alias("market_share")))
+
+
 def trailing_market_volume(days: DataFrame, market: DataFrame, window_days: int = TRAILING_DAYS,
                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Market volume summed over each trading date and the days before it.

@@ -55,6 +55,18 @@ def quiet_clients_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = LA
     return L.quiet_clients(L.clean_ledger(raw_ledger(spark, tables_dir)), cutoff)
 
 
+def report_restatements(spark: SparkSession, reported: DataFrame, current: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Reported weeks that differ between an earlier and the current download of the sheet's raw rows.
+
+    The trades added and removed go to a change table, in a new folder under ``out_dir``
+    (by default under the shared folder).
+    """
+    reported, current = (L.exclude_orders(L.clean_ledger(raw)) for raw in (reported, current))
+    path = attempt_path(out_dir or job_dir(spark, "report_restatements"))
+    P.changed_trades(reported, current).write.parquet(path)
+    return P.report_restatements(reported, current, spark.read.parquet(path))
+
+
 def parse_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct P&L and revenue text with its parsed amount."""
     return L.distinct_amount_texts(raw_ledger(spark, tables_dir))

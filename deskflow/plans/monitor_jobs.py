@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from deskflow.functions.formats import format_price, format_quantity, round_half_even
 from deskflow.functions.orders import base_asset, filled_market_count
 from deskflow.operators import feed as FD
+from deskflow.operators import progress as PR
 from deskflow.operators import snapshots as SN
 from deskflow.operators import watchlist as W
 from deskflow.session import job_dir, read_table, table_path, use_utc
 from deskflow.sources.watchlist import latest_version, update_table, watchlist_scan, write_version
 
 SWEEP_TICK = dt.datetime(2025, 3, 14, 10, 30, tzinfo=dt.timezone.utc)
+FORECAST_SINCE = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -208,6 +210,13 @@ def order_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.order_timeline(decode_order_messages_job(spark, tables_dir))
 
 
+def completion_forecast_job(spark: SparkSession, tables_dir: str, since: dt.datetime = FORECAST_SINCE) -> DataFrame:
+    """When each order should be done, at every progress it makes, learned from orders filled before ``since``."""
+    (frames,) = _tables(spark, tables_dir, "order_frames")
+    entries = FD.decode_order_messages(frames, extra=("SubmitTime", "TransactTime"))
+    return PR.completion_forecast(entries, since)
+
+
 def watched_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed entries of watched orders."""
     (watch,) = _tables(spark, tables_dir, "watch_entries")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.dates import trading_date
 from deskflow.operators import pressure as S
 from deskflow.operators.feed import decode_order_messages
+from deskflow.operators.progress import open_order_load
 from deskflow.plans.monitor_jobs import DECODE_ORDER_MESSAGES_SQL
 from deskflow.session import job_dir, read_table, shared_dir, use_utc
 from deskflow.sources.sinks import report_sink
@@ -154,6 +155,17 @@ def execution_vs_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.execution_vs_market(S.executions_for_orders(fills, S.requested_order_ids(requests)), charts)
 
 
+def desk_market_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The desk's share of each asset's daily market volume, every order counted once."""
+    return S.desk_market_share(*_tables(spark, tables_dir, "fill_pages", "market_charts"))
+
+
+def open_order_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of market volume that the desk's open orders still have to trade, per asset and side."""
+    frames, charts = _tables(spark, tables_dir, "order_frames", "market_charts")
+    return open_order_load(decode_order_messages(frames, extra=("Side",)), charts)
+
+
 def format_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sell-pressure table as the report prints it."""
     requests, pages, charts = _tables(spark, tables_dir, "slash_requests", "fill_pages", "market_charts")
@@ -305,3 +317,26 @@ market AS (SELECT request_id, CAST(point_time AS DATE) AS trading_date, arg_max(
 SELECT request_id, trading_date, side, quantity, avg_price, CASE WHEN price > 0 THEN price END AS market_price,
        (avg_price / CASE WHEN price > 0 THEN price END - 1) * 100 AS gap_pct
 FROM days LEFT JOIN market USING (request_id, trading_date)"""
+
+DESK_MARKET_SHARE_SQL = rf"""
+WITH kept AS MATERIALIZED ({VALID_PAGE_PREFIX_SQL}),
+fetches AS (
+  SELECT request_id, order_id, NOT bool_or(k.truncated) AS whole, max(p.fetched_at) AS fetched_at
+  FROM kept k JOIN fill_pages p USING (request_id, order_id, page_no) GROUP BY 1, 2),
+chosen AS (
+  SELECT request_id, order_id FROM fetches
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY whole DESC, fetched_at DESC, request_id DESC) = 1),
+symbols AS (
+  SELECT DISTINCT request_id, order_id, page_no, i AS pos, regexp_replace(split_part(data[i].Symbol, '-', 1), '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS asset
+  FROM fill_pages p, LATERAL (SELECT unnest(generate_series(1, len(p.data))) AS i)),
+days AS (
+  SELECT upper(asset) AS asset, CAST(executed_at AS DATE) AS trading_date, count(DISTINCT order_id) AS orders, sum(quantity) AS quantity
+  FROM ({NORMALIZE_EXECUTIONS_SQL}) JOIN symbols USING (request_id, order_id, page_no, pos) SEMI JOIN chosen USING (request_id, order_id)
+  WHERE executed_at IS NOT NULL AND quantity > 0 AND asset <> '' GROUP BY 1, 2),
+market AS (
+  SELECT upper(trim(c.asset)) AS asset, market_date AS trading_date, volume_units AS market_volume
+  FROM ({MARKET_DAILY_VOLUME_SQL}) JOIN market_charts c USING (request_id)
+  WHERE volume_units > 0 AND CAST(c.fetched_at AS DATE) > market_date
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(c.asset)), market_date ORDER BY c.fetched_at DESC, request_id DESC) = 1)
+SELECT asset, trading_date, orders, quantity, market_volume, quantity / market_volume AS market_share
+FROM days LEFT JOIN market USING (asset, trading_date)"""
