@@ -237,11 +237,14 @@ def price_move_alerts(updates: DataFrame, pct: float = 0.1) -> DataFrame:
                     expr(price_move_sql("prev_avg_px", "avg_px")).alias("change"))
 
 
+def alert_channels(watch: DataFrame) -> DataFrame:
+    """The chat channel of each watched order that has a usable one."""
+    return watch.where(F.col("channel_id").isNotNull() & (F.col("channel_id") != "")).select("order_id", "channel_id")
+
+
 def route_alerts(changes: DataFrame, watch: DataFrame) -> DataFrame:
     """Attach each alert to its order's channel; alerts with no usable channel are dropped."""
-    channels = watch.where(F.col("channel_id").isNotNull() & (F.col("channel_id") != "")).select(
-        "order_id", "channel_id")
-    return changes.join(channels, "order_id").select("seq", "pos", "order_id", "channel_id", "changes",
+    return changes.join(alert_channels(watch), "order_id").select("seq", "pos", "order_id", "channel_id", "changes",
                                                      *[c for c in changes.columns
                                                        if c not in ("seq", "pos", "order_id", "channel_id",
                                                                     "changes")])

@@ -34,19 +34,47 @@ def _first(value: str, condition: str) -> Column:
     return expr(f"min_by({value}, struct(seq, pos)) FILTER (WHERE {condition})")
 
 
-def with_highest_before(entries: DataFrame) -> DataFrame:
-    """Each entry with ``highest_before``: the most that its order's earlier entries had filled, else null.
+def with_highest_before(entries: DataFrame, *columns: str) -> DataFrame:
+    """Each entry with ``highest_<column>``: the highest value in its order's earlier entries, else null.
 
-    A long-running order can hold a large share of the feed. The running maximum is taken
+    A long-running order can hold a large share of the feed. The running maxima are taken
     within ranges of ``seq``, and only the ranges' own maxima are carried on.
     """
     df = entries.withColumn("_range", F.floor(F.col("seq") / SEQ_RANGE))
-    tops = df.groupBy("order_id", "_range").agg(F.max("cum_qty").alias("_top"))
+    tops = df.groupBy("order_id", "_range").agg(*[F.max(c).alias(f"_top_{c}") for c in columns])
     ranges = Window.partitionBy("order_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = tops.select("order_id", "_range", F.max("_top").over(ranges).alias("_carried"))
+    carried = tops.select("order_id", "_range", *[F.max(f"_top_{c}").over(ranges).alias(f"_carried_{c}") for c in columns])
     earlier = Window.partitionBy("order_id", "_range").orderBy(*UPDATE_KEY).rowsBetween(Window.unboundedPreceding, -1)
-    within = df.withColumn("_within", F.max("cum_qty").over(earlier))
-    return within.join(carried, ["order_id", "_range"]).select(*entries.columns, F.greatest("_carried", "_within").alias("highest_before"))
+    within = df.select("*", *[F.max(c).over(earlier).alias(f"_within_{c}") for c in columns])
+    return (within.join(carried, ["order_id", "_range"])
+            .select(*entries.columns, *[F.greatest(f"_carried_{c}", f"_within_{c}").alias(f"highest_{c}") for c in columns]))
+
+
+def progress_steps(entries: DataFrame) -> DataFrame:
+    """The entries that bring an order further: its first, new highs of its fill, and its closing.
+
+    Needs ``closes`` beside the quantities. Steps of steps and newer entries are the steps of all.
+    """
+    return (with_highest_before(entries, "cum_qty", "fill_pct", "closes")
+            .where("highest_cum_qty IS NULL OR cum_qty > highest_cum_qty OR fill_pct > highest_fill_pct OR (closes AND NOT highest_closes)")
+            .select(*entries.columns))
+
+
+def stalls(steps: DataFrame, hours: float) -> DataFrame:
+    """(order_id, stalled_since, alert_at, cum_qty, fill_pct) for each progress after which an open order rests for ``hours``.
+
+    As far as the steps tell: those of later entries can still end a rest before ``alert_at``.
+    """
+    rest = round(hours * 3_600_000_000)
+    by_time = Window.partitionBy("order_id").orderBy(F.unix_micros("received_at"))
+    known = by_time.rangeBetween(Window.unboundedPreceding, rest)
+    progress = F.expr("highest_cum_qty IS NULL OR cum_qty > highest_cum_qty")
+    return (with_highest_before(steps, "cum_qty").withColumn("progress", progress)
+            .select("order_id", F.col("received_at").alias("stalled_since"), "progress",
+                    F.timestamp_micros(F.unix_micros("received_at") + rest).alias("alert_at"),
+                    F.max("cum_qty").over(known).alias("cum_qty"), F.max("fill_pct").over(known).alias("fill_pct"),
+                    F.max("closes").over(known).alias("closed"), F.max("progress").over(by_time.rangeBetween(1, rest)).alias("went_on"))
+            .where("progress AND NOT closed AND NOT coalesce(went_on, false)").drop("progress", "closed", "went_on").distinct())
 
 
 def completion_forecast(decoded: DataFrame, since: dt.datetime) -> DataFrame:
@@ -68,7 +96,7 @@ def completion_forecast(decoded: DataFrame, since: dt.datetime) -> DataFrame:
         _first("submitted_at", "true").alias("started_at"), _first("struct(seq, pos)", "closes").alias("closed"),
         _first("received_at", "fill_pct >= 100").alias("full_at"))
     micros = lambda later, earlier: f"(unix_micros({later}) - unix_micros({earlier}))"
-    steps = (with_highest_before(entries).where("cum_qty > greatest(0, coalesce(highest_before, 0)) AND fill_pct > 0")
+    steps = (with_highest_before(entries, "cum_qty").where("cum_qty > greatest(0, coalesce(highest_cum_qty, 0)) AND fill_pct > 0")
              .join(orders, "order_id").where("closed IS NULL OR struct(seq, pos) < closed")
              .withColumn("taken", expr(micros("filled_at", "started_at"))))
 

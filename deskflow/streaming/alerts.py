@@ -34,13 +34,13 @@ BATCH = "batch="
 BUCKETS = 256
 
 
-def _folder(base: str, batch_id: int) -> str:
+def batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/{BATCH}{batch_id:09d}"
 
 
-def _store(table: DataFrame, base: str, batch_id: int) -> DataFrame:
+def store_batch(table: DataFrame, base: str, batch_id: int) -> DataFrame:
     """Write one batch's part of a stored table and return it read back."""
-    path = attempt_path(_folder(base, batch_id))
+    path = attempt_path(batch_folder(base, batch_id))
     table.write.mode("errorifexists").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
@@ -91,19 +91,30 @@ def run_alert_sink(spark: SparkSession, frames_path: str, sink, checkpoint: str,
     query.awaitTermination()
 
 
-def _last_update_folders(spark: SparkSession, out_dir: str, batch_id: int) -> dict[int, str]:
-    """Where each bucket's last updates are after the batch before; at most BUCKETS entries."""
-    stored = latest_committed(spark, _folder(f"{out_dir}/buckets", batch_id - 1))
+def bucket_folders(spark: SparkSession, out_dir: str, batch_id: int) -> dict[int, str]:
+    """Where each bucket is stored after the batch before; at most BUCKETS entries."""
+    stored = latest_committed(spark, batch_folder(f"{out_dir}/buckets", batch_id - 1))
     return {r.bucket: r.folder for r in spark.read.parquet(stored).collect()} if stored else {}
 
 
-def _store_last_updates(updates: DataFrame, folders: dict[int, str], out_dir: str, batch_id: int) -> None:
-    """Write the last updates of the buckets in ``updates``, and where to find those of all buckets."""
-    path = attempt_path(_folder(f"{out_dir}/last", batch_id))
-    FD.last_updates(updates).repartition("bucket").write.partitionBy("bucket").parquet(path)
+def with_bucket(updates: DataFrame) -> DataFrame:
+    """Updates with the ``bucket`` of their order."""
+    return updates.select("*", F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
+
+
+def read_buckets(new: DataFrame, folders: dict[int, str]) -> DataFrame | None:
+    """What is stored for the buckets that ``new`` updates fall into, if anything."""
+    touched = [folders[r.bucket] for r in new.select("bucket").distinct().collect() if r.bucket in folders]
+    return with_bucket(new.sparkSession.read.schema(new.drop("bucket").schema).parquet(*touched)) if touched else None
+
+
+def store_buckets(updates: DataFrame, reduce, folders: dict[int, str], out_dir: str, batch_id: int) -> None:
+    """Write what ``reduce`` keeps of the updates of each bucket, and where to find that of all buckets."""
+    path = attempt_path(batch_folder(f"{out_dir}/last", batch_id))
+    reduce(updates).repartition("bucket").write.partitionBy("bucket").parquet(path)
     touched = {r.bucket: f"{path}/bucket={r.bucket}" for r in updates.select("bucket").distinct().collect()}
     table = updates.sparkSession.createDataFrame(list((folders | touched).items()), "bucket int, folder string")
-    _store(table.coalesce(1), f"{out_dir}/buckets", batch_id)
+    store_batch(table.coalesce(1), f"{out_dir}/buckets", batch_id)
 
 
 def alert_sink(out_dir: str, watching):
@@ -118,27 +129,26 @@ def alert_sink(out_dir: str, watching):
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         watch = watching(spark)
-        bucket = F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
-        new = _store(watch.watched(batch), f"{out_dir}/updates", batch_id).select("*", bucket)
-        folders = _last_update_folders(spark, out_dir, batch_id)
-        touched = [folders[r.bucket] for r in new.select("bucket").distinct().collect() if r.bucket in folders]
-        last = spark.read.schema(new.drop("bucket").schema).parquet(*touched).select("*", bucket) if touched else new.limit(0)
+        new = with_bucket(store_batch(watch.watched(batch), f"{out_dir}/updates", batch_id))
+        folders = bucket_folders(spark, out_dir, batch_id)
+        stored = read_buckets(new, folders)
+        last = new.limit(0) if stored is None else stored
         first = new.groupBy("order_id").agg(F.min(F.struct("seq", "pos")).alias("first"))
-        late = _store(last.join(first, "order_id").where("struct(seq, pos) > first").select("order_id"), f"{out_dir}/late", batch_id)
+        late = store_batch(last.join(first, "order_id").where("struct(seq, pos) > first").select("order_id"), f"{out_dir}/late", batch_id)
 
         compared = new.select("*", F.lit(True).alias("emit"))
-        if touched:
+        if stored is not None:
             context = last.join(first, "order_id", "left_semi").join(late, "order_id", "left_anti")
             compared = compared.unionByName(context.select("*", F.lit(False).alias("emit")))
         if not late.isEmpty():
             before = [path for key, path in committed_per_key(spark, f"{out_dir}/updates", BATCH).items() if int(key) < batch_id]
-            landed = spark.read.schema(new.drop("bucket").schema).parquet(*before).select("*", bucket)
+            landed = with_bucket(spark.read.schema(new.drop("bucket").schema).parquet(*before))
             compared = compared.unionByName(landed.join(late, "order_id", "left_semi").select("*", F.lit(True).alias("emit")))
         changes = FD.order_changes(compared, keep=("emit", *[c for c in new.columns if c not in ("seq", "pos", "order_id")])).where("emit")
-        _store(watch.routed(changes).select(*ALERT_COLUMNS[:-1], FD.alert_text_column().alias("text"), "received_at", *watch.extra_columns),
+        store_batch(watch.routed(changes).select(*ALERT_COLUMNS[:-1], FD.alert_text_column().alias("text"), "received_at", *watch.extra_columns),
                f"{out_dir}/outbox", batch_id)
         watch.record(changes, late)
-        _store_last_updates(last.unionByName(new), folders, out_dir, batch_id)
+        store_buckets(last.unionByName(new), FD.last_updates, folders, out_dir, batch_id)
 
     return land
 
@@ -148,12 +158,17 @@ def read_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest_per_key(spark, f"{out_dir}/updates", BATCH).drop("batch")
 
 
-def read_outbox(spark: SparkSession, out_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """All alerts so far: of each order, those since its alerts were last worked out anew."""
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows of an outbox: of each order, those since its alerts were last worked out anew."""
     replaced = (read_latest_per_key(spark, f"{out_dir}/late", BATCH)
                 .groupBy("order_id").agg(F.max("batch").alias("since")))
     return (read_latest_per_key(spark, f"{out_dir}/outbox", BATCH).join(replaced, "order_id", "left")
-            .where("since IS NULL OR batch >= since").select(*ALERT_COLUMNS, *keep))
+            .where("since IS NULL OR batch >= since"))
+
+
+def read_outbox(spark: SparkSession, out_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All alert messages so far."""
+    return read_alerts(spark, out_dir).select(*ALERT_COLUMNS, *keep)
 
 
 def order_alert_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

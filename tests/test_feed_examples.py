@@ -275,4 +275,4 @@ def test_a_batch_reads_no_earlier_one_but_the_last_and_rewrites_touched_buckets(
     assert not listed
     buckets = [{b.name for b in (tmp_path / "out" / "last").glob(f"batch=*{i}/*/bucket=*")} for i in range(3)]
     assert buckets[0] == buckets[1] and len(buckets[2]) == 1 and buckets[2] != buckets[1]
-    assert len(A._last_update_folders(spark, out, 3)) == 2
+    assert len(A.bucket_folders(spark, out, 3)) == 2

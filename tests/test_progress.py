@@ -52,10 +52,10 @@ def test_forecast_learns_how_orders_slow_down(spark):
 def test_highest_before_crosses_ranges(spark):
     rng = random.Random(3)
     rows = [(seq, 1, rng.choice("ab"), float(rng.randrange(50))) for seq in rng.sample(range(5 * SEQ_RANGE), 300)]
-    found = PR.with_highest_before(spark.createDataFrame(rows, "seq bigint, pos int, order_id string, cum_qty double")).collect()
+    found = PR.with_highest_before(spark.createDataFrame(rows, "seq bigint, pos int, order_id string, cum_qty double"), "cum_qty").collect()
     assert len(found) == len(rows)
     for r in found:
-        assert r.highest_before == max((cum for seq, _, order, cum in rows if order == r.order_id and seq < r.seq), default=None)
+        assert r.highest_cum_qty == max((cum for seq, _, order, cum in rows if order == r.order_id and seq < r.seq), default=None)
 
 
 def test_forecast_beats_a_straight_line(spark, data_root):
