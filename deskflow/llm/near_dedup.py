@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,8 @@ LEAST_AGREEMENT = 0.64
 COUNTERS = 1 << 18
 #: Shingles in up to a tenth of all documents weigh 1; more common ones less, down to a half.
 COMMON_SHARE, LEAST_WEIGHT = 0.1, 0.5
-#: Documents assumed on top of those counted, so that in a small table no shingle counts as common.
-ASSUMED_DOCUMENTS = 1000
+#: Tasks whose counts are added up at once.
+TASKS_ADDED = 512
 #: Rows of the tables of random numbers, and shingles whose draws are compared at once.
 TABLE_ROWS, CHUNK = 4096, 1024
 CACHED_WORDS = 250_000
@@ -81,8 +82,9 @@ def _counter(found: np.ndarray) -> np.ndarray:
 def document_counts(texts: DataFrame) -> np.ndarray:
     """How many texts hold a shingle of each counter, over a one-column table.
 
-    Tasks count into arrays of fixed size, and the arrays are added in slices, so
-    neither the shuffle per task nor the result grows with the table.
+    Tasks count into arrays of fixed size, and the arrays are added in slices, first
+    those of TASKS_ADDED tasks each and then their sums. So neither the shuffle per task
+    nor the result grows with the table, and a million tasks fit into memory.
     """
     slices = 64
 
@@ -92,21 +94,26 @@ def document_counts(texts: DataFrame) -> np.ndarray:
             for text in table.iloc[:, 0]:
                 total[np.unique(_counter(shingles(text)[0]))] += 1
         _HASHES.clear()
-        yield pd.DataFrame({"slice": range(slices), "counts": [part.tobytes() for part in np.split(total, slices)]})
+        yield pd.DataFrame({"slice": range(slices), "tasks": TaskContext.get().partitionId() // TASKS_ADDED,
+                            "counts": [part.tobytes() for part in np.split(total, slices)]})
 
-    def add(key: tuple[int], parts: pd.DataFrame) -> pd.DataFrame:
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(part, np.int64) for part in parts["counts"])
-        return pd.DataFrame({"slice": [key[0]], "counts": [total.tobytes()]})
+        return parts.iloc[:1].assign(counts=[total.tobytes()])
 
-    schema = "slice int, counts binary"
-    rows = texts.mapInPandas(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
+    schema = "slice int, tasks int, counts binary"
+    sums = texts.mapInPandas(count, schema).groupBy("slice", "tasks").applyInPandas(add, schema)
+    rows = sums.groupBy("slice").applyInPandas(add, schema).collect()
     found = {r["slice"]: np.frombuffer(r["counts"], np.int64) for r in rows}
     return np.concatenate([found.get(i, np.zeros(COUNTERS // slices, np.int64)) for i in range(slices)])
 
 
 def shingle_weights(counts: np.ndarray, documents: int) -> np.ndarray:
-    """The weight of each counter's shingles: inverse document frequency, held between LEAST_WEIGHT and 1."""
-    share = np.maximum(counts, 1) / (documents + ASSUMED_DOCUMENTS)
+    """The weight of each counter's shingles: inverse document frequency, held between LEAST_WEIGHT and 1.
+
+    It depends on shares only, so the same texts get the same verdicts in a small and a large table.
+    """
+    share = np.maximum(counts, 1) / max(documents, 1)
     return np.clip(np.log(share) / np.log(COMMON_SHARE), LEAST_WEIGHT, 1).astype(np.float32)
 
 

@@ -107,6 +107,31 @@ def test_common_text_counts_less_but_never_parts_copies():
     assert near_dedup.text_similarity(a, b, 1.5 - weights) > plain
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_table(spark):
+    """A table's texts, and those of a twelve times larger one of like content, group alike; some pairs differ in common passages only."""
+    notice = prose(1, 50)  # in a quarter of all texts
+
+    def table(seed: int) -> list[str]:
+        bodies = [prose(1000 * seed + i, 150) for i in range(40)]
+        return bodies + [f"{body} {notice}" for body in bodies[:20]] + [edited(body, 0.3, 90 * seed + i) for i, body in enumerate(bodies[20:])]
+
+    def partners(texts: list[str]) -> list[int]:
+        rows = near_dedup.near_duplicate_groups(documents(spark, texts)).collect()
+        return [r.group_id - r.doc_id for r in sorted(rows, key=lambda r: r.doc_id)]
+
+    small, large = partners(table(2)), partners([text for seed in range(2, 14) for text in table(seed)])
+    assert small == [40] * 20 + [0] * 60 and large == small * 12
+
+
+def test_counts_of_many_tasks_are_added_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TASKS_ADDED", 3)
+    texts = [prose(i % 9, 30) for i in range(40)] + [None, ""]
+    expected = np.zeros(near_dedup.COUNTERS, np.int64)
+    for text in texts:
+        expected[np.unique(near_dedup._counter(near_dedup.shingles(text)[0]))] += 1
+    assert (near_dedup.document_counts(documents(spark, texts).select("text").repartition(11)) == expected).all()
+
+
 def test_near_groups_of_rows_without_ids_and_of_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e f", "en", "s", 1), (3, None, None, None, None), (3, None, None, None, None)], SCHEMA)
     rows = near_dedup.near_duplicate_groups(docs).collect()
