@@ -45,6 +45,12 @@ def store_batch(table: DataFrame, base: str, batch_id: int) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def stored_batch(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
+    """One batch's part of a stored table, if it has one."""
+    path = latest_committed(spark, batch_folder(base, batch_id))
+    return spark.read.parquet(path) if path else None
+
+
 class WatchTable:
     """What a batch sees of the watch table that registrations and sweeps share: its latest version."""
 

@@ -10,7 +10,7 @@ channel list, whatever the feed volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.dates import tick_index_after, tick_index_at_or_before, tick_time
@@ -31,12 +31,24 @@ def scheduled_digest_counts(updates: DataFrame, watch: DataFrame, frames: DataFr
     k_lo = frames.agg(F.min("received_at").alias("lo")).select(
         tick_index_after("lo - INTERVAL 1 MICROSECOND")).scalar()
     k_hi = frames.agg(F.max("received_at").alias("hi")).select(tick_index_at_or_before("hi")).scalar()
-    # State changes: the last update taking effect at each tick (received before it).
-    groups = (updates.select("order_id", tick_index_after("received_at").alias("a"), "seq", "pos", "status")
-              .groupBy("order_id", "a")
-              .agg(F.max_by("status", F.struct("seq", "pos")).alias("status")))
-    nxt = F.lead("a").over(Window.partitionBy("order_id").orderBy("a"))
-    groups = groups.select("*", F.coalesce(nxt, F.lit(_NEVER)).alias("a_next"))
+    return digest_counts(merged_steps(status_steps(updates)), watch, k_lo, k_hi)
+
+
+def status_steps(updates: DataFrame) -> DataFrame:
+    """(order_id, a, last): every update with the first tick ``a`` that sees it."""
+    return updates.select("order_id", tick_index_after("received_at").alias("a"), F.struct("seq", "pos", "status").alias("last"))
+
+
+def merged_steps(steps: DataFrame) -> DataFrame:
+    """One step per order and tick, its last update. Merged steps can be merged again with others."""
+    return steps.groupBy("order_id", "a").agg(F.max("last").alias("last"))
+
+
+def digest_counts(steps: DataFrame, watch: DataFrame, k_lo: Column, k_hi: Column) -> DataFrame:
+    """Digest counts at the ticks from ``k_lo`` to ``k_hi``, from merged steps."""
+    by_tick = Window.partitionBy("order_id").orderBy("a")
+    groups = steps.select("order_id", "a", F.max("last").over(by_tick)["status"].alias("status"),
+                          F.coalesce(F.lead("a").over(by_tick), F.lit(_NEVER)).alias("a_next"))
     watched = (watch.where((F.col("status") == W.ACTIVE) & F.col("channel_id").isNotNull()
                            & (F.col("channel_id") != ""))
                .select("order_id", "channel_id", F.greatest(tick_index_after("start_time"), k_lo).alias("k_start")))

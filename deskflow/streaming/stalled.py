@@ -20,24 +20,17 @@ from deskflow.operators import progress as PR
 from deskflow.operators import watchlist as W
 from deskflow.session import job_dir, read_table, table_path, use_utc
 from deskflow.sources.feed import order_stream_scan
-from deskflow.sources.runs import latest_committed
-from deskflow.streaming.alerts import batch_folder, bucket_folders, read_alerts, read_buckets, store_batch, store_buckets, with_bucket
+from deskflow.streaming.alerts import bucket_folders, read_alerts, read_buckets, store_batch, store_buckets, stored_batch, with_bucket
 
 REST_HOURS = 12
 COLUMNS = ["order_id", "channel_id", "stalled_since", "alert_at", "cum_qty", "fill_pct"]
 
 
-def _before(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
-    """A table as the batch before stored it."""
-    stored = latest_committed(spark, batch_folder(base, batch_id - 1))
-    return spark.read.parquet(stored) if stored else None
-
-
 def stalled_sink(out_dir: str, watch: DataFrame, hours: float):
     """The micro-batch writer. Stored per batch: ``clock``, ``last``, ``buckets``, ``late``, ``waiting`` and ``outbox``."""
     def land(frames: DataFrame, batch_id: int) -> None:
         spark = frames.sparkSession
-        clock = _before(spark, f"{out_dir}/clock", batch_id)
+        clock = stored_batch(spark, f"{out_dir}/clock", batch_id - 1)
         before = clock.first().now if clock else None
         earlier = F.lit(before).cast("timestamp")
         now = store_batch(frames.agg(F.greatest(F.max("received_at"), earlier).alias("now")), f"{out_dir}/clock", batch_id).first().now
@@ -53,7 +46,7 @@ def stalled_sink(out_dir: str, watch: DataFrame, hours: float):
 
         resting = PR.stalls(PR.progress_steps(known.join(touched, "order_id", "left_semi")), hours)
         resting = resting.join(late.withColumn("anew", F.lit(True)), "order_id", "left").where(F.expr("anew") | earlier.isNull() | (F.col("alert_at") > earlier)).drop("anew")
-        waiting = _before(spark, f"{out_dir}/waiting", batch_id)
+        waiting = stored_batch(spark, f"{out_dir}/waiting", batch_id - 1)
         if waiting is not None:
             resting = resting.unionByName(waiting.join(touched, "order_id", "left_anti"))
         due = F.col("alert_at") <= F.lit(now).cast("timestamp")
