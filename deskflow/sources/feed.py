@@ -23,9 +23,19 @@ def stream_glob(path: str) -> str:
     return path
 
 
-def order_stream_scan(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed feed frames read as a stream with a declared schema, oldest files first."""
+#: How many bytes of a waiting feed one micro-batch takes when files are not counted. One file is
+#: read by few tasks, so this is enough for all tasks of a cluster to share in the batch.
+BATCH_SIZE = 512 * 1024**2
+
+
+def order_stream_scan(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Landed feed frames read as a stream with a declared schema, oldest files first.
+
+    A micro-batch takes ``max_files_per_trigger`` files or, when that is None, files of
+    BATCH_SIZE together, which gets through a feed of many files much faster.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     return (spark.readStream.schema(FRAME_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option(*limit)
             .option("latestFirst", False)
             .parquet(stream_glob(path)))

@@ -75,7 +75,7 @@ class WatchTable:
 
 
 def run_order_alert_stream(spark: SparkSession, frames_path: str, watch: DataFrame, out_dir: str,
-                           checkpoint: str, max_files_per_trigger: int = 1, watch_dir: str | None = None) -> None:
+                           checkpoint: str, max_files_per_trigger: int | None = 1, watch_dir: str | None = None) -> None:
     """Run the alert stream over every frame file available now, then stop.
 
     ``watch_dir`` holds the versions of the watch table that registrations and
@@ -88,7 +88,7 @@ def run_order_alert_stream(spark: SparkSession, frames_path: str, watch: DataFra
     run_alert_sink(spark, frames_path, alert_sink(out_dir, watching), checkpoint, max_files_per_trigger)
 
 
-def run_alert_sink(spark: SparkSession, frames_path: str, sink, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def run_alert_sink(spark: SparkSession, frames_path: str, sink, checkpoint: str, max_files_per_trigger: int | None = 1) -> None:
     """Feed every frame file available now to a micro-batch writer, as typed updates, then stop."""
     frames = order_stream_scan(spark, frames_path, max_files_per_trigger)
     updates = FD.normalize_updates(FD.decode_order_messages(frames))
@@ -183,5 +183,5 @@ def order_alert_stream_job(spark: SparkSession, tables_dir: str, out_dir: str |
     use_utc(spark)
     out = out_dir or job_dir(spark, "order_alert_stream", fresh=True)
     watch = read_table(spark, tables_dir, "watch_entries")
-    run_order_alert_stream(spark, table_path(tables_dir, "order_frames"), watch, out, f"{out}/checkpoint", watch_dir=watch_dir)
+    run_order_alert_stream(spark, table_path(tables_dir, "order_frames"), watch, out, f"{out}/checkpoint", max_files_per_trigger=None, watch_dir=watch_dir)
     return read_outbox(spark, out)
