@@ -48,7 +48,7 @@ def window_counts(frames: DataFrame) -> DataFrame:
 
 
 def run_window_counts(spark: SparkSession, frames_path: str, out_dir: str, checkpoint: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int | None = 1) -> None:
     """Stream the feed's window counts into ``out_dir``, one folder per micro-batch.
 
     Each batch lands the counts of its own messages and readers add them up, so a
@@ -110,7 +110,7 @@ def feed_metrics_stream_job(spark: SparkSession, tables_dir: str, out_dir: str |
     use_utc(spark)
     out = out_dir or job_dir(spark, "feed_metrics_stream", fresh=True)
     feed, watch = table_path(tables_dir, "order_frames"), read_table(spark, tables_dir, "watch_entries")
-    run_window_counts(spark, feed, f"{out}/windows", f"{out}/checkpoint")
-    run_order_alert_stream(spark, feed, watch, f"{out}/alerts", f"{out}/alerts/checkpoint")
+    run_window_counts(spark, feed, f"{out}/windows", f"{out}/checkpoint", max_files_per_trigger=None)
+    run_order_alert_stream(spark, feed, watch, f"{out}/alerts", f"{out}/alerts/checkpoint", max_files_per_trigger=None)
     return feed_metrics(read_updates(spark, f"{out}/alerts"), read_outbox(spark, f"{out}/alerts", keep=("received_at",)),
                         watch, read_window_counts(spark, f"{out}/windows"))
