@@ -64,7 +64,7 @@ class WatchHistory:
 
 
 def run_live_monitoring(spark: SparkSession, frames_path: str, tables_dir: str, out_dir: str, watch_dir: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int | None = 1) -> None:
     """Monitor every frame file available now, then stop; the next run goes on from there."""
     shared_dir(spark)
     watching = partial(WatchHistory, tables_dir=tables_dir, folder=watch_dir)
@@ -75,6 +75,7 @@ def live_monitoring_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Run the monitoring service over the stored feed and return every routed alert with the order's watch status."""
     use_utc(spark)
     out = out_dir or job_dir(spark, "live_monitoring", fresh=True)
-    run_live_monitoring(spark, table_path(tables_dir, "order_frames"), tables_dir, out, watch_dir or f"{out}/watch_table")
+    run_live_monitoring(spark, table_path(tables_dir, "order_frames"), tables_dir, out, watch_dir or f"{out}/watch_table",
+                        max_files_per_trigger=None)
     return read_outbox(spark, out, keep=("watch_status",)).select(
         "seq", "pos", "order_id", "channel_id", "watch_status", "changes", "text")
