@@ -57,9 +57,10 @@ def stalled_sink(out_dir: str, watch: DataFrame, hours: float):
     return land
 
 
-def run_stalled_order_alerts(spark: SparkSession, frames_path: str, watch: DataFrame, out_dir: str, hours: float = REST_HOURS) -> None:
+def run_stalled_order_alerts(spark: SparkSession, frames_path: str, watch: DataFrame, out_dir: str, hours: float = REST_HOURS,
+                             max_files_per_trigger: int | None = 1) -> None:
     """Process every frame file available now, then stop; running again goes on after the last batch."""
-    query = (order_stream_scan(spark, frames_path).writeStream.foreachBatch(stalled_sink(out_dir, watch, hours))
+    query = (order_stream_scan(spark, frames_path, max_files_per_trigger).writeStream.foreachBatch(stalled_sink(out_dir, watch, hours))
              .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -68,5 +69,6 @@ def stalled_order_alerts_job(spark: SparkSession, tables_dir: str, hours: float
     """Every alert about a watched order that stopped filling, over the stored feed."""
     use_utc(spark)
     out = job_dir(spark, "stalled_order_alerts", fresh=True)
-    run_stalled_order_alerts(spark, table_path(tables_dir, "order_frames"), read_table(spark, tables_dir, "watch_entries"), out, hours)
+    run_stalled_order_alerts(spark, table_path(tables_dir, "order_frames"), read_table(spark, tables_dir, "watch_entries"), out, hours,
+                             max_files_per_trigger=None)
     return read_alerts(spark, out).select(*COLUMNS)

@@ -10,11 +10,13 @@ from deskflow.session import shared_dir
 from deskflow.streaming.alerts import order_alert_stream_job
 from deskflow.streaming.metrics import feed_metrics_stream_job
 from deskflow.streaming.monitoring import live_monitoring_job
+from deskflow.streaming.stalled import stalled_order_alerts_job
 
 JOBS = {
     "order_alert_stream": order_alert_stream_job,
     "feed_metrics_stream": feed_metrics_stream_job,
     "live_monitoring": live_monitoring_job,
+    "stalled_order_alerts": stalled_order_alerts_job,
 }
 
 
