@@ -69,7 +69,7 @@ def digest_sink(out_dir: str, watch: DataFrame):
     return land
 
 
-def run_live_digests(spark: SparkSession, frames_path: str, watch: DataFrame, out_dir: str, max_files_per_trigger: int = 1) -> None:
+def run_live_digests(spark: SparkSession, frames_path: str, watch: DataFrame, out_dir: str, max_files_per_trigger: int | None = 1) -> None:
     """Process every frame file available now, then stop; running again goes on after the last batch."""
     query = (order_stream_scan(spark, frames_path, max_files_per_trigger).writeStream.foreachBatch(digest_sink(out_dir, watch))
              .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
@@ -86,5 +86,6 @@ def live_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every digest published while the stored feed runs through the job."""
     use_utc(spark)
     out = job_dir(spark, "live_digests", fresh=True)
-    run_live_digests(spark, table_path(tables_dir, "order_frames"), read_table(spark, tables_dir, "watch_entries"), out)
+    run_live_digests(spark, table_path(tables_dir, "order_frames"), read_table(spark, tables_dir, "watch_entries"), out,
+                     max_files_per_trigger=None)
     return read_digests(spark, out)

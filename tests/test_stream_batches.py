@@ -8,6 +8,7 @@ import pytest
 
 from deskflow.session import shared_dir
 from deskflow.streaming.alerts import order_alert_stream_job
+from deskflow.streaming.live_digest import live_digests_job
 from deskflow.streaming.metrics import feed_metrics_stream_job
 from deskflow.streaming.monitoring import live_monitoring_job
 from deskflow.streaming.stalled import stalled_order_alerts_job
@@ -17,6 +18,7 @@ JOBS = {
     "feed_metrics_stream": feed_metrics_stream_job,
     "live_monitoring": live_monitoring_job,
     "stalled_order_alerts": stalled_order_alerts_job,
+    "live_digests": live_digests_job,
 }
 
 
