@@ -65,6 +65,20 @@ def test_planted_copies_are_grouped_and_others_left_alone(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, r in rows.items() if r.kept}
 
 
+def test_each_candidate_pair_is_compared_once(spark, monkeypatch):
+    compared, similarity = spark.sparkContext.accumulator(0), near_dedup.text_similarity
+
+    def counted(a, b, weights):
+        compared.add(1)
+        return similarity(a, b, weights)
+
+    monkeypatch.setattr(near_dedup, "text_similarity", counted)
+    originals = [prose(i, 150) for i in range(20)]
+    docs = documents(spark, originals + [edited(text, 0.03, i) for i, text in enumerate(originals)])
+    assert near_dedup.near_duplicate_groups(docs).filter("kept").count() == 20
+    assert compared.value == 20
+
+
 def test_copies_that_fill_half_a_large_table_are_grouped(spark):
     original = prose(0, 150)
     crowd = [edited(original, 0.03, i) for i in range(1500)]

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,6 +37,13 @@ def test_round_trip_equals_the_library(spark, tokenizer_path):
     assert bpe.encode_documents(docs.filter("false"), tokenizer_path).count() == 0
 
 
+def test_batches_hold_few_bytes_and_every_row():
+    schema = pa.schema([("doc_id", pa.int64()), ("tokens", pa.binary())])
+    found = list(bpe.batches(((1 << 16, (i, bytes(1 << 16))) for i in range(100)), schema))
+    assert [i for batch in found for i in batch["doc_id"].to_pylist()] == list(range(100))
+    assert max(batch.nbytes for batch in found) < 2 << 20
+
+
 def test_random_texts_are_encoded_as_the_library_does(tokenizer_path):
     tokenizer, rng = Tokenizer.from_file(tokenizer_path), random.Random(8)
     letters = "aaaabbeeettsss ''nrlidm  \t\n\u2000\xa0éǅİßΣσ12.,!?<|> 日本\U0001f600"
